@@ -586,3 +586,42 @@ def metric_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_json_record(spark: SparkSession, path: str, record: dict) -> None:
     write_text(spark, path, json.dumps(record, indent=2, default=str))
+
+
+# ---------------------------------------------------------------- streams
+
+def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the request table through the scoring query until it is drained, then
+    return the responses and rejects it wrote."""
+    from tabflow.streaming.scoring import read_scored, start_scoring
+    from tabflow.streaming.sources import stream_table
+    from tabflow.sources.tables import table_path
+    model, names = serving_model(spark, tables_dir)
+    out = new_output_dir(spark, "score-request-stream")
+    requests = stream_table(spark, table_path(tables_dir, "inference_requests"))
+    query = start_scoring(requests, model, names, SPEC.class_names, out, f"{out}/_checkpoint")
+    query.awaitTermination()
+    return read_scored(spark, out)
+
+
+def metric_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the serving log through the metric query; return the current metrics."""
+    from tabflow.streaming.metrics import read_current_metrics, start_metric_stream
+    from tabflow.streaming.sources import stream_table
+    from tabflow.sources.tables import table_path
+    out = new_output_dir(spark, "metric-stream")
+    log = stream_table(spark, table_path(tables_dir, "request_log"))
+    start_metric_stream(log, out, f"{out}/_checkpoint").awaitTermination()
+    return read_current_metrics(spark, out)
+
+
+def metric_increments_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the serving log through the five-second increment query; return the
+    closed windows it appended."""
+    from tabflow.streaming.metrics import start_metric_increments
+    from tabflow.streaming.sources import stream_table
+    from tabflow.sources.tables import table_path
+    out = new_output_dir(spark, "metric-increments")
+    log = stream_table(spark, table_path(tables_dir, "request_log"))
+    start_metric_increments(log, out, f"{out}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/increments")
