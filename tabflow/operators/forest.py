@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tabflow.session import read_text, require_path, write_text
 
 SPARK_MAX_DEPTH = 30
-ROWS_PER_FIT_PARTITION = 20_000
+ROWS_PER_FIT_PARTITION = 7_000
 
 
 @dataclass(frozen=True)

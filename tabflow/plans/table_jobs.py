@@ -323,8 +323,8 @@ def evaluate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One evaluation record per run, also written as JSON lines."""
     records = ev.evaluate_groups(holdout_scores(spark, tables_dir), RUN)
     out = new_output_dir(spark, "evaluate-runs")
-    records.write.mode("overwrite").json(out)
-    return records
+    records.write.mode("overwrite").option("ignoreNullFields", "false").json(out)
+    return spark.read.schema(records.schema).json(out)
 
 
 def prediction_response(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -520,7 +520,10 @@ def route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = model_feature_list(spark, tables_dir, "forest-tuned")
     routed = rq.route_requests(inference_requests(spark, tables_dir), names).select(
         "request_id", "ts", "instance", "status", "reason", "missing")
+    # Parse and route once: the written table feeds both the result and the rejects.
     out = new_output_dir(spark, "route-requests")
+    routed.write.mode("overwrite").parquet(f"{out}/routed")
+    routed = spark.read.parquet(f"{out}/routed")
     routed.where(F.col("status") != rq.OK_STATUS).write.mode("overwrite").parquet(
         f"{out}/rejects")
     return routed
