@@ -52,13 +52,15 @@ def prefix_sums_below(df: DataFrame, part_cols: list[str], order_col: str,
     ``v`` over rows of the same part with a smaller ``order_col``.
 
     Buckets come from approximate quantiles of ``order_col`` within each part; the
-    bounds table holds one small array per part.
+    bounds table holds one small array per part.  Its row count grows with the number
+    of parts, so it carries no broadcast hint: adaptive execution broadcasts it when
+    its measured size is under the broadcast threshold and shuffles it otherwise.
     """
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*part_cols).agg(
         F.percentile_approx(order_col, probs, 10 * n_buckets).alias("_bounds"))
     x = F.col(order_col)
-    with_bucket = df.join(F.broadcast(bounds), part_cols, "left").withColumn(
+    with_bucket = df.join(bounds, part_cols, "left").withColumn(
         "_b", F.size(F.filter("_bounds", lambda b: b < x))).drop("_bounds")
     sums = with_bucket.groupBy(*part_cols, "_b").agg(
         *[F.sum(v).alias(f"_s_{v}") for v in value_cols])
