@@ -5,9 +5,9 @@ shingles.  How much of a document lies in that union bounds its overlap with eve
 so only groups whose bound reaches the threshold are opened and compared one by one.
 
 Which documents and groups meet at all follows from the prefix rule: two sets that are
-similar enough share one of the first few shingles of each, in any order that is the same
-for all sets.  The order here begins with rare shingles, so common passages seldom make
-documents meet.
+similar enough share some of the first shingles of each, in any order that is the same for
+all sets.  The order here begins with rare shingles, so common passages seldom make documents
+meet, and a longer prefix asks for more than one shared shingle (see ``_prefix``).
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from tabflow.llm.storage import saved
 SLOTS = 1 << 20        # counters that tell rare shingles from common ones
 SEGMENT = 1 << 12      # counters that travel in one row
 GROUP_SETS = 512       # sets in a group, and sets compared with it in one task
+EXTRA = 20             # the prefix is longer than it must be by one in so many shingles
 
 _STEP, _TURN, _SHIFT = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F,
                                               0x165667B19E3779F9))
@@ -97,8 +98,17 @@ def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
                            pa.array([total.tobytes()], pa.binary())], ["segment", "counts"])
 
 
+def _prefix(size: int, percent: int) -> int:
+    """How many of a set's shingles make up its prefix.
+
+    A similar set shares at least ``percent`` of the shingles, so all but the rest could miss.
+    With ``m`` more shingles than that, the prefixes share ``m``, or what the smaller set has.
+    """
+    return size - (percent * size + 99) // 100 + 1 + size // EXTRA
+
+
 def _prefixes(width: int, percent: int, common):
-    """The rarest shingles of each distinct set, one of which every similar set shares."""
+    """The prefix of each distinct set: its rarest shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, seen = common.value, set()
@@ -111,7 +121,7 @@ def _prefixes(width: int, percent: int, common):
                 seen.add(name)
                 order = np.argsort(rank[(tokens % np.uint64(SLOTS)).astype(np.int64)],
                                    kind="stable")
-                size = len(tokens) - (percent * len(tokens) + 99) // 100 + 1
+                size = _prefix(len(tokens), percent)
                 found.append(tokens[order[:size]].view(np.int64))
                 names.append(np.full(size, name))
             if names:
@@ -186,35 +196,40 @@ def _open_groups(percent: int):
     return run
 
 
-def _groups(index: DataFrame) -> DataFrame:
+def _groups(index: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Which groups each set takes part in: columns ``name``, ``block`` and ``member``.
 
-    ``index`` has the shared shingles of each set.  A set belongs to the group of its lowest
-    shared shingle, which most near copies have in common.  It also meets each group that
-    comes before its own and has a member with one of its shingles.
+    ``index`` has the shared shingles of each set's prefix with their number of uses, and
+    ``sizes`` the size ``n`` of each set.  A set belongs to the group of its most used shingle,
+    which most near copies have in common.  It also meets each group that comes before its own,
+    if enough of its prefix and a set of fitting size are there.
     """
-    home = index.groupBy("name").agg(F.min("token").alias("home"))
+    home = index.groupBy("name").agg(F.max(F.struct("uses", "token"))["token"].alias("home"))
     parts = home.groupBy("home").agg(F.ceil(F.count("*") / GROUP_SETS).alias("parts"))
-    home = saved(home.join(parts, "home").select(
-        "name", F.xxhash64("home", F.pmod(F.hash("name"), "parts")).alias("group")),
+    home = saved(home.join(parts, "home").join(sizes, "name").select(
+        "name", "n", F.xxhash64("home", F.pmod(F.hash("name"), "parts")).alias("group")),
         "shingle-join")
-    grouped = index.join(home, "name")
-    lowest = Window.partitionBy("token")
-    mixed = (grouped.withColumn("low", F.min("group").over(lowest))
-             .withColumn("high", F.max("group").over(lowest)).where("low <> high"))
-    mixed = saved(mixed.select("token", "name", "group"), "shingle-join")
-    present = mixed.select("token", F.col("group").alias("other")).distinct()
-    guests = (mixed.join(present, "token").where("other < group")
-              .select("name", F.col("other").alias("group")).distinct())
-    guests = saved(guests, "shingle-join")
+    placed = index.join(home, "name")
+    present = placed.groupBy("token", F.col("group").alias("other")).agg(F.count("*").alias("sets"))
+    fitting = home.groupBy(F.col("group").alias("other")).agg(F.min("n").alias("least"),
+                                                              F.max("n").alias("most"))
+    needed = 1 + F.floor(F.col("n") * percent / (100 * EXTRA))
+    met = saved(placed.join(present, "token")
+                .where("other < group or (other = group and sets > 1)")
+                .groupBy("name", "n", "group", "other").agg(F.count("*").alias("shared"))
+                .where(F.col("shared") >= needed).join(fitting, "other")
+                .where((F.col("most") * 100 >= F.col("n") * percent)
+                       & (F.col("least") * percent <= F.col("n") * 100))
+                .select("name", "group", "other"), "shingle-join")
+    guests = met.where("other < group").select("name", F.col("other").alias("group"))
     # a group that many sets meet is compared with them in several tasks
     blocks = guests.groupBy("group").agg(F.ceil(F.count("*") / GROUP_SETS).alias("blocks"))
     block = F.xxhash64("group", "part").alias("block")
     visits = (guests.join(blocks, "group").withColumn("part", F.pmod(F.hash("name"), "blocks"))
               .select("name", block, F.lit(False).alias("member")))
-    size = home.groupBy("group").agg(F.count("*").alias("size"))
-    stays = (home.join(size, "group").join(blocks, "group", "left")
-             .where("size > 1 or blocks is not null")
+    alike = met.where("other = group").select("name", F.lit(True).alias("alike"))
+    stays = (home.join(alike, "name", "left").join(blocks, "group", "left")
+             .where("alike or blocks is not null")
              .withColumn("part", F.explode(F.expr("sequence(0L, coalesce(blocks, 1L) - 1)")))
              .select("name", block, F.lit(True).alias("member")))
     return visits.union(stays)
@@ -251,13 +266,14 @@ def join_similar(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str
                          "token long, name long"))
     one = Window.partitionBy("token")
     shared = saved(index.withColumn("low", F.min("name").over(one))
-                   .withColumn("high", F.max("name").over(one)).where("low <> high")
-                   .select("token", "name").distinct(), "shingle-join")
-    blocks = (_groups(shared).groupBy("name")
-              .agg(F.collect_list(F.struct("block", "member")).alias("groups")))
+                   .withColumn("high", F.max("name").over(one))
+                   .withColumn("uses", F.count("*").over(one)).where("low <> high")
+                   .select("token", "name", "uses").distinct(), "shingle-join")
     first = known.where("id is not null and name is not null").groupBy("name").agg(
-        F.min("id").alias("id"))
-    wanted = blocks.join(first, "name")
+        F.min("id").alias("id"), F.min("n").alias("n"))
+    blocks = (_groups(shared, first.select("name", "n"), percent).groupBy("name")
+              .agg(F.collect_list(F.struct("block", "member")).alias("groups")))
+    wanted = saved(blocks.join(first, "name").select("id", "name", "groups"), "shingle-join")
     links = (rows.join(wanted, "id").select("name", "groups", "text")
              .mapInArrow(_sets(width), "name long, groups array<struct<block: long, "
                                        "member: boolean>>, tokens binary")
