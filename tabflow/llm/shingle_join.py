@@ -17,7 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.llm.components import connected_components
@@ -26,6 +26,7 @@ from tabflow.llm.storage import saved
 SLOTS = 1 << 20        # counters that tell rare shingles from common ones
 SEGMENT = 1 << 12      # counters that travel in one row
 GROUP_SETS = 512       # sets in a group, and sets compared with it in one task
+ID_SLOTS = 1 << 24     # bits that mark which documents are compared at all
 EXTRA = 20             # the prefix is longer than it must be by one in so many shingles
 
 _STEP, _TURN, _SHIFT = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F,
@@ -131,33 +132,47 @@ def _prefixes(width: int, percent: int, common):
     return run
 
 
-def _sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, names = [], []
-            for text in batch.column("text").to_pylist():
-                tokens = shingles(text, width)
-                data.append(tokens.tobytes())
-                names.append(_name(tokens))
-            same = pa.array(np.array(names, np.int64) == batch.column("name").to_numpy())
-            yield pa.record_batch([batch.column("name"), batch.column("groups"),
-                                   pa.array(data, pa.binary())],
-                                  ["name", "groups", "tokens"]).filter(same)
+def _listed(ids: DataFrame, spark: SparkSession):
+    """A test for rows whose id may be in ``ids``: never wrong about an id that is.
 
-    return run
+    The ids are marked in a bitmap of fixed size, which grows no further with the table.
+    """
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(ID_SLOTS)) + 1
+
+    parts = (ids.groupBy(F.bitmap_bucket_number(slot("id")).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot("id"))).alias("bits")).toArrow())
+    marks = np.zeros((ID_SLOTS // 32768, 4096), np.uint8)
+    for part, bits in zip(*(parts.column(c).to_pylist() for c in ("part", "bits")), strict=True):
+        marks[part - 1] = np.frombuffer(bits, np.uint8)
+    shared = spark.sparkContext.broadcast(marks.ravel())
+
+    @F.arrow_udf("boolean")
+    def marked(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy(zero_copy_only=False) - 1
+        return pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
 
+    return marked(slot("id"))
 
-def _open_groups(percent: int):
+
+def _open_groups(width: int, percent: int):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(_key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         """Links between a group's members, and between them and the other sets of this task."""
-        rows = rows.sort_by([("member", "descending"), ("name", "ascending")])
-        names = rows.column("name").to_numpy()
-        fresh = np.flatnonzero(np.diff(names, prepend=names[0] - 1) != 0)
-        names, member = names[fresh], rows.column("member").to_numpy(zero_copy_only=False)[fresh]
-        sets = [np.frombuffer(rows.column("tokens")[int(k)].as_py(), np.uint64) for k in fresh]
-        sizes, count = np.array([len(s) for s in sets]), int(member.sum())
+        found: dict[tuple[bool, int], np.ndarray] = {}
+        for guest, name, text in zip(*(rows.column(c).to_pylist() for c in
+                                       ("guest", "name", "text")), strict=True):
+            if (guest, name) not in found:
+                tokens = shingles(text, width)
+                if _name(tokens) == name:  # else another text with the same id
+                    found[guest, name] = tokens
+        order = sorted(found)
+        names, sets = [name for _, name in order], [found[key] for key in order]
+        count = sum(not guest for guest, _ in order)
+        if not count:
+            return schema.empty_table()
+        sizes = np.array([len(s) for s in sets])
         union, slot = np.unique(np.concatenate(sets[:count]), return_inverse=True)
         holder = np.repeat(np.arange(count), sizes[:count])[np.argsort(slot, kind="stable")]
         first = np.concatenate([[0], np.cumsum(np.bincount(slot, minlength=len(union)))])
@@ -197,7 +212,7 @@ def _open_groups(percent: int):
 
 
 def _groups(index: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Which groups each set takes part in: columns ``name``, ``block`` and ``member``.
+    """Which groups each set takes part in: columns ``name``, ``block`` and ``guest``.
 
     ``index`` has the shared shingles of each set's prefix with their number of uses, and
     ``sizes`` the size ``n`` of each set.  A set belongs to the group of its most used shingle,
@@ -226,12 +241,12 @@ def _groups(index: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     blocks = guests.groupBy("group").agg(F.ceil(F.count("*") / GROUP_SETS).alias("blocks"))
     block = F.xxhash64("group", "part").alias("block")
     visits = (guests.join(blocks, "group").withColumn("part", F.pmod(F.hash("name"), "blocks"))
-              .select("name", block, F.lit(False).alias("member")))
+              .select("name", block, F.lit(True).alias("guest")))
     alike = met.where("other = group").select("name", F.lit(True).alias("alike"))
     stays = (home.join(alike, "name", "left").join(blocks, "group", "left")
              .where("alike or blocks is not null")
              .withColumn("part", F.explode(F.expr("sequence(0L, coalesce(blocks, 1L) - 1)")))
-             .select("name", block, F.lit(True).alias("member")))
+             .select("name", block, F.lit(False).alias("guest")))
     return visits.union(stays)
 
 
@@ -272,13 +287,11 @@ def join_similar(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str
     first = known.where("id is not null and name is not null").groupBy("name").agg(
         F.min("id").alias("id"), F.min("n").alias("n"))
     blocks = (_groups(shared, first.select("name", "n"), percent).groupBy("name")
-              .agg(F.collect_list(F.struct("block", "member")).alias("groups")))
+              .agg(F.collect_list(F.struct("block", "guest")).alias("groups")))
     wanted = saved(blocks.join(first, "name").select("id", "name", "groups"), "shingle-join")
-    links = (rows.join(wanted, "id").select("name", "groups", "text")
-             .mapInArrow(_sets(width), "name long, groups array<struct<block: long, "
-                                       "member: boolean>>, tokens binary")
-             .select("name", "tokens", F.inline("groups"))
-             .groupBy("block").applyInArrow(_open_groups(percent), "a long, b long"))
+    links = (rows.where(_listed(wanted, spark)).join(wanted, "id")
+             .select("name", "text", F.inline("groups"))
+             .groupBy("block").applyInArrow(_open_groups(width, percent), "a long, b long"))
     links = saved(links, "shingle-join")
 
     ends = first.select("name", "id")
