@@ -27,7 +27,7 @@ SLOTS = 1 << 20        # counters that tell rare shingles from common ones
 SEGMENT = 1 << 12      # counters that travel in one row
 GROUP_SETS = 512       # sets in a group, and sets compared with it in one task
 ID_SLOTS = 1 << 24     # bits that mark which documents are compared at all
-EXTRA = 20             # the prefix is longer than it must be by one in so many shingles
+EXTRA = 40             # the prefix is longer than it must be by one in so many shingles
 
 _STEP, _TURN, _SHIFT = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F,
                                               0x165667B19E3779F9))
@@ -224,12 +224,14 @@ def _groups(index: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     home = saved(home.join(parts, "home").join(sizes, "name").select(
         "name", "n", F.xxhash64("home", F.pmod(F.hash("name"), "parts")).alias("group")),
         "shingle-join")
-    placed = index.join(home, "name")
-    present = placed.groupBy("token", F.col("group").alias("other")).agg(F.count("*").alias("sets"))
+    token, own = Window.partitionBy("token"), Window.partitionBy("token", "group")
+    placed = (index.select("token", "name").join(home, "name")
+              .withColumn("others", F.collect_set("group").over(token))
+              .withColumn("sets", F.count("*").over(own)))
     fitting = home.groupBy(F.col("group").alias("other")).agg(F.min("n").alias("least"),
                                                               F.max("n").alias("most"))
     needed = 1 + F.floor(F.col("n") * percent / (100 * EXTRA))
-    met = saved(placed.join(present, "token")
+    met = saved(placed.select("name", "n", "group", "sets", F.explode("others").alias("other"))
                 .where("other < group or (other = group and sets > 1)")
                 .groupBy("name", "n", "group", "other").agg(F.count("*").alias("shared"))
                 .where(F.col("shared") >= needed).join(fitting, "other")
