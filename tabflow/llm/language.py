@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 64               # bytes that the network reads at once
-HIDDEN = 16               # units of each direction
+HIDDEN = 8                # units of each direction
 SAMPLE_WINDOWS = 24_000   # windows to learn from at most, dealt by a hash of their text
 WINDOWS_PER_TEXT = 4      # windows that one text may add to the sample
 STEPS, BATCH, RATE = 350, 256, 0.01
