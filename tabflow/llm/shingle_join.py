@@ -155,6 +155,55 @@ def _listed(ids: DataFrame, spark: SparkSession):
     return marked(slot("id"))
 
 
+class _Group:
+    """Members of a group, with the union of their shingles and who has each of them."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.count = len(sets)
+        self.union, slot = np.unique(np.concatenate(sets), return_inverse=True)
+        member = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        self.holder = member[np.argsort(slot, kind="stable")]
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(slot, minlength=len(self.union)))])
+
+    def within(self, tokens: np.ndarray) -> np.ndarray:
+        """Places in the union of those shingles that any member has."""
+        at = np.minimum(np.searchsorted(self.union, tokens), len(self.union) - 1)
+        return at[self.union[at] == tokens]
+
+    def overlaps(self, places: np.ndarray) -> np.ndarray:
+        """How many of the shingles at these places each member has."""
+        length = self.first[places + 1] - self.first[places]
+        begin = np.repeat(self.first[places] - np.cumsum(length) + length, length)
+        return np.bincount(self.holder[begin + np.arange(length.sum())], minlength=self.count)
+
+
+def _meeting(percent: int):
+    schema = pa.schema([("name", pa.int64()), ("block", pa.int64()), ("guest", pa.bool_())])
+
+    def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        """Sets of a task whose prefix has enough in common with that of a fitting partner."""
+        rows = rows.sort_by([("guest", "ascending"), ("name", "ascending")])
+        guest = rows.column("guest").to_numpy()
+        size, count = rows.column("n").to_numpy(), int((~guest).sum())
+        kept = np.zeros(len(size), bool)
+        if count:
+            sets = [np.array(t, np.int64) for t in rows.column("tokens").to_pylist()]
+            group = _Group(sets[:count])
+            for k, tokens in enumerate(sets):
+                shared = group.overlaps(group.within(tokens))
+                own, other = size[k], size[:count]
+                fits = ((shared > np.minimum(own, other) // EXTRA)
+                        & (np.minimum(own, other) * 100 >= np.maximum(own, other) * percent))
+                fits[k:k + 1] = False
+                kept[:count] |= fits
+                kept[k] |= fits.any()
+        at = np.flatnonzero(kept)
+        return pa.table([rows.column("name").take(at), pa.array(np.full(len(at), key[0].as_py())),
+                         pa.array(guest[at])], schema=schema)
+
+    return run
+
+
 def _open_groups(width: int, percent: int):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -173,9 +222,7 @@ def _open_groups(width: int, percent: int):
         if not count:
             return schema.empty_table()
         sizes = np.array([len(s) for s in sets])
-        union, slot = np.unique(np.concatenate(sets[:count]), return_inverse=True)
-        holder = np.repeat(np.arange(count), sizes[:count])[np.argsort(slot, kind="stable")]
-        first = np.concatenate([[0], np.cumsum(np.bincount(slot, minlength=len(union)))])
+        opened = _Group(sets[:count])
         group = np.arange(count)  # members known to be connected have the same number
 
         def similar(shared, a, b):
@@ -186,8 +233,7 @@ def _open_groups(width: int, percent: int):
             others = k if k < count else count
             if not others:
                 continue
-            at = np.minimum(np.searchsorted(union, tokens), len(union) - 1)
-            at = at[union[at] == tokens]
+            at = opened.within(tokens)
             if 100 * len(at) < percent * len(tokens):
                 continue  # not even the whole group holds enough of this set
             if (group[:others] == group[0]).all():
@@ -197,9 +243,7 @@ def _open_groups(width: int, percent: int):
                     if k < count:
                         group[k] = group[0]
                     continue
-            length = first[at + 1] - first[at]
-            begin = np.repeat(first[at] - np.cumsum(length) + length, length)
-            shared = np.bincount(holder[begin + np.arange(length.sum())], minlength=count)
+            shared = opened.overlaps(at)
             found = np.flatnonzero(similar(shared[:others], k, np.arange(others)))
             for one in found[np.unique(group[found], return_index=True)[1]]:
                 links.append((names[k], names[one]))
@@ -249,7 +293,10 @@ def _groups(index: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
              .where("alike or blocks is not null")
              .withColumn("part", F.explode(F.expr("sequence(0L, coalesce(blocks, 1L) - 1)")))
              .select("name", block, F.lit(False).alias("guest")))
-    return visits.union(stays)
+    prefixes = index.groupBy("name").agg(F.collect_list("token").alias("tokens"))
+    return (visits.union(stays).join(prefixes, "name").join(sizes, "name")
+            .groupBy("block").applyInArrow(_meeting(percent),
+                                           "name long, block long, guest boolean"))
 
 
 def join_similar(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id",
