@@ -34,7 +34,7 @@ SAME_ON = 3           # pages that must agree before a text outside articles cou
 ARTICLE = frozenset("article main".split())
 #: Elements that never hold the main text, wherever they stand.
 ASIDE = frozenset("""head nav footer aside form button select menu dialog noscript template object
-svg canvas audio video figcaption""".split()) - {"figcaption"}
+svg canvas audio video""".split())
 #: Parts of class and id names of what surrounds an article.
 SURROUNDINGS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo
 promotion banner cookie cookies consent gdpr notice notices alert popup modal overlay newsletter
@@ -164,8 +164,8 @@ def infer_wrapper(pages: list[list[tuple[str, int, bool]]]) -> tuple[str, dict[s
             slots.setdefault(slot.path, []).append(slot)
     for path, same in slots.items():
         place = place_of(path)
-        fixed = all(s.text is not None and s.pages >= SAME_ON for s in same)
-        if place == "body" and (fixed or all(s.linked for s in same)):
+        if place == "body" and all(s.linked or s.text is not None and s.pages >= SAME_ON
+                                   for s in same):
             place = "frame"
         places[path] = place
     return " ".join(map(str, wrapper)), places
