@@ -6,7 +6,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 
@@ -15,6 +14,8 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+# Python workers of the session import the package too
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -41,25 +42,3 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
-
-
-def normalise(value, digits: int = 6):
-    """A comparable form of a result value: floats rounded, NaN and infinities kept."""
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        if math.isinf(value):
-            return "inf" if value > 0 else "-inf"
-        return round(value, digits) + 0.0
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v, digits) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, normalise(v, digits)) for k, v in value.items()))
-    if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
-        return value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
-    return value
-
-
-def rows_of(records, columns):
-    out = [tuple(normalise(r[c]) for c in columns) for r in records]
-    return sorted(out, key=repr)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import rows_of
+from result_rows import rows_of
 from tabflow.plans import sql
 from tabflow.plans import table_jobs as jobs
 

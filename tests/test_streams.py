@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from result_rows import rows_of
 from tabflow.operators import monitor
 from tabflow.plans import table_jobs as jobs
 from tabflow.sources.tables import table_path
