@@ -113,16 +113,23 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret
     and an empty table gives an empty table.
     """
 
-    @F.arrow_udf("string")
-    def clean(texts: pa.Array) -> pa.Array:
+    place = pa.struct([("start", pa.int32()), ("size", pa.int32())])
+
+    @F.arrow_udf("array<struct<start: int, size: int>>")
+    def harmless(texts: pa.Array) -> pa.Array:
+        """The parts of each text between its secrets; null if it has none."""
         out = []
         for text in texts.to_pylist():
-            parts, place = [], 0
-            for start, end, _ in secret_spans(text):
-                if start >= place:
-                    parts += [text[place:start], mask]
-                place = max(place, end)
-            out.append(text if not parts else "".join([*parts, text[place:]]))
-        return pa.array(out, pa.string())
-
-    return docs.withColumn(text_col, clean(F.col(text_col)))
+            parts, end = [], 0
+            for start, stop, _ in secret_spans(text):
+                if start >= end:
+                    parts.append({"start": end + 1, "size": start - end})
+                end = max(end, stop)
+            out.append([*parts, {"start": end + 1, "size": len(text) - end}] if parts else None)
+        return pa.array(out, pa.list_(place))
+
+    text, column = F.col(text_col), "parts between secrets"
+    kept = F.transform(F.col(column), lambda p: F.substring(text, p["start"], p["size"]))
+    return (docs.withColumn(column, harmless(text))
+            .withColumn(text_col, F.when(F.col(column).isNull(), text)
+                        .otherwise(F.array_join(kept, mask))).drop(column))
