@@ -15,8 +15,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_VOCABULARY_LIMIT = 10_000
-
 
 @dataclass
 class FittedColumns:
@@ -101,26 +99,18 @@ def scaler_stats(train: DataFrame, columns) -> list[tuple[str, float | None, flo
     return out
 
 
-def vocabularies(train: DataFrame, columns, limit: int = DEFAULT_VOCABULARY_LIMIT):
-    """Sorted distinct non-null values of each column; more than ``limit`` is an error,
-    since every value becomes an output column."""
-    out = []
-    for c in columns:
-        values = [r[0] for r in train.where(F.col(c).isNotNull()).select(c).distinct()
-                  .limit(limit + 1).collect()]
-        if len(values) > limit:
-            raise ValueError(f"column {c!r} has more than {limit} categories to encode")
-        out.append((c, sorted(values)))
-    return out
+def vocabularies(train: DataFrame, columns):
+    """Sorted distinct non-null values of each column; every value becomes an output column."""
+    return [(c, sorted(r[0] for r in train.where(F.col(c).isNotNull()).select(c).distinct()
+                       .collect())) for c in columns]
 
 
-def fit_columns(train: DataFrame, numeric, categorical,
-                vocabulary_limit: int = DEFAULT_VOCABULARY_LIMIT) -> FittedColumns:
+def fit_columns(train: DataFrame, numeric, categorical) -> FittedColumns:
     """Fit the column transform on train rows, for the configured columns that exist."""
     present = set(train.columns)
     return FittedColumns(
         scaler_stats(train, [c for c in numeric if c in present]),
-        vocabularies(train, [c for c in categorical if c in present], vocabulary_limit))
+        vocabularies(train, [c for c in categorical if c in present]))
 
 
 def standard_scale_long(records: DataFrame, fitted: FittedColumns, key: str,

@@ -36,6 +36,7 @@ from tabflow.session import read_text, require_path, write_text
 
 SPARK_MAX_DEPTH = 30
 ROWS_PER_FIT_PARTITION = 7_000
+CONCURRENT_FITS = 8   # forests fitted side by side in a cross-validation
 
 
 @dataclass(frozen=True)
@@ -78,10 +79,9 @@ def model_input(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def training_frame(df: DataFrame, key: str, label: str, columns: list[str], n_rows: int,
                    extra: list[str] = ()) -> DataFrame:
-    """Rows ready to fit: deterministic partitioning, label as double, persisted."""
-    spark = df.sparkSession
-    parts = max(1, min(spark.sparkContext.defaultParallelism,
-                       math.ceil(n_rows / ROWS_PER_FIT_PARTITION)))
+    """Rows ready to fit: label as double, persisted, and partitioned by their number alone,
+    so the same rows give the same forest on any cluster."""
+    parts = max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
     frame = model_input(df.select(key, F.col(label).cast("double").alias("label"), *extra,
                                   *columns), columns)
     return frame.repartition(parts, key).sortWithinPartitions(key).persist(
@@ -141,7 +141,7 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]
 
 
 def cross_validate(train: DataFrame, columns: list[str], candidates: dict[int, ForestSettings],
-                   folds: int, metric, parallelism: int | None = None) -> list[tuple]:
+                   folds: int, metric, parallelism: int = CONCURRENT_FITS) -> list[tuple]:
     """(candidate_id, fold, n_valid, score) for every candidate and fold.
 
     ``train`` holds ``label``, ``fold`` and the feature columns.  Each distinct
@@ -149,7 +149,6 @@ def cross_validate(train: DataFrame, columns: list[str], candidates: dict[int, F
     threads, each of them a distributed MLlib job.  ``metric(predictions)`` turns a
     scored held-out fold into a number.
     """
-    spark = train.sparkSession
     distinct = sorted({s.effective(): s for s in candidates.values()}.items())
     sizes = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
     # Largest fits first, so the slowest ones do not start last.
@@ -161,8 +160,7 @@ def cross_validate(train: DataFrame, columns: list[str], candidates: dict[int, F
         model = fit(train.where(F.col("fold") != k), columns, s)
         return eff, k, metric(score(model, train.where(F.col("fold") == k), columns))
 
-    threads = parallelism or max(2, min(len(tasks), spark.sparkContext.defaultParallelism))
-    with ThreadPoolExecutor(threads) as pool:
+    with ThreadPoolExecutor(parallelism) as pool:
         results = {(eff, k): m for eff, k, m in pool.map(run, tasks)}
     return [(cid, k, sizes.get(k, 0), results[(s.effective(), k)])
             for cid, s in sorted(candidates.items()) for k in range(folds)]

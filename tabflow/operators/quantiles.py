@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import nan_to_null
@@ -41,7 +41,7 @@ def column_stats(df: DataFrame, columns: list[str]) -> dict[str, dict]:
 
 
 def order_statistics(df: DataFrame, wanted: dict[str, set[int]], stats: dict[str, dict],
-                     buckets: int = 65536, max_passes: int = 200) -> dict[tuple[str, int], float]:
+                     buckets: int = 65536) -> dict[tuple[str, int], float]:
     """The k-th smallest present value (0-based) of each column for each wanted k."""
     targets = {}
     for col, ranks in wanted.items():
@@ -58,9 +58,9 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]], stats: dict[str
     values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in needed]).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        for _ in range(max_passes):
-            if not open_targets:
-                break
+        # The smallest and the largest value of a bracket never share a bucket, so every
+        # pass narrows each bracket and the search ends.
+        while open_targets:
             ids = list(open_targets)
             # Targets of one pass share a bracket when they share a column, so each
             # distinct (column, lo, hi) bracket is counted once.
@@ -70,38 +70,34 @@ def order_statistics(df: DataFrame, wanted: dict[str, set[int]], stats: dict[str
             for bid, (c, lo, hi) in enumerate(brackets):
                 x = F.col(c)
                 half_span = float(hi) * 0.5 - float(lo) * 0.5
-                b = F.least(F.floor((x * 0.5 - float(lo) * 0.5) / half_span * buckets),
-                            F.lit(buckets - 1)).cast("int")
+                b = (F.least(F.floor((x * 0.5 - float(lo) * 0.5) / half_span * buckets),
+                             F.lit(buckets - 1)).cast("int") if half_span
+                     else (x > F.lit(float(lo))).cast("int"))
                 inside = (x >= F.lit(float(lo))) & (x <= F.lit(float(hi)))
                 entries.append(F.when(inside, F.struct(F.lit(bid).alias("bid"), b.alias("b"),
                                                        x.alias("x"))))
             exploded = values.select(F.explode(F.array(*entries)).alias("e")).where(
                 F.col("e").isNotNull())
-            counts = (exploded.groupBy("e.bid", "e.b")
-                      .agg(F.count(F.lit(1)).alias("n"), F.min("e.x").alias("mn"),
-                           F.max("e.x").alias("mx"))
-                      .collect())
-            per_bracket: dict[int, list] = {}
-            for r in counts:
-                per_bracket.setdefault(r["bid"], []).append((r["b"], r["n"], r["mn"], r["mx"]))
-            for bid in per_bracket:
-                per_bracket[bid].sort()
-            for c, k in ids:
-                state = open_targets[(c, k)]
-                bid = brackets.index((c, state["lo"], state["hi"]))
-                seen = state["below"]
-                for _b, n, mn, mx in per_bracket.get(bid, []):
-                    if seen + n > k:
-                        state.update(lo=mn, hi=mx, below=seen)
-                        break
-                    seen += n
-                else:
-                    raise RuntimeError(f"rank {k} of {c} not found; did the input change?")
+            counts = exploded.groupBy("e.bid", "e.b").agg(
+                F.count(F.lit(1)).alias("n"), F.min("e.x").alias("mn"), F.max("e.x").alias("mx"))
+            upto = F.sum("n").over(Window.partitionBy("bid").orderBy("b"))
+            wanted_ranks = df.sparkSession.createDataFrame(
+                [(i, brackets.index((c, open_targets[(c, k)]["lo"], open_targets[(c, k)]["hi"])),
+                  k - open_targets[(c, k)]["below"]) for i, (c, k) in enumerate(ids)],
+                "target INT, bid INT, rank BIGINT")
+            # one row per wanted rank: the bucket that holds it
+            holding = (counts.withColumn("upto", upto).join(wanted_ranks, "bid")
+                       .where("upto - n <= rank and rank < upto")
+                       .select("target", "mn", "mx", F.expr("upto - n").alias("before")).collect())
+            if len(holding) < len(ids):
+                raise RuntimeError("a wanted rank was not found; did the input change?")
+            for r in holding:
+                target = ids[r["target"]]
+                state = open_targets[target]
+                state.update(lo=r["mn"], hi=r["mx"], below=state["below"] + r["before"])
                 if state["lo"] == state["hi"]:
-                    result[(c, k)] = state["lo"]
-                    del open_targets[(c, k)]
-        if open_targets:
-            raise RuntimeError("order statistics did not converge")
+                    result[target] = state["lo"]
+                    del open_targets[target]
     finally:
         values.unpersist()
     return result

@@ -14,9 +14,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Offsets tables up to this many rows are broadcast; larger ones are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
-
 
 def hex_digits_for(n_rows: int, rows_per_bucket: int = 200_000, max_digits: int = 6) -> int:
     """Hash-prefix length so that a bucket holds about ``rows_per_bucket`` rows."""
@@ -26,8 +23,7 @@ def hex_digits_for(n_rows: int, rows_per_bucket: int = 200_000, max_digits: int
 
 
 def bucketed_row_number(df: DataFrame, part_cols: list[str], bucket_col: str,
-                        order_cols: list, out_col: str, n_parts_hint: int | None = None,
-                        n_buckets_hint: int | None = None) -> DataFrame:
+                        order_cols: list, out_col: str) -> DataFrame:
     """``row_number()`` over ``partitionBy(part_cols).orderBy(bucket_col, *order_cols)``.
 
     ``bucket_col`` must be consistent with the order (every row of a lower bucket
@@ -38,9 +34,7 @@ def bucketed_row_number(df: DataFrame, part_cols: list[str], bucket_col: str,
         Window.unboundedPreceding, -1)
     offsets = counts.select(*part_cols, bucket_col,
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    small = (n_parts_hint is not None and n_buckets_hint is not None
-             and n_parts_hint * n_buckets_hint <= BROADCAST_ROWS)
-    joined = df.join(F.broadcast(offsets) if small else offsets, [*part_cols, bucket_col])
+    joined = df.join(offsets, [*part_cols, bucket_col])
     within = Window.partitionBy(*part_cols, bucket_col).orderBy(*order_cols)
     return joined.withColumn(out_col, F.col("_offset") + F.row_number().over(within)).drop(
         "_offset")

@@ -50,8 +50,7 @@ def rank_within_class(df: DataFrame, key: str, label: str, seed: int, out_col: s
     digits = hex_digits_for(max(counts.values()))
     hashed = df.withColumn("_h", hash_rank_key(seed, key)).withColumn(
         "_hb", hex_bucket(F.col("_h"), digits))
-    ranked = bucketed_row_number(hashed, [label], "_hb", [F.col("_h"), F.col(key)], out_col,
-                                 n_parts_hint=len(counts), n_buckets_hint=16 ** digits)
+    ranked = bucketed_row_number(hashed, [label], "_hb", [F.col("_h"), F.col(key)], out_col)
     return ranked.drop("_h", "_hb")
 
 
@@ -66,11 +65,6 @@ def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.
     return ranked.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
 
 
-def train_quotas(counts: dict, test_share: float) -> dict:
-    quotas = split_quotas(counts, test_share)
-    return {c: counts[c] - quotas[c] for c in counts}
-
-
 def stratified_folds(train: DataFrame, key: str, label: str, k: int = 5, seed: int = 43,
                      counts: dict | None = None) -> DataFrame:
     """Add ``fold`` in 0..k-1: classes in ascending label, fold = (rows of earlier

@@ -10,8 +10,6 @@ passenger table, the fitted forests, the grid search — is built once per sessi
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +22,10 @@ from tabflow.operators.split import class_counts, stratified_folds, stratified_s
 from tabflow.plans import prepare as prep
 from tabflow.plans import training as tr
 from tabflow.plans.shared import memo, norm
-from tabflow.session import new_output_dir, write_text
+from tabflow.session import new_output_dir
 from tabflow.sources.csv_io import load_labelled_splits as read_splits
 from tabflow.sources.csv_io import read_csv, write_csv
-from tabflow.sources.roster import scan_lines
+from tabflow.sources.roster import ScanResult, scan_lines, split_scan
 from tabflow.sources.tables import read_table
 from tabflow.spec import PASSENGER_SCHEMA, PASSENGER_SPEC
 
@@ -133,17 +131,19 @@ def column_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepared_voyagers(spark, tables_dir).preparation.columns.table(spark)
 
 
-def scan_roster(spark: SparkSession, tables_dir: str):
-    lines = read_table(spark, tables_dir, "roster_lines")
-    return scan_lines(lines, PASSENGER_SCHEMA)
+def scan_roster(spark: SparkSession, tables_dir: str) -> ScanResult:
+    """The scanned roster exports; quarantined lines are written to a table of their own."""
+    out = new_output_dir(spark, "csv-scan")
+    scan_lines(read_table(spark, tables_dir, "roster_lines"), PASSENGER_SCHEMA).write.parquet(
+        f"{out}/scanned")
+    result = split_scan(spark.read.parquet(f"{out}/scanned"))
+    result.quarantine.write.parquet(f"{out}/quarantine")
+    return result
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the roster exports; broken lines are written to a quarantine table."""
-    result = scan_roster(spark, tables_dir)
-    out = new_output_dir(spark, "csv-scan")
-    result.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return result.rows
+    return scan_roster(spark, tables_dir).rows
 
 
 def prepare_incoming_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,11 +157,10 @@ def prepare_incoming_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the raw table as CSV twice to one path and read the one copy back."""
+    """Write the raw table as CSV and read it back."""
     path = new_output_dir(spark, "csv-sink") + "/voyagers"
     df = voyagers(spark, tables_dir)
     write_csv(df, path)
-    write_csv(df, path)
     return read_csv(spark, path, PASSENGER_SCHEMA)
 
 
@@ -587,10 +586,6 @@ def metric_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitor.metric_snapshots(request_log(spark, tables_dir))
 
 
-def write_json_record(spark: SparkSession, path: str, record: dict) -> None:
-    write_text(spark, path, json.dumps(record, indent=2, default=str))
-
-
 # ---------------------------------------------------------------- streams
 
 def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,15 +70,6 @@ def new_output_dir(spark: SparkSession, job_name: str) -> str:
     return f"{output_root(spark)}/{job_name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so driver-side file checks work on local paths."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so remote stores work."""
     jvm = spark.sparkContext._jvm
@@ -139,5 +130,5 @@ def app_key(spark: SparkSession) -> str:
 
 __all__ = [
     "build_session", "checkpoint_dir", "output_root", "new_output_dir", "path_exists",
-    "require_path", "write_text", "read_text", "app_key", "local_path", "case_sensitive",
+    "require_path", "write_text", "read_text", "app_key", "case_sensitive",
 ]
