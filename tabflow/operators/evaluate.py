@@ -189,3 +189,28 @@ def evaluate_groups(df: DataFrame, group: list[str], label: str = "label",
     return m.join(auc, group).join(ll, group).select(
         *group, "n", "accuracy", "precision_weighted", "recall_weighted", "f1_weighted",
         "roc_auc", "log_loss")
+
+
+def quality_by_group(scores: DataFrame, people: DataFrame, key: str, columns: list[str],
+                     group: list[str]) -> DataFrame:
+    """Quality of each group of ``scores`` by the values that ``people`` has in ``columns``.
+
+    Rows of ``people`` that repeat a key are copies.  Scores of unknown keys count under a null
+    value, like those of people without one.
+    """
+    known = people.select(key, *columns).dropDuplicates([key])
+    # metrics join on the value, and nulls would not match: mark texts and leave nulls empty
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(
+        F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias("value"))
+        for c in columns])
+    rows = (scores.join(known, key, "left")
+            .select(*group, "label", "prediction", F.explode(entries).alias("e"))
+            .select(*group, "label", "prediction", "e.column_name", "e.value"))
+    by = [*group, "column_name", "value"]
+    shares = rows.groupBy(*by).agg(F.avg((F.col("label") == 1).cast("double")).alias("label_share"),
+                                   F.avg((F.col("prediction") == 1).cast("double"))
+                                   .alias("predicted_share"))
+    return (classification_metrics(rows, by).join(shares, by)
+            .withColumn("value", F.when(F.col("value") != "", F.expr("substring(value, 2)")))
+            .select(*by, F.col("n").cast("long").alias("n"), "label_share", "predicted_share",
+                    "accuracy", "f1_weighted"))

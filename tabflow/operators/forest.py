@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import math
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.session import read_text, require_path, write_text
+from tabflow.session import path_exists, read_text, require_path, write_text
 
 SPARK_MAX_DEPTH = 30
 ROWS_PER_FIT_PARTITION = 7_000
@@ -126,10 +127,27 @@ def importances(model: PipelineModel, names: list[str], top: int = 15) -> list[t
 
 
 def save_model(spark: SparkSession, model: PipelineModel, names: list[str], path: str) -> str:
-    """Save the fitted pipeline with its ordered feature names, replacing an earlier one."""
-    model.write().overwrite().save(f"{path}/model")
-    write_text(spark, f"{path}/features.json", json.dumps(names))
-    return path
+    """Save the fitted pipeline with its ordered feature names as the latest model of ``path``.
+
+    Every model gets a folder of its own, so a job that scores with the one before is not
+    disturbed.  Returns that folder.
+    """
+    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    model.write().save(f"{version}/model")
+    write_text(spark, f"{version}/features.json", json.dumps(names))
+    return version
+
+
+def latest_model(spark: SparkSession, path: str) -> str:
+    """The folder of the latest complete model of ``path``; none at all is an error naming it."""
+    require_path(spark, path, "model")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((f.getPath().getName() for f in fs.listStatus(folder)), reverse=True)
+    for name in names:
+        if path_exists(spark, f"{path}/{name}/features.json"):
+            return f"{path}/{name}"
+    raise FileNotFoundError(f"model not found: {path}")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]]:

@@ -7,12 +7,17 @@ serves a table and each micro-batch of a stream.
 
 from __future__ import annotations
 
+import os
+import time
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.operators import forest as fo
 from tabflow.operators import requests as rq
+from tabflow.session import new_output_dir
 
 RESPONSE_COLUMNS = ["request_id", "ts", "instance", "status", "reason", "prediction",
                     "class_name", "confidence", "feature_count"]
@@ -56,3 +61,31 @@ def outcome_log(requests: DataFrame, model: PipelineModel, names: list[str],
     return scored.select("request_id", "ts", "instance", "model_loaded", "status",
                          "class_name", "confidence",
                          F.when(ok, F.col("feature_count")).cast("int").alias("feature_count"))
+
+
+def host_readings() -> tuple[float, float]:
+    """CPU and memory use of this machine in percent, by load average and free pages."""
+    free = os.sysconf("SC_AVPHYS_PAGES") / os.sysconf("SC_PHYS_PAGES")
+    return min(100.0, 100 * os.getloadavg()[0] / os.cpu_count()), 100 * (1 - free)
+
+
+def append_outcomes(requests: DataFrame, model: PipelineModel, names: list[str],
+                    class_names: dict, path: str) -> DataFrame:
+    """Score requests and append them to the serving log at ``path``; returns the new rows.
+
+    Requests are scored in bulk, so each one's latency is its share of the time the batch
+    took.  ``started_at`` lies before each request by as long as this session had run.  The
+    readings are those of the machine that runs the job, at the batch's end.
+    """
+    spark, started = requests.sparkSession, time.time()
+    scored = new_output_dir(spark, "scored-outcomes")
+    outcome_log(requests, model, names, class_names).write.parquet(scored)
+    scored = spark.read.parquet(scored)
+    latency = (time.time() - started) / max(scored.count(), 1)
+    cpu, memory = host_readings()
+    uptime, batch = time.time() - spark.sparkContext.startTime / 1000, uuid.uuid4().hex
+    scored.withColumns({
+        "started_at": F.timestamp_micros(F.unix_micros("ts") - int(uptime * 1e6)),
+        "latency_s": F.lit(latency), "cpu_percent": F.lit(cpu), "memory_percent": F.lit(memory),
+        "batch": F.lit(batch)}).write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("batch") == batch)

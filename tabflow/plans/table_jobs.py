@@ -10,6 +10,8 @@ passenger table, the fitted forests, the grid search — is built once per sessi
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from tabflow.operators.quantiles import approx_quartiles as approx_q
 from tabflow.operators.split import class_counts, stratified_folds, stratified_split
 from tabflow.plans import prepare as prep
 from tabflow.plans import training as tr
-from tabflow.plans.shared import memo, norm
-from tabflow.session import new_output_dir
+from tabflow.plans.shared import memo, norm, version
+from tabflow.session import lasting_root, new_output_dir, path_exists
 from tabflow.sources.csv_io import load_labelled_splits as read_splits
 from tabflow.sources.csv_io import read_csv, write_csv
 from tabflow.sources.roster import ScanResult, scan_lines, split_scan
@@ -74,7 +76,7 @@ def deduplicated_voyagers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepared_voyagers(spark: SparkSession, tables_dir: str,
                       impute_on: str = "all") -> prep.PreparedData:
     """The passenger table prepared with test share 0.2 and seed 42, written once per session."""
-    return memo(spark, ("prepared", norm(tables_dir), impute_on),
+    return memo(spark, ("prepared", version(spark, tables_dir), impute_on),
                 lambda: prep.prepare_training_set(spark, voyagers(spark, tables_dir), SPEC,
                                                   impute_on=impute_on))
 
@@ -326,6 +328,12 @@ def evaluate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(records.schema).json(out)
 
 
+def run_quality_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For which passengers each model run fails: quality by sex, travel class and port."""
+    return ev.quality_by_group(holdout_scores(spark, tables_dir), voyagers(spark, tables_dir),
+                               SPEC.key, CROSSTAB_COLUMNS, RUN)
+
+
 def prediction_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = holdout_scores(spark, tables_dir).where(F.col("score").isNotNull())
     prob = F.array(1 - F.col("score"), F.col("score"))
@@ -338,25 +346,26 @@ def prediction_response(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- forests
 
 def _models_dir(spark, tables_dir):
-    return memo(spark, ("models-dir", norm(tables_dir)), lambda: new_output_dir(spark, "models"))
+    """Where the models of a tables folder are kept, also for later sessions."""
+    return f"{lasting_root(spark)}/models-{crc32(norm(tables_dir).encode()):08x}"
 
 
 def default_forest(spark: SparkSession, tables_dir: str):
     """The default forest (100 trees, unlimited depth, seed 42), its record and saved copy."""
-    return memo(spark, ("forest-default", norm(tables_dir)), lambda: tr.train_and_evaluate(
+    return memo(spark, ("forest-default", version(spark, tables_dir)), lambda: tr.train_and_evaluate(
         spark, prepared_voyagers(spark, tables_dir), DEFAULT_FOREST, "forest-default",
         _models_dir(spark, tables_dir)))
 
 
 def fixed_forest(spark: SparkSession, tables_dir: str):
-    return memo(spark, ("forest-fixed", norm(tables_dir)), lambda: tr.train_and_evaluate(
+    return memo(spark, ("forest-fixed", version(spark, tables_dir)), lambda: tr.train_and_evaluate(
         spark, prepared_voyagers(spark, tables_dir), FIXED_FOREST, "forest-fixed",
         _models_dir(spark, tables_dir)))
 
 
 def tuning(spark: SparkSession, tables_dir: str) -> tr.TuningResult:
     grid = read_table(spark, tables_dir, "forest_grid")
-    return memo(spark, ("tuning", norm(tables_dir)), lambda: tr.tune(
+    return memo(spark, ("tuning", version(spark, tables_dir)), lambda: tr.tune(
         spark, prepared_voyagers(spark, tables_dir), grid, _models_dir(spark, tables_dir)))
 
 
@@ -415,22 +424,23 @@ def train_set_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         "f1_weighted DOUBLE, log_loss DOUBLE, roc_auc DOUBLE")
 
 
-def score_saved_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the saved fixed forest and its feature list once, then score the test rows."""
-    trained, _ = fixed_forest(spark, tables_dir)
-    model, saved_names = fo.load_model(spark, trained.path + "")
+def score_with_saved_model(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Score the test rows with the latest model saved under ``path``, without training.
+
+    The rows give the features listed for ``forest-fixed``; inputs of the model that are not
+    listed are 0, as for a category that the row does not have.
+    """
+    model, saved_names = fo.load_model(spark, fo.latest_model(spark, path))
     listed = model_feature_list(spark, tables_dir, "forest-fixed")
-    unknown = [n for n in listed if n not in saved_names]
-    if unknown:
-        raise ValueError(f"features {unknown} are not inputs of the saved model")
     prepared = prepared_voyagers(spark, tables_dir)
     by_name = dict(zip(prepared.feature_names, prepared.preparation.columns.column_names()))
-    missing = [n for n in saved_names if n not in by_name]
-    if missing:
-        raise ValueError(f"features {missing} are absent from the prepared rows")
+    unknown = [n for n in listed if n not in saved_names or n not in by_name]
+    if unknown:
+        raise ValueError(f"features {unknown} are not inputs of the saved model and its rows")
     inputs = fo.input_columns(model)
     rows = prepared.split("test").select(
-        SPEC.key, *[F.col(by_name[n]).alias(c) for n, c in zip(saved_names, inputs)])
+        SPEC.key, *[(F.col(by_name[n]) if n in listed else F.lit(0.0)).alias(c)
+                    for n, c in zip(saved_names, inputs)])
     scored = fo.score(model, rows, inputs)
     resp = rq.prediction_response(F.col("probability"), SPEC.class_names)
     return scored.select(SPEC.key, resp["prediction"].alias("prediction"),
@@ -438,6 +448,17 @@ def score_saved_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                          resp["confidence"].alias("confidence"))
 
 
+def score_saved_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the test rows with the fixed forest that the last retraining saved.
+
+    Only a folder that never had a retraining run gets one first.
+    """
+    path = f"{_models_dir(spark, tables_dir)}/forest-fixed"
+    if not path_exists(spark, path):
+        fixed_forest(spark, tables_dir)
+    return score_with_saved_model(spark, tables_dir, path)
+
+
 def grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tuning(spark, tables_dir)
     return spark.createDataFrame(t.cv, "candidate_id INT, fold INT, n_valid BIGINT, f1 DOUBLE")
@@ -486,9 +507,8 @@ def serving_model(spark: SparkSession, tables_dir: str):
         model = fo.fit(frame, cols, tr.grid_settings(t.grid)[t.best_id])
         frame.unpersist()
         path = f"{_models_dir(spark, tables_dir)}/forest-tuned-serving"
-        fo.save_model(spark, model, names, path)
-        return path
-    path = memo(spark, ("serving", norm(tables_dir)), build)
+        return fo.save_model(spark, model, names, path)
+    path = memo(spark, ("serving", version(spark, tables_dir)), build)
     return fo.load_model(spark, path)
 
 
@@ -535,29 +555,42 @@ def score_request_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_requests(inference_requests(spark, tables_dir), model, names,
                             SPEC.class_names)
     out = new_output_dir(spark, "score-requests")
-    scored.where(F.col("status") == rq.OK_STATUS).write.mode("overwrite").parquet(
-        f"{out}/responses")
-    scored.where(F.col("status") != rq.OK_STATUS).write.mode("overwrite").parquet(
-        f"{out}/rejects")
-    return spark.read.parquet(f"{out}/responses").unionByName(
-        spark.read.parquet(f"{out}/rejects"))
+    scored.write.parquet(f"{out}/scored")  # score once: both tables come from this one
+    scored = spark.read.parquet(f"{out}/scored")
+    ok = F.col("status") == rq.OK_STATUS
+    scored.where(ok).write.parquet(f"{out}/responses")
+    scored.where(~ok).write.parquet(f"{out}/rejects")
+    return scored
 
 
-def request_outcome_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A serving log appended from scored requests, readable by the monitoring jobs."""
-    from tabflow.plans.serving import outcome_log
+def scored_request_log(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Score the requests, append their log rows to the table at ``path``, and return those."""
+    from tabflow.plans.serving import append_outcomes
     model, names = serving_model(spark, tables_dir)
-    reqs = inference_requests(spark, tables_dir)
-    log = outcome_log(reqs, model, names, SPEC.class_names)
-    path = new_output_dir(spark, "request-log")
-    log.write.mode("append").parquet(path)
-    return spark.read.parquet(path).select(
+    return append_outcomes(inference_requests(spark, tables_dir), model, names,
+                           SPEC.class_names, path)
+
+
+def request_outcome_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A serving log of scored requests, which the monitoring jobs can read."""
+    path = f"{lasting_root(spark)}/request-log"
+    return scored_request_log(spark, tables_dir, path).select(
         "request_id", "ts", "instance", "model_loaded", "status", "class_name", "confidence",
         "feature_count")
 
 
+def monitor_scored_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score and log the requests, then compute the serving metrics from those log rows."""
+    path = f"{lasting_root(spark)}/request-log"
+    return monitor.monitor_request_log(scored_request_log(spark, tables_dir, path))
+
+
 # ---------------------------------------------------------------- monitoring
 
+def metric_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitor.metric_alerts(request_log(spark, tables_dir))
+
+
 def monitor_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitor.monitor_request_log(request_log(spark, tables_dir))
 

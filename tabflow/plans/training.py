@@ -101,7 +101,7 @@ def train_and_evaluate(spark: SparkSession, prepared: PreparedData,
     trained.path = fo.save_model(spark, trained.model, trained.feature_names,
                                  f"{out_dir}/{name}")
     record = run_record(trained, metrics)
-    write_text(spark, f"{out_dir}/{name}/run_record.json", json.dumps(record, indent=2))
+    write_text(spark, f"{trained.path}/run_record.json", json.dumps(record, indent=2))
     row = (name, settings.n_estimators, settings.max_depth, trained.feature_names,
            trained.n_train, trained.n_test, metrics["accuracy"], metrics["precision_weighted"],
            metrics["recall_weighted"], metrics["f1_weighted"], metrics["roc_auc"],
@@ -166,15 +166,15 @@ def tune(spark: SparkSession, prepared: PreparedData, grid: DataFrame, out_dir:
     names = best.feature_names
     imp = spark.createDataFrame(fo.importances(best.model, names, top=len(names)),
                                 "rank INT, feature STRING, importance DOUBLE")
-    write_csv(imp, f"{out_dir}/{name}/feature_importance")
-    write_csv(ev.confusion_matrix(scored, ["_g"]).drop("_g"), f"{out_dir}/{name}/confusion_matrix")
+    write_csv(imp, f"{best.path}/feature_importance")
+    write_csv(ev.confusion_matrix(scored, ["_g"]).drop("_g"), f"{best.path}/confusion_matrix")
     write_csv(ev.classification_report(scored, ["_g"]).orderBy("_order", "_class")
-              .drop("_g", "_order", "_class"), f"{out_dir}/{name}/classification_report")
+              .drop("_g", "_order", "_class"), f"{best.path}/classification_report")
     auc = ev.roc_auc(scored, ["_g"], "label", "prob_1").first()["auc"]
     test["roc_auc"] = auc
     record_json = {"model_name": name, "best_candidate": best_id,
                    "best_params": settings.__dict__, "best_score": mean_f1[best_id],
                    "metrics": test, "fit_seconds": best.fit_seconds}
-    write_text(spark, f"{out_dir}/{name}/tuning_record.json",
+    write_text(spark, f"{best.path}/tuning_record.json",
                json.dumps(record_json, indent=2, default=str))
     return TuningResult(grid, cv, mean_f1, best_id, best, test)

@@ -65,6 +65,13 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/tabflow"
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The output folder that later sessions with the same settings find again."""
+    configured = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir",
+                                                                         None)
+    return configured.rstrip("/") + "/tabflow-lasting" if configured else output_root(spark)
+
+
 def new_output_dir(spark: SparkSession, job_name: str) -> str:
     """A folder no earlier run has used, for one run of one job."""
     return f"{output_root(spark)}/{job_name}-{uuid.uuid4().hex[:12]}"
@@ -129,6 +136,6 @@ def app_key(spark: SparkSession) -> str:
 
 
 __all__ = [
-    "build_session", "checkpoint_dir", "output_root", "new_output_dir", "path_exists",
+    "build_session", "checkpoint_dir", "output_root", "lasting_root", "new_output_dir", "path_exists",
     "require_path", "write_text", "read_text", "app_key", "case_sensitive",
 ]
