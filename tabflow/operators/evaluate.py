@@ -17,13 +17,16 @@ from tabflow.operators.ranking import prefix_sums_below
 EPS = 2.220446049250313e-16  # machine epsilon of a double, the clip for log loss
 
 
+ONE_ROW = "1"  # how many rows a row stands for, as SQL: a column name after counting equal rows
+
+
 def confusion_cells(df: DataFrame, group: list[str], label: str = "label",
-                    prediction: str = "prediction") -> DataFrame:
+                    prediction: str = "prediction", rows: str = ONE_ROW) -> DataFrame:
     """One row per group, true class and predicted class over the sorted union of the
     group's classes, zero cells included; ``share_of_true`` is n over the true class's rows."""
     counts = df.groupBy(*group, F.col(label).alias("true_class"),
                         F.col(prediction).alias("predicted_class")).agg(
-        F.count(F.lit(1)).alias("n"))
+        F.sum(F.expr(rows)).alias("n"))
     classes = counts.groupBy(*group).agg(F.array_sort(F.array_union(
         F.collect_set("true_class"), F.collect_set("predicted_class"))).alias("classes"))
     grid = (classes.select(*group, F.explode("classes").alias("true_class"), "classes")
@@ -71,9 +74,10 @@ def per_class_scores(stats: DataFrame) -> DataFrame:
 
 
 def classification_metrics(df: DataFrame, group: list[str], label: str = "label",
-                           prediction: str = "prediction") -> DataFrame:
+                           prediction: str = "prediction", rows: str = ONE_ROW) -> DataFrame:
     """n, correct, accuracy and weighted precision, recall and F1 per group."""
-    scores = per_class_scores(class_stats(confusion_cells(df, group, label, prediction), group))
+    cells = confusion_cells(df, group, label, prediction, rows)
+    scores = per_class_scores(class_stats(cells, group))
     n = F.sum("support")
     return scores.groupBy(*group).agg(
         n.alias("n"), F.sum("tp").alias("correct"),
@@ -112,12 +116,14 @@ def classification_report(df: DataFrame, group: list[str], label: str = "label",
     return per_class.unionByName(summary)
 
 
-def score_groups(df: DataFrame, group: list[str], label: str, score: str) -> DataFrame:
+def score_groups(df: DataFrame, group: list[str], label: str, score: str,
+                 rows: str = ONE_ROW) -> DataFrame:
     """One row per group and distinct non-null score: positives, negatives, and the
     running counts of positives and negatives with a lower score."""
     scored = df.where(F.col(score).isNotNull())
     by_score = scored.groupBy(*group, F.col(score).alias("s")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+        F.sum(F.when(F.col(label) == 1, F.expr(rows)).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col(label) != 1, F.expr(rows)).otherwise(0)).alias("neg"))
     return prefix_sums_below(by_score, group, "s", ["pos", "neg"])
 
 
@@ -126,10 +132,10 @@ def _all_groups(df: DataFrame, group: list[str]) -> DataFrame:
 
 
 def roc_auc(df: DataFrame, group: list[str], label: str = "label",
-            score: str = "score") -> DataFrame:
+            score: str = "score", rows: str = ONE_ROW) -> DataFrame:
     """Exact area under the ROC curve, ties counted half: NULL with one class present,
     0.0 for a group without any score."""
-    g = score_groups(df, group, label, score)
+    g = score_groups(df, group, label, score, rows)
     per = g.groupBy(*group).agg(
         F.sum(F.col("pos") * (F.col("below_neg") + F.col("neg") / 2.0)).alias("_area"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
@@ -170,22 +176,28 @@ def pr_curve(df: DataFrame, group: list[str], label: str = "label",
 
 
 def log_loss(df: DataFrame, group: list[str], label: str = "label",
-             score: str = "score") -> DataFrame:
+             score: str = "score", rows: str = ONE_ROW) -> DataFrame:
     """Mean -ln p of the true class over scored rows, p clipped to [eps, 1 - eps]."""
     p = F.when(F.col(label) == 1, F.col(score)).otherwise(1 - F.col(score))
     clipped = F.least(F.greatest(p, F.lit(EPS)), F.lit(1 - EPS))
     scored = F.col(score).isNotNull()
     return df.groupBy(*group).agg(
-        F.count_if(scored).cast("long").alias("n_scored"),
-        F.avg(F.when(scored, -F.log(clipped))).alias("log_loss"))
+        F.sum(F.when(scored, F.expr(rows)).otherwise(0)).cast("long").alias("n_scored"),
+        F.try_divide(F.sum(F.when(scored, -F.log(clipped) * F.expr(rows))),
+                     F.sum(F.when(scored, F.expr(rows)))).alias("log_loss"))
 
 
 def evaluate_groups(df: DataFrame, group: list[str], label: str = "label",
                     prediction: str = "prediction", score: str = "score") -> DataFrame:
-    """One record per group: size, accuracy, weighted precision, recall, F1, AUC, log loss."""
-    m = classification_metrics(df, group, label, prediction)
-    auc = roc_auc(df, group, label, score).select(*group, F.col("auc").alias("roc_auc"))
-    ll = log_loss(df, group, label, score).select(*group, "log_loss")
+    """One record per group: size, accuracy, weighted precision, recall, F1, AUC, log loss.
+
+    Equal rows are counted first, and every metric comes from those counts.
+    """
+    counted = df.groupBy(*group, label, prediction, score).agg(F.count("*").alias("copies"))
+    m = classification_metrics(counted, group, label, prediction, "copies")
+    auc = roc_auc(counted, group, label, score, "copies").select(*group,
+                                                               F.col("auc").alias("roc_auc"))
+    ll = log_loss(counted, group, label, score, "copies").select(*group, "log_loss")
     return m.join(auc, group).join(ll, group).select(
         *group, "n", "accuracy", "precision_weighted", "recall_weighted", "f1_weighted",
         "roc_auc", "log_loss")

@@ -48,7 +48,8 @@ def table_info(df: DataFrame) -> DataFrame:
         "n_rows BIGINT, n_columns INT")
 
 
-def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: list[str] | None = None,
+                     quartiles: dict[str, dict] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
     columns = columns or numeric_columns(df)
     aggs = []
@@ -60,7 +61,7 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
     row = df.agg(*aggs).first()
     stats = {c: {"count": row[f"n_{c}"], "min": row[f"lo_{c}"], "max": row[f"hi_{c}"]}
              for c in columns}
-    q = exact_quantiles(df, columns, QUARTILES, stats)
+    q = quartiles or exact_quantiles(df, columns, QUARTILES, stats)
     rows = [(c, row[f"n_{c}"], row[f"m_{c}"], row[f"s_{c}"], row[f"lo_{c}"], q[c][0.25],
              q[c][0.5], q[c][0.75], row[f"hi_{c}"]) for c in columns]
     return df.sparkSession.createDataFrame(
@@ -165,38 +166,36 @@ def histogram(df: DataFrame, columns: list[str], plans: dict | None = None) -> D
     """Equal-width bins per column; each bin is half-open except the last, which holds the
     maximum; empty bins are included."""
     plans = plans or histogram_plans(df, columns)
-    spark = df.sparkSession
-    edges = []
-    for c in columns:
-        p = plans[c]
-        if p is None:
-            continue
-        k, lo, hi = p["k"], p["lo"], p["hi"]
-        w = (hi - lo) / k
-        for b in range(1, k + 1):
-            edges.append((c, b, lo + (b - 1) * w, hi if b == k else lo + b * w, k, lo, w))
-    if not edges:
-        return spark.createDataFrame([], "column_name STRING, bin INT, lo DOUBLE, hi DOUBLE, "
-                                         "n BIGINT")
-    grid = spark.createDataFrame(edges, "column_name STRING, bin INT, lo DOUBLE, hi DOUBLE, "
-                                        "k INT, first DOUBLE, width DOUBLE")
-    params = grid.select("column_name", "k", "first", "width").distinct()
+    params = [(c, p["k"], float(p["lo"]), float(p["hi"])) for c in columns if (p := plans[c])]
+    if not params:
+        return df.sparkSession.createDataFrame(
+            [], "column_name STRING, bin INT, lo DOUBLE, hi DOUBLE, n BIGINT")
+    shape = df.sparkSession.createDataFrame(
+        params, "column_name STRING, k INT, first DOUBLE, last DOUBLE")
+    width = (F.col("last") - F.col("first")) / F.col("k")
+
+    def low(number: Column) -> Column:
+        return F.col("first") + (number - 1) * width
+
+    def high(number: Column) -> Column:
+        return F.when(number == F.col("k"), F.col("last")).otherwise(low(number + 1))
+
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("x"))
-        for c in columns if plans[c] is not None])).alias("v")).select("v.column_name", "v.x")
-    x = F.col("x")
-    guess = F.least(F.greatest(F.floor((x - F.col("first")) / F.col("width")) + 1, F.lit(1)),
-                    F.col("k")).cast("int")
-    binned = long.where(x.isNotNull()).join(F.broadcast(params), "column_name").withColumn(
-        "bin", guess)
+        for c, *_ in params])).alias("v")).select("v.column_name", "v.x")
+    x, guess = F.col("x"), F.col("guess")
+    binned = long.where(x.isNotNull()).join(F.broadcast(shape), "column_name").withColumn(
+        "guess", F.least(F.greatest(F.floor((x - F.col("first")) / width) + 1, F.lit(1)),
+                         F.col("k")).cast("int"))
     # Correct the arithmetic guess against the exact edges, so a value on an edge
     # lands in the bin that starts there.
-    e = grid.select("column_name", "bin", F.col("lo").alias("elo"), F.col("hi").alias("ehi"))
-    binned = binned.join(F.broadcast(e), ["column_name", "bin"]).withColumn(
-        "bin", F.when(x < F.col("elo"), F.col("bin") - 1)
-        .when((x >= F.col("ehi")) & (F.col("bin") < F.col("k")), F.col("bin") + 1)
-        .otherwise(F.col("bin")))
-    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.withColumn(
+        "bin", F.when(x < low(guess), guess - 1)
+        .when((x >= high(guess)) & (guess < F.col("k")), guess + 1).otherwise(guess)).groupBy(
+        "column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
+    number = F.col("bin")
+    grid = shape.withColumn("bin", F.explode(F.sequence(F.lit(1), F.col("k")))).select(
+        "column_name", "bin", low(number).alias("lo"), high(number).alias("hi"))
     return (grid.join(counts, ["column_name", "bin"], "left")
             .select("column_name", "bin", "lo", "hi",
                     F.coalesce("n", F.lit(0)).cast("long").alias("n")))
@@ -289,10 +288,11 @@ def profile_table(df: DataFrame, key: str, label: str, distribution_columns: lis
     """The whole profile, one DataFrame per section."""
     nums = numeric_columns(df)
     dist = [c for c in distribution_columns if c in df.columns]
-    plans = histogram_plans(df, dist)
+    quartiles = exact_quantiles(df, nums, QUARTILES)  # for summaries and histograms alike
+    plans = {c: _histogram_plan(quartiles[c], quartiles[c]) for c in dist}
     return {
         "table_info": table_info(df),
-        "describe_numeric": describe_numeric(df, nums),
+        "describe_numeric": describe_numeric(df, nums, quartiles),
         "describe_categorical": describe_categorical(df),
         "null_counts": null_counts(df),
         "duplicate_count": duplicate_count(df),

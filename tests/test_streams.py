@@ -97,3 +97,28 @@ def test_stream_increments_match_snapshot_differences(spark, odd_dir):
         prev[r.instance] = r
     assert expected_keys <= set(inc)
     assert set(inc) <= {(r.instance, r.window_start) for r in snaps}
+
+
+def test_scoring_stream_restarts_without_loss_or_repeats(spark, odd_dir, tmp_path):
+    from tabflow.operators import forest as fo
+    from tabflow.plans.serving import score_requests
+    from tabflow.streaming.scoring import read_scored, start_scoring
+
+    names = jobs.model_feature_list(spark, odd_dir, "forest-tuned")
+    columns = [f"x{k}" for k in range(len(names))]
+    rows = spark.range(60).select((F.col("id") % 2).cast("double").alias("label"), *[
+        F.rand(k).alias(c) for k, c in enumerate(columns)])
+    model = fo.fit(rows, columns, fo.ForestSettings(3, 3))
+    table = pq.read_table(table_path(odd_dir, "inference_requests"))
+    folder, third = tmp_path / "requests", len(table) // 3
+    folder.mkdir()
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for start in range(0, len(table), third):
+        pq.write_table(table.slice(start, third), folder / f"part-{start:09d}.parquet")
+        stream = stream_table(spark, str(folder), max_files_per_trigger=1)
+        start_scoring(stream, model, names, {0: "no", 1: "yes"}, out, checkpoint).awaitTermination()
+    got = [r.asDict() for r in read_scored(spark, out).collect()]
+    batch = score_requests(jobs.inference_requests(spark, odd_dir), model, names, {0: "no", 1: "yes"})
+    want = [r.asDict() for r in batch.collect()]
+    columns = ["request_id", "status", "prediction", "confidence"]
+    assert rows_of(got, columns) == rows_of(want, columns)
