@@ -84,8 +84,9 @@ def append_outcomes(requests: DataFrame, model: PipelineModel, names: list[str],
     latency = (time.time() - started) / max(scored.count(), 1)
     cpu, memory = host_readings()
     uptime, batch = time.time() - spark.sparkContext.startTime / 1000, uuid.uuid4().hex
-    scored.withColumns({
+    rows = scored.withColumns({
         "started_at": F.timestamp_micros(F.unix_micros("ts") - int(uptime * 1e6)),
         "latency_s": F.lit(latency), "cpu_percent": F.lit(cpu), "memory_percent": F.lit(memory),
-        "batch": F.lit(batch)}).write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(F.col("batch") == batch)
+        "batch": F.lit(batch)})
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).where(F.col("batch") == batch)

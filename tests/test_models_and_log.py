@@ -5,12 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tabflow.operators import forest as fo
 from tabflow.operators import monitor
 from tabflow.operators.requests import parse_payloads
 from tabflow.plans import shared
 from tabflow.plans import table_jobs as jobs
+from tabflow.plans.serving import append_outcomes
 
 
 def test_forest_outputs_agree_with_each_other(spark, small_dir):
@@ -41,7 +43,7 @@ def test_saved_model_scores_in_a_later_job(spark, small_dir):
 
 
 def test_latest_model_is_the_one_saved_last(spark, tmp_path):
-    rows = spark.createDataFrame([(float(k % 2), float(k)) for k in range(20)], "label double, x double")
+    rows = spark.range(20).selectExpr("id % 2 + 0D AS label", "id + 0D AS x")
     paths = [fo.save_model(spark, fo.fit(rows, ["x"], fo.ForestSettings(2, 2)), [name],
                            str(tmp_path / "m")) for name in ("old", "new")]
     assert fo.latest_model(spark, str(tmp_path / "m")) == paths[1]
@@ -79,3 +81,23 @@ def test_log_filter_reaches_the_scan(spark, small_dir):
     plan = monitor.request_counters(jobs.request_log(spark, small_dir))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Not(EqualTo(status,422))" in text.replace(" ", "")
+
+
+def test_scored_requests_can_be_monitored(spark, odd_dir, tmp_path):
+    names = jobs.model_feature_list(spark, odd_dir, "forest-tuned")
+    columns = [f"x{k}" for k in range(len(names))]
+    rows = spark.range(40).select((F.col("id") % 2).cast("double").alias("label"), *[
+        F.rand(k).alias(c) for k, c in enumerate(columns)])
+    model = fo.fit(rows, columns, fo.ForestSettings(3, 3))
+    requests, path = jobs.inference_requests(spark, odd_dir), str(tmp_path / "log")
+    classes = {0: "not_survived", 1: "survived"}
+    runs = [append_outcomes(requests, model, names, classes, path) for _ in range(2)]
+    counts = runs[0].count()
+    assert counts == runs[1].count() == requests.select("request_id").distinct().count()
+    assert spark.read.parquet(path).count() == 2 * counts
+    whole = monitor.monitor_request_log(spark.read.parquet(path)).toPandas().set_index("instance")
+    one = monitor.monitor_request_log(runs[1]).toPandas().set_index("instance").loc[whole.index]
+    sums = ["requests", "errors", "invalid", "predictions", "latency_count"]
+    assert whole[sums].equals(one[sums])
+    assert (whole.requests == whole.predictions + whole.errors).all()
+    assert (one[["latency_sum", "uptime_s", "cpu_percent", "memory_percent"]] >= 0).all(axis=None)

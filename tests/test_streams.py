@@ -118,7 +118,8 @@ def test_scoring_stream_restarts_without_loss_or_repeats(spark, odd_dir, tmp_pat
         stream = stream_table(spark, str(folder), max_files_per_trigger=1)
         start_scoring(stream, model, names, {0: "no", 1: "yes"}, out, checkpoint).awaitTermination()
     got = [r.asDict() for r in read_scored(spark, out).collect()]
-    batch = score_requests(jobs.inference_requests(spark, odd_dir), model, names, {0: "no", 1: "yes"})
+    requests = jobs.inference_requests(spark, odd_dir)
+    batch = score_requests(requests, model, names, {0: "no", 1: "yes"})
     want = [r.asDict() for r in batch.collect()]
     columns = ["request_id", "status", "prediction", "confidence"]
     assert rows_of(got, columns) == rows_of(want, columns)
