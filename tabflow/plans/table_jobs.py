@@ -20,7 +20,7 @@ from tabflow.operators import clean, evaluate as ev, forest as fo, monitor, prof
 from tabflow.operators import requests as rq
 from tabflow.operators.features import one_hot_long, standard_scale_long
 from tabflow.operators.quantiles import approx_quartiles as approx_q
-from tabflow.operators.split import class_counts, stratified_folds, stratified_split
+from tabflow.operators.split import stratified_folds, stratified_split
 from tabflow.plans import prepare as prep
 from tabflow.plans import training as tr
 from tabflow.plans.shared import memo, norm, version
@@ -492,7 +492,14 @@ def tune_forest_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serving_model(spark: SparkSession, tables_dir: str):
     """The tuned candidate refitted on the model's published feature list and saved, so
     request bodies that carry exactly those features can be scored."""
+    state = version(spark, tables_dir)
+    path = f"{_models_dir(spark, tables_dir)}/serving-{crc32(repr(state).encode()):08x}"
+
     def build():
+        try:
+            return fo.latest_model(spark, path)  # an earlier session searched the same tables
+        except FileNotFoundError:
+            pass  # none has yet
         names = model_feature_list(spark, tables_dir, "forest-tuned")
         t = tuning(spark, tables_dir)
         prepared = prepared_voyagers(spark, tables_dir)
@@ -506,10 +513,8 @@ def serving_model(spark: SparkSession, tables_dir: str):
         frame = fo.training_frame(rows, SPEC.key, SPEC.label, cols, prepared.counts["train"])
         model = fo.fit(frame, cols, tr.grid_settings(t.grid)[t.best_id])
         frame.unpersist()
-        path = f"{_models_dir(spark, tables_dir)}/forest-tuned-serving"
         return fo.save_model(spark, model, names, path)
-    path = memo(spark, ("serving", version(spark, tables_dir)), build)
-    return fo.load_model(spark, path)
+    return fo.load_model(spark, memo(spark, ("serving", state), build))
 
 
 def parse_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import math
 
-import pandas as pd
-import pytest
 
 from tabflow.operators import clean
 from tabflow.plans import table_jobs as jobs
