@@ -11,6 +11,9 @@ to a context one byte shorter, without the bytes already ruled out.
 
 Spelling depends on the word alone, so each distinct word is spelled once, by a table of
 all words that is joined to the documents.
+
+Both models grow with the text they learn from.  Tasks hold the part that is used most, which
+answers for most words where they stand; what it can't answer is joined with the whole model.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from tabflow.llm.storage import saved
 
 ORDER = 5                 # bytes of context inside a word, at most
 BYTES_BEFORE = 3          # bytes of context in front of a word
-MOST_ARCS = 2_000_000     # model memory: contexts seen least often are left out beyond it
+ARCS_HELD = 2_000_000     # arcs of each model that a task holds; others are found by a join
 COMMON_WORDS = 1 << 16    # words that are predicted from the bytes in front of them
 WORDS_HELD = 1 << 19      # distinct words that a task counts before it hands them on
 END = b""                 # the token that ends a document
@@ -36,10 +39,11 @@ WORD_BITS = 20            # of a context and word number packed into one integer
 
 WORD_COUNTS = pa.schema([("word", pa.binary()), ("n", pa.int64())])
 ARCS = pa.schema([("arc", pa.int64()), ("n", pa.int64())])
-SPELLED = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("spelled", pa.float64())])
-PARTIAL = pa.schema([("row", pa.int64()), ("word", pa.binary()), ("times", pa.int64()),
-                     ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
-                     ("score", pa.float64())])
+SPELLED = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("spelled", pa.float64()),
+                     ("asked", pa.list_(pa.int64()))])
+PARTIAL = pa.schema([("row", pa.int64()), ("word", pa.binary()), ("arc", pa.int64()),
+                     ("times", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()),
+                     ("base", pa.float64()), ("score", pa.float64())])
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -125,10 +129,8 @@ class Trie:
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         return keys[at] == wanted, at
 
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with its end; an empty word is a document's end."""
-        joined, place, word = _positions(words)
-        open_at = np.flatnonzero(place > 0)
+    def costs(self, joined: np.ndarray, place: np.ndarray, open_at: np.ndarray) -> np.ndarray:
+        """log10 probability of the bytes at ``open_at`` after those before them; others are 0."""
         left = np.full(len(joined), -1)  # the longer context that a position has escaped from
         cost = np.zeros(len(joined))
         for order in range(ORDER, -1, -1):
@@ -148,47 +150,118 @@ class Trie:
             open_at = np.setdiff1d(open_at, at[hit], assume_unique=True)
         ruled_out = self.width[0] if len(self.width) else 0  # the context of no bytes comes first
         cost[open_at] -= math.log10(max(256 - ruled_out, 1))
-        return np.bincount(word, cost, len(words))
+        return cost
 
+    def score(self, words: list[bytes]) -> np.ndarray:
+        """log10 probability of each word with its end; an empty word is a document's end."""
+        joined, place, word = _positions(words)
+        return np.bincount(word, self.costs(joined, place, np.flatnonzero(place > 0)), len(words))
 
-def _frequent(arcs: DataFrame, shift: int) -> pa.Table:
-    """The arcs of the contexts seen most often, as many as ``MOST_ARCS`` allows.
+    def beyond(self, joined: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions whose longest context is not held here, and the arc that each would need."""
+        places, arcs = [], []
+        for order in range(1, ORDER + 1):
+            at = np.flatnonzero(place == order if order < ORDER else place >= order)
+            context = _contexts(joined, order)[at]
+            missing = ~self._find(self.nodes, context)[0]
+            places.append(at[missing])
+            arcs.append(context[missing] << 8 | joined[at[missing]])
+        places, arcs = np.concatenate(places), np.concatenate(arcs)
+        rank = np.argsort(places)
+        return places[rank], arcs[rank]
 
-    Contexts leave in order of how often they were seen, by powers of two.  In a trie a
-    longer context is never seen more often than a shorter one that ends it, so what
-    remains is a trie.
-    """
-    arcs = arcs.withColumn("node", F.shiftright("arc", shift))
-    nodes = arcs.groupBy("node").agg(F.floor(F.log2(F.sum("n"))).alias("level"),
-                                     F.count("*").alias("arcs"))
-    sizes = {r["level"]: r["arcs"] for r in
-             nodes.groupBy("level").agg(F.sum("arcs").alias("arcs")).collect()}
-    least, room = 64, MOST_ARCS
-    while least > 0 and room >= sizes.get(least - 1, 0):
-        least -= 1
-        room -= sizes.get(least, 0)
-    return arcs.join(nodes.where(F.col("level") >= least), "node").select("arc", "n").toArrow()
-
-
-def learn_trie(words: DataFrame) -> Trie:
-    """Count the contexts inside the distinct training words."""
-    arcs = saved(words.where("n > 0").mapInArrow(_count_arcs, "arc long, n long")
-                 .groupBy("arc").agg(F.sum("n").alias("n")), "byte-model")
-    kept = _frequent(arcs, 8)
-    return Trie(kept.column("arc").to_numpy(), kept.column("n").to_numpy())
+
+def _most_used(arcs: DataFrame) -> int:
+    """The lowest ``level`` from which on all arcs have room in a task."""
+    sizes = {r["level"]: r["count"] for r in arcs.groupBy("level").count().collect()}
+    room, least = ARCS_HELD, max(sizes, default=0) + 1
+    for level in sorted(sizes, reverse=True):
+        room -= sizes[level]
+        if room < 0:
+            break
+        least = level
+    return least
+
+
+def _level(uses: Column) -> Column:
+    """Steps of a quarter power of two, so that few levels tell often used from seldom used."""
+    return F.floor(4 * F.log2(uses)).cast("int")
 
 
-def _spell(trie):
+def _spell(trie, whole: bool):
+    """Spell words by the trie held here; ``asked`` lists the arcs that need the whole trie."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column("word")
-            yield pa.record_batch([words, batch.column("n"),
-                                   pa.array(trie.value.score(words.to_pylist()))],
+            joined, place, word = _positions(words.to_pylist())
+            at, arcs = (np.zeros(0, np.int64),) * 2 if whole else trie.value.beyond(joined, place)
+            here = np.setdiff1d(np.flatnonzero(place > 0), at, assume_unique=True)
+            cost = np.bincount(word, trie.value.costs(joined, place, here), len(words))
+            ends = np.cumsum([0, *np.bincount(word[at], minlength=len(words))])
+            asked = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(arcs))
+            yield pa.record_batch([words, batch.column("n"), pa.array(cost), asked],
                                   schema=SPELLED)
 
     return run
 
 
+def _ask_whole_trie(arcs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The ``cost`` of each ``arc`` asked for, by all contexts of the trie.
+
+    A byte needs only contexts that end alike, so the trie is dealt by the last two bytes of
+    its contexts.  Shorter contexts are at most 257 and go everywhere.
+    """
+    short = arcs.where(F.shiftright("arc", 8 * (ORDER + 1)) < 2).select("arc", "n").toArrow()
+    parts = 1 + arcs.count() // ARCS_HELD
+
+    def dealt(df: DataFrame) -> DataFrame:
+        ending = F.shiftright("arc", 8).bitwiseAND(0xFFFF)
+        return df.withColumn("part", F.pmod(F.hash(ending), F.lit(parts))).groupBy("part")
+
+    def answer(long: pa.Table, wanted: pa.Table) -> pa.Table:
+        trie = Trie(*(np.concatenate([short.column(c).to_numpy(), long.column(c).to_numpy()])
+                      for c in ("arc", "n")))
+        arc = wanted.column("arc").to_numpy()
+        joined = (arc[:, None] >> 8 * np.arange(ORDER, -1, -1) & 255).ravel()
+        place = np.repeat(arc >> 8 * (ORDER + 1), ORDER + 1)
+        last = np.arange(ORDER, len(joined), ORDER + 1)
+        return pa.table({"arc": arc, "cost": trie.costs(joined, place, last)[last]})
+
+    longer = arcs.where(F.shiftright("arc", 8 * (ORDER + 1)) >= 2).select("arc", "n")
+    return dealt(longer).cogroup(dealt(asked.distinct())).applyInArrow(
+        answer, "arc long, cost double")
+
+
+def spell_words(words: DataFrame) -> DataFrame:
+    """Add to each distinct word the log10 probability of its spelling, as ``spelled``.
+
+    The trie is learnt from the words that training has (``n > 0``).
+    """
+    arcs = saved(words.where("n > 0").mapInArrow(_count_arcs, "arc long, n long")
+                 .groupBy("arc").agg(F.sum("n").alias("n")), "byte-model")
+    # a longer context is never seen more often than a shorter one that ends it, so the
+    # contexts from any level on are a trie
+    nodes = arcs.groupBy(F.shiftright("arc", 8).alias("node")).agg(
+        _level(F.sum("n")).alias("level"))
+    levelled = saved(arcs.withColumn("node", F.shiftright("arc", 8)).join(nodes, "node")
+                     .select("arc", "n", "level"), "byte-model")
+    least = _most_used(levelled)
+    held = levelled.where(F.col("level") >= least).toArrow()
+    trie = words.sparkSession.sparkContext.broadcast(
+        Trie(held.column("arc").to_numpy(), held.column("n").to_numpy()))
+    whole = levelled.where(F.col("level") < least).isEmpty()
+    spelled = saved(words.mapInArrow(_spell(trie, whole), "word binary, n long, spelled double, "
+                                                          "asked array<long>"), "byte-model")
+    if whole:
+        return spelled.drop("asked")
+    asked = spelled.where(F.size("asked") > 0).select("word", "n", "spelled",
+                                                      F.explode("asked").alias("arc"))
+    answered = asked.join(_ask_whole_trie(arcs, asked.select("arc")), "arc").groupBy("word").agg(
+        F.first("n").alias("n"), (F.first("spelled") + F.sum("cost")).alias("spelled"))
+    return saved(spelled.where(F.size("asked") == 0).drop("asked").union(answered), "byte-model")
+
+
 def _numbered(text: str | None, numbers: dict) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Tokens, their numbers as common words (or -1), and the bytes in front of each."""
     words = [*tokens_of(text), END]
@@ -228,36 +301,60 @@ def _count_next(numbers):
 
 
 class Following:
-    """Common words by the bytes in front of them, with the price of an escape."""
+    """The most used common words by the bytes in front of them, and every context's escape."""
 
-    def __init__(self, arcs: np.ndarray, counts: np.ndarray, chance: np.ndarray):
-        rank = np.argsort(arcs)
-        arcs, counts = arcs[rank], counts[rank]
-        self.nodes, first = np.unique(arcs >> WORD_BITS, return_index=True)
-        if not len(first):
-            first = np.zeros(0, np.int64)
-        word = arcs & ((1 << WORD_BITS) - 1)
-        other = word == 0
-        total = np.add.reduceat(counts, first) if len(first) else first
-        node = np.repeat(np.arange(len(first)), np.diff([*first, len(arcs)]))
-        escapes = np.bincount(node, np.where(other, 2 * counts, 1), len(first))
-        ruled_out = np.bincount(node, np.where(other, 0, chance[word - 1]), len(first))
-        self.escape = (np.log10(escapes / (2 * np.maximum(total, 1)))
-                       - np.log10(np.maximum(1 - ruled_out, 1e-9)))
-        self.arcs = arcs[~other]
-        self.cost = np.log10((2 * counts[~other] - 1) / (2 * total[node[~other]]))
-
-    def score(self, common: np.ndarray, before: np.ndarray, plain: np.ndarray) -> float:
-        """log10 probability of a document's tokens; ``plain`` is theirs without a context."""
+    def __init__(self, held: pa.Table, nodes: pa.Table):
+        held, nodes = held.sort_by("arc"), nodes.sort_by("node")
+        self.arcs, self.cost = (held.column(c).to_numpy() for c in ("arc", "cost"))
+        self.nodes, self.escape = (nodes.column(c).to_numpy() for c in ("node", "escape"))
+
+    def score(self, common: np.ndarray, before: np.ndarray, plain: np.ndarray
+              ) -> tuple[float, np.ndarray, np.ndarray]:
+        """log10 probability of a document's tokens; ``plain`` is theirs without a context.
+
+        Common words whose arc is not held here are left out of the sum.  Their arcs come
+        second, and third what each costs if training never saw it.
+        """
         known, node = Trie._find(self.nodes, before)
-        hit, arc = Trie._find(self.arcs, before << WORD_BITS | common + 1)
-        escaped = known & ~hit
-        return float(self.cost[arc[hit]].sum() + plain[~hit].sum()
-                     + self.escape[node[escaped]].sum())
+        wanted = before << WORD_BITS | common + 1
+        hit, arc = Trie._find(self.arcs, wanted)
+        escaped = plain.copy()
+        escaped[known] += self.escape[node[known]]
+        rest = known & ~hit & (common >= 0)
+        return (float(self.cost[arc[hit]].sum() + escaped[~hit & ~rest].sum()),
+                wanted[rest], escaped[rest])
+
+
+def learn_following(texts: DataFrame, numbers, plain: np.ndarray) -> tuple[Following, DataFrame]:
+    """What follows each context in the training texts: the part to hold, and the other arcs.
+
+    There are at most ``256 ** BYTES_BEFORE`` contexts, so their escapes are all held.
+    """
+    spark = texts.sparkSession
+    arcs = saved(texts.mapInArrow(_count_next(numbers), "arc long, n long")
+                 .groupBy("arc").agg(F.sum("n").alias("n")), "byte-model")
+    arcs = arcs.withColumns({"node": F.shiftright("arc", WORD_BITS),
+                             "number": F.col("arc").bitwiseAND((1 << WORD_BITS) - 1)})
+    chances = spark.createDataFrame(pa.table({
+        "number": pa.array(np.arange(len(plain) + 1)), "chance": np.append(0.0, 10**plain)}))
+    nodes = saved(
+        arcs.join(F.broadcast(chances), "number").groupBy("node").agg(  # one row a common word
+            F.sum("n").alias("total"), F.sum("chance").alias("ruled_out"),
+            F.sum(F.when(F.col("number") == 0, 2 * F.col("n")).otherwise(1)).alias("escapes"))
+        .select("node", "total", (F.log10(F.col("escapes") / (2 * F.col("total")))
+                                  - F.log10(F.greatest(1 - F.col("ruled_out"), F.lit(1e-9))))
+                .alias("escape")), "byte-model")
+    costs = saved(arcs.where("number > 0").join(nodes, "node").select(
+        "arc", F.log10((2 * F.col("n") - 1) / (2 * F.col("total"))).alias("cost"),
+        _level(F.col("n")).alias("level")), "byte-model")
+    least = _most_used(costs)
+    held = costs.where(F.col("level") >= least).select("arc", "cost").toArrow()
+    return (Following(held, nodes.select("node", "escape").toArrow()),
+            costs.where(F.col("level") < least).select("arc", "cost"))
 
 
 def _sum_common(numbers, plain, base, following):
-    """Sum a document's common words here; hand on the others to be joined with their scores."""
+    """Sum what is held here for each document; hand on its other words and arcs to be joined."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alone, by_count = np.append(plain.value, 0.0), np.append(base.value, 0.0)
@@ -265,6 +362,7 @@ def _sum_common(numbers, plain, base, following):
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 rows, rare, times, sums = [], [], [], []
+                arc_rows, arcs, arc_times, arc_scores = [], [], [], []
                 for row, text in zip(*(part.column(c).to_pylist() for c in ("row", "text")),
                                      strict=True):
                     words, common, before = _numbered(text, numbers.value)
@@ -272,17 +370,25 @@ def _sum_common(numbers, plain, base, following):
                     rare += others
                     times += others.values()
                     rows += [row] * len(others)
+                    score, asked, otherwise = following.value.score(common, before, alone[common])
+                    asked, first, count = np.unique(asked, return_index=True, return_counts=True)
+                    arc_rows.append(np.full(len(asked), row))
+                    arcs.append(asked)
+                    arc_times.append(count)
+                    arc_scores.append(otherwise[first])
                     sums.append((row, len(words), len(words) - others.total(),
-                                 float(by_count[common].sum()),
-                                 following.value.score(common, before, alone[common])))
+                                 float(by_count[common].sum()), score))
                 row, tokens, known, counted, score = zip(*sums, strict=True)
-                none, rest = [None] * len(row), [None] * len(rows)
-                yield pa.record_batch([
-                    pa.array([*row, *rows], pa.int64()), pa.array([*none, *rare], pa.binary()),
-                    pa.array([*none, *times], pa.int64()), pa.array([*tokens, *rest], pa.int64()),
-                    pa.array([*known, *rest], pa.int64()),
-                    pa.array([*counted, *rest], pa.float64()),
-                    pa.array([*score, *rest], pa.float64())], schema=PARTIAL)
+                for columns in (
+                        {"row": row, "tokens": tokens, "known": known, "base": counted,
+                         "score": score},
+                        {"row": rows, "word": rare, "times": times},
+                        {"row": np.concatenate(arc_rows), "arc": np.concatenate(arcs),
+                         "times": np.concatenate(arc_times), "score": np.concatenate(arc_scores)}):
+                    size = len(columns["row"])
+                    yield pa.record_batch([
+                        pa.array(columns[f.name], f.type) if f.name in columns
+                        else pa.nulls(size, f.type) for f in PARTIAL], schema=PARTIAL)
 
     return run
 
@@ -307,8 +413,7 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id",
                        F.coalesce(train, F.lit(False)).alias("train"))
     words = saved(rows.select("text", "train").mapInArrow(_count_words, "word binary, n long")
                   .groupBy("word").agg(F.sum("n").alias("n")), "byte-model")
-    spelled = saved(words.mapInArrow(_spell(share(learn_trie(words))),
-                                     "word binary, n long, spelled double"), "byte-model")
+    spelled = spell_words(words)
     tokens, distinct, ruled_out = spelled.where("n > 0").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
         F.coalesce(F.sum(F.pow(F.lit(10.0), "spelled")), F.lit(0.0))).first()
@@ -323,23 +428,25 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id",
     top = (scored.where("n > 0").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow())
     numbers = share({w: k for k, w in enumerate(top.column("word").to_pylist())})
     plain = top.column("plain").to_numpy()
-    arcs = _frequent(saved(
-        rows.where("train").select("text").mapInArrow(_count_next(numbers), "arc long, n long")
-        .groupBy("arc").agg(F.sum("n").alias("n")), "byte-model"), WORD_BITS)
-    following = Following(arcs.column("arc").to_numpy(), arcs.column("n").to_numpy(), 10**plain)
+    following, arcs = learn_following(rows.where("train").select("text"), numbers, plain)
 
     parts = saved(rows.select("row", "text").mapInArrow(
         _sum_common(numbers, share(plain), share(top.column("base").to_numpy()),
                     share(following)),
-        "row long, word binary, times long, tokens long, known long, base double, score double"),
-        "byte-model")
+        "row long, word binary, arc long, times long, tokens long, known long, base double, "
+        "score double"), "byte-model")
     times = F.col("times")
     rest = (parts.where("word is not null").select("row", "word", "times").join(scored, "word")
             .select("row", F.lit(0).cast("long").alias("tokens"),
                     F.when(F.col("n") > 0, times).otherwise(0).alias("known"),
                     (times * F.col("base")).alias("base"), (times * F.col("plain")).alias("score")))
-    sums = (parts.where("word is null").select("row", "tokens", "known", "base", "score")
-            .union(rest).groupBy("row")
+    none = F.lit(0).cast("long")
+    followed = (parts.where("arc is not null").select("row", "arc", "times", "score")
+                .join(arcs, "arc", "left")
+                .select("row", none.alias("tokens"), none.alias("known"), F.lit(0.0).alias("base"),
+                        (times * F.coalesce("cost", "score")).alias("score")))
+    sums = (parts.where("tokens is not null").select("row", "tokens", "known", "base", "score")
+            .union(rest).union(followed).groupBy("row")
             .agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score"))))
     return (rows.select("row", "id", "train").join(sums, "row")
             .select(F.col("id").alias(id_col), (~F.col("train")).alias("held_out"),

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from tabflow.llm import byte_model
 from tabflow.llm.byte_model import Trie, score_documents
 from tabflow.llm.language import Direction, predict_language
 from tabflow.llm.shingle_join import join_similar, shingles
@@ -133,3 +134,17 @@ def test_similar_texts_equal_brute_force(spark):
 
 def test_similar_texts_of_an_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_scores_do_not_depend_on_what_tasks_hold(spark, monkeypatch):
+    rows = texts(np.random.default_rng(6), 60) + [(60, "derthe undwas xyz thefor", "en"), (65, "", "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+    def scores():
+        found = score_documents(frame, F.col("doc_id") % 5 != 0).collect()
+        return [r["score"] for r in sorted(found, key=lambda r: r["doc_id"])]
+
+    whole = scores()
+    for held in (20, 300):
+        monkeypatch.setattr(byte_model, "ARCS_HELD", held)
+        assert np.allclose(scores(), whole, rtol=1e-9)
