@@ -34,6 +34,7 @@ BYTES_BEFORE = 3          # bytes of context in front of a word
 ARCS_HELD = 2_000_000     # arcs of each model that a task holds; others are found by a join
 COMMON_WORDS = 1 << 16    # words that are predicted from the bytes in front of them
 WORDS_HELD = 1 << 19      # distinct words that a task counts before it hands them on
+TOKENS_AT_ONCE = 1 << 18  # tokens of neighbouring documents that are scored together
 END = b""                 # the token that ends a document
 WORD_BITS = 20            # of a context and word number packed into one integer
 
@@ -308,21 +309,28 @@ class Following:
         self.arcs, self.cost = (held.column(c).to_numpy() for c in ("arc", "cost"))
         self.nodes, self.escape = (nodes.column(c).to_numpy() for c in ("node", "escape"))
 
-    def score(self, common: np.ndarray, before: np.ndarray, plain: np.ndarray
-              ) -> tuple[float, np.ndarray, np.ndarray]:
-        """log10 probability of a document's tokens; ``plain`` is theirs without a context.
+    def score(self, doc: np.ndarray, common: np.ndarray, before: np.ndarray, plain: np.ndarray
+              ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """log10 probability of each document's tokens; ``plain`` has common words' without context.
 
-        Common words whose arc is not held here are left out of the sum.  Their arcs come
-        second, and third what each costs if training never saw it.
+        Common words whose arc is not held here are left out of the sums.  They come second:
+        document, arc, times, and what each costs if training never saw the arc.
         """
-        known, node = Trie._find(self.nodes, before)
-        wanted = before << WORD_BITS | common + 1
+        # equal arcs are looked up once, in order, which keeps to one part of the table at a time
+        wanted, which = np.unique(before << WORD_BITS | common + 1, return_inverse=True)
+        word = (wanted & ((1 << WORD_BITS) - 1)) - 1
+        known, node = Trie._find(self.nodes, wanted >> WORD_BITS)
         hit, arc = Trie._find(self.arcs, wanted)
-        escaped = plain.copy()
-        escaped[known] += self.escape[node[known]]
-        rest = known & ~hit & (common >= 0)
-        return (float(self.cost[arc[hit]].sum() + escaped[~hit & ~rest].sum()),
-                wanted[rest], escaped[rest])
+        cost = plain[word]
+        cost[known] += self.escape[node[known]]
+        rest = known & ~hit & (word >= 0)
+        here = np.where(rest, 0.0, cost)
+        here[hit] = self.cost[arc[hit]]
+        asked = rest[which]
+        pairs, times = np.unique(doc[asked] << 32 | which[asked], return_counts=True)
+        at = pairs & 0xFFFFFFFF
+        return (np.bincount(doc, here[which]),
+                {"row": pairs >> 32, "arc": wanted[at], "times": times, "score": cost[at]})
 
 
 def learn_following(texts: DataFrame, numbers, plain: np.ndarray) -> tuple[Following, DataFrame]:
@@ -358,37 +366,40 @@ def _sum_common(numbers, plain, base, following):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alone, by_count = np.append(plain.value, 0.0), np.append(base.value, 0.0)
+        ids, held, rare = [], [], {"row": [], "word": [], "times": []}
+
+        def flush():
+            common, before = (np.concatenate(part) for part in zip(*held, strict=True))
+            tokens = np.array([len(part) for part, _ in held])
+            row, doc = np.array(ids), np.repeat(np.arange(len(ids)), tokens)
+            score, asked = following.value.score(doc, common, before, alone)
+            sums = {"row": row, "tokens": tokens, "score": score,
+                    "known": np.bincount(doc[common >= 0], minlength=len(ids)),
+                    "base": np.bincount(doc, by_count[common])}
+            for columns in (sums, rare, asked | {"row": row[asked["row"]]}):
+                yield pa.record_batch([
+                    pa.array(columns[f.name], f.type) if f.name in columns
+                    else pa.nulls(len(columns["row"]), f.type) for f in PARTIAL], schema=PARTIAL)
+            for part in (ids, held, *rare.values()):
+                part.clear()
+
+        size = 0
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                rows, rare, times, sums = [], [], [], []
-                arc_rows, arcs, arc_times, arc_scores = [], [], [], []
-                for row, text in zip(*(part.column(c).to_pylist() for c in ("row", "text")),
-                                     strict=True):
-                    words, common, before = _numbered(text, numbers.value)
-                    others = Counter(words[k] for k in np.flatnonzero(common < 0))
-                    rare += others
-                    times += others.values()
-                    rows += [row] * len(others)
-                    score, asked, otherwise = following.value.score(common, before, alone[common])
-                    asked, first, count = np.unique(asked, return_index=True, return_counts=True)
-                    arc_rows.append(np.full(len(asked), row))
-                    arcs.append(asked)
-                    arc_times.append(count)
-                    arc_scores.append(otherwise[first])
-                    sums.append((row, len(words), len(words) - others.total(),
-                                 float(by_count[common].sum()), score))
-                row, tokens, known, counted, score = zip(*sums, strict=True)
-                for columns in (
-                        {"row": row, "tokens": tokens, "known": known, "base": counted,
-                         "score": score},
-                        {"row": rows, "word": rare, "times": times},
-                        {"row": np.concatenate(arc_rows), "arc": np.concatenate(arcs),
-                         "times": np.concatenate(arc_times), "score": np.concatenate(arc_scores)}):
-                    size = len(columns["row"])
-                    yield pa.record_batch([
-                        pa.array(columns[f.name], f.type) if f.name in columns
-                        else pa.nulls(size, f.type) for f in PARTIAL], schema=PARTIAL)
+            for row, text in zip(*(batch.column(c).to_pylist() for c in ("row", "text")),
+                                 strict=True):
+                words, common, before = _numbered(text, numbers.value)
+                others = Counter(words[k] for k in np.flatnonzero(common < 0))
+                rare["row"] += [row] * len(others)
+                rare["word"] += others
+                rare["times"] += others.values()
+                ids.append(row)
+                held.append((common, before))
+                size += len(common)
+                if size > TOKENS_AT_ONCE:
+                    yield from flush()
+                    size = 0
+        if ids:
+            yield from flush()
 
     return run
 
