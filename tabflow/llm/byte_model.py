@@ -1,19 +1,14 @@
 """Code length of documents under prediction by partial matching.
 
-The model predicts the next word from ever shorter contexts.  The longest is the
-``BYTES_BEFORE`` bytes in front of the word, the next is none, where known words have the
-frequency they had in training.  A context that has not seen the word costs an escape, and
-words it has seen are excluded from the shorter context (escape estimation by method D).
-
-A word that training never saw is spelled byte by byte in the same way: a trie holds the
-bytes seen after up to ``ORDER`` bytes of a word, its start included, and each escape moves
-to a context one byte shorter, without the bytes already ruled out.
-
-Spelling depends on the word alone, so each distinct word is spelled once, by a table of
-all words that is joined to the documents.
-
-Both models grow with the text they learn from.  Tasks hold the part that is used most, which
-answers for most words where they stand; what it can't answer is joined with the whole model.
+The model predicts the next byte of running text from ever shorter contexts: the last
+``ORDER`` bytes, whichever words they belong to, down to none.  A context that has not seen the
+byte costs an escape, and bytes it has seen are excluded from the shorter context (escape
+estimation by method D).  A text is its words, each with a space behind it, and one more space
+that ends it.
+
+What a byte costs depends only on itself and the ``ORDER`` bytes before it.  So each distinct
+sequence of that length is scored once, in a table dealt over all tasks.  Tasks that read the
+documents hold the costs that are used most; all others are joined.
 """
 
 from __future__ import annotations
@@ -29,19 +24,17 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.storage import saved
 
-ORDER = 5                 # bytes of context inside a word, at most
-BYTES_BEFORE = 3          # bytes of context in front of a word
-ARCS_HELD = 2_000_000     # arcs of each model that a task holds; others are found by a join
-COMMON_WORDS = 1 << 16    # words that are predicted from the bytes in front of them
+ORDER = 5                 # bytes of context, at most
+ARCS_HELD = 2_000_000     # costs of bytes in context that a task holds; others are joined
+ARCS_AT_ONCE = 1 << 13    # distinct contexts with their next byte that are scored together
+COMMON_WORDS = 1 << 16    # words whose counts a task holds; others are joined
 WORDS_HELD = 1 << 19      # distinct words that a task counts before it hands them on
-TOKENS_AT_ONCE = 1 << 18  # tokens of neighbouring documents that are scored together
+BYTES_AT_ONCE = 1 << 22   # bytes of neighbouring documents that are counted or scored together
 END = b""                 # the token that ends a document
-WORD_BITS = 20            # of a context and word number packed into one integer
+START = b" " * 6          # in front of a text, so that its first byte has a whole context too
 
 WORD_COUNTS = pa.schema([("word", pa.binary()), ("n", pa.int64())])
-ARCS = pa.schema([("arc", pa.int64()), ("n", pa.int64())])
-SPELLED = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("spelled", pa.float64()),
-                     ("asked", pa.list_(pa.int64()))])
+ARCS = pa.schema([("arc", pa.int64()), ("n", pa.int64()), ("uses", pa.int64())])
 PARTIAL = pa.schema([("row", pa.int64()), ("word", pa.binary()), ("arc", pa.int64()),
                      ("times", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()),
                      ("base", pa.float64()), ("score", pa.float64())])
@@ -94,17 +87,33 @@ def _contexts(joined: np.ndarray, order: int) -> np.ndarray:
     return value
 
 
+def _arcs_of(words: list[bytes]) -> np.ndarray:
+    """Each byte of a text with the ``ORDER`` bytes before it, as one integer."""
+    data = b" ".join([START, *words, END, END])
+    eight = np.ndarray(len(data) - 7, ">u8", data, 0, (1,))  # all runs of eight bytes
+    return eight.astype(np.int64) & ((1 << 8 * (ORDER + 1)) - 1)
+
+
 def _count_arcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Contexts and next bytes of distinct words, summed over each batch of words."""
+    """How often training (``n``) and all texts (``uses``) have each byte in its context."""
+    held, size = [], 0
+
+    def flush():
+        found = pa.array(np.concatenate(held)).value_counts()
+        arcs, uses = (found.field(k).to_numpy() for k in range(2))
+        held.clear()
+        return pa.record_batch([arcs >> 1, uses * (arcs & 1), uses], schema=ARCS)
+
     for batch in batches:
-        joined, place, _ = _positions(batch.column("word").to_pylist())
-        arcs, counts = [], []
-        for order in range(ORDER + 1):
-            at = place >= max(order, 1)
-            key, n = np.unique(_contexts(joined, order)[at] << 8 | joined[at], return_counts=True)
-            arcs.append(key)
-            counts.append(n)
-        yield pa.record_batch([np.concatenate(arcs), np.concatenate(counts)], schema=ARCS)
+        texts, train = (batch.column(c).to_pylist() for c in ("text", "train"))
+        for text, use in zip(texts, train, strict=True):
+            held.append(_arcs_of(tokens_of(text)) << 1 | int(use))
+            size += len(held[-1])
+            if size > BYTES_AT_ONCE:
+                yield flush()
+                size = 0
+    if held:
+        yield flush()
 
 
 class Trie:
@@ -158,19 +167,6 @@ class Trie:
         joined, place, word = _positions(words)
         return np.bincount(word, self.costs(joined, place, np.flatnonzero(place > 0)), len(words))
 
-    def beyond(self, joined: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions whose longest context is not held here, and the arc that each would need."""
-        places, arcs = [], []
-        for order in range(1, ORDER + 1):
-            at = np.flatnonzero(place == order if order < ORDER else place >= order)
-            context = _contexts(joined, order)[at]
-            missing = ~self._find(self.nodes, context)[0]
-            places.append(at[missing])
-            arcs.append(context[missing] << 8 | joined[at[missing]])
-        places, arcs = np.concatenate(places), np.concatenate(arcs)
-        rank = np.argsort(places)
-        return places[rank], arcs[rank]
-
 
 def _most_used(arcs: DataFrame) -> int:
     """The lowest ``level`` from which on all arcs have room in a task."""
@@ -189,213 +185,88 @@ def _level(uses: Column) -> Column:
     return F.floor(4 * F.log2(uses)).cast("int")
 
 
-def _spell(trie, whole: bool):
-    """Spell words by the trie held here; ``asked`` lists the arcs that need the whole trie."""
+def _shorter(arcs: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of bytes after their last ``order`` bytes of context, as a trie numbers them."""
+    short, which = np.unique(arcs & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+    n = np.bincount(which, counts, len(short)).astype(np.int64)
+    return order << 8 * (ORDER + 1) | short, n
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column("word")
-            joined, place, word = _positions(words.to_pylist())
-            at, arcs = (np.zeros(0, np.int64),) * 2 if whole else trie.value.beyond(joined, place)
-            here = np.setdiff1d(np.flatnonzero(place > 0), at, assume_unique=True)
-            cost = np.bincount(word, trie.value.costs(joined, place, here), len(words))
-            ends = np.cumsum([0, *np.bincount(word[at], minlength=len(words))])
-            asked = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(arcs))
-            yield pa.record_batch([words, batch.column("n"), pa.array(cost), asked],
-                                  schema=SPELLED)
-
-    return run
 
+def learn_costs(arcs: DataFrame) -> DataFrame:
+    """The log10 probability of each ``arc``, a byte in its context, as ``cost``.
 
-def _ask_whole_trie(arcs: DataFrame, asked: DataFrame) -> DataFrame:
-    """The ``cost`` of each ``arc`` asked for, by all contexts of the trie.
-
-    A byte needs only contexts that end alike, so the trie is dealt by the last two bytes of
-    its contexts.  Shorter contexts are at most 257 and go everywhere.
+    A byte needs only contexts that end alike, so they are dealt by their last two bytes.
+    Contexts of one byte or none are at most 257 and go everywhere.
     """
-    short = arcs.where(F.shiftright("arc", 8 * (ORDER + 1)) < 2).select("arc", "n").toArrow()
-    parts = 1 + arcs.count() // ARCS_HELD
-
-    def dealt(df: DataFrame) -> DataFrame:
-        ending = F.shiftright("arc", 8).bitwiseAND(0xFFFF)
-        return df.withColumn("part", F.pmod(F.hash(ending), F.lit(parts))).groupBy("part")
-
-    def answer(long: pa.Table, wanted: pa.Table) -> pa.Table:
-        trie = Trie(*(np.concatenate([short.column(c).to_numpy(), long.column(c).to_numpy()])
-                      for c in ("arc", "n")))
-        arc = wanted.column("arc").to_numpy()
+    pairs = arcs.where("n > 0").groupBy(F.col("arc").bitwiseAND(0xFFFF).alias("arc")).agg(
+        F.sum("n").alias("n")).toArrow()
+    pairs = tuple(pairs.column(c).to_numpy() for c in ("arc", "n"))
+    short = [_shorter(*pairs, order) for order in range(2)]
+    parts = 1 + arcs.count() // ARCS_AT_ONCE
+
+    def score(rows: pa.Table) -> pa.Table:
+        arc, n = (rows.column(c).to_numpy() for c in ("arc", "n"))
+        learnt = n > 0
+        longer = [_shorter(arc[learnt], n[learnt], order) for order in range(2, ORDER + 1)]
+        trie = Trie(*(np.concatenate(part) for part in zip(*short, *longer, strict=True)))
         joined = (arc[:, None] >> 8 * np.arange(ORDER, -1, -1) & 255).ravel()
-        place = np.repeat(arc >> 8 * (ORDER + 1), ORDER + 1)
         last = np.arange(ORDER, len(joined), ORDER + 1)
-        return pa.table({"arc": arc, "cost": trie.costs(joined, place, last)[last]})
-
-    longer = arcs.where(F.shiftright("arc", 8 * (ORDER + 1)) >= 2).select("arc", "n")
-    return dealt(longer).cogroup(dealt(asked.distinct())).applyInArrow(
-        answer, "arc long, cost double")
-
-
-def spell_words(words: DataFrame) -> DataFrame:
-    """Add to each distinct word the log10 probability of its spelling, as ``spelled``.
-
-    The trie is learnt from the words that training has (``n > 0``).
-    """
-    arcs = saved(words.where("n > 0").mapInArrow(_count_arcs, "arc long, n long")
-                 .groupBy("arc").agg(F.sum("n").alias("n")), "byte-model")
-    # a longer context is never seen more often than a shorter one that ends it, so the
-    # contexts from any level on are a trie
-    nodes = arcs.groupBy(F.shiftright("arc", 8).alias("node")).agg(
-        _level(F.sum("n")).alias("level"))
-    levelled = saved(arcs.withColumn("node", F.shiftright("arc", 8)).join(nodes, "node")
-                     .select("arc", "n", "level"), "byte-model")
-    least = _most_used(levelled)
-    held = levelled.where(F.col("level") >= least).toArrow()
-    trie = words.sparkSession.sparkContext.broadcast(
-        Trie(held.column("arc").to_numpy(), held.column("n").to_numpy()))
-    whole = levelled.where(F.col("level") < least).isEmpty()
-    spelled = saved(words.mapInArrow(_spell(trie, whole), "word binary, n long, spelled double, "
-                                                          "asked array<long>"), "byte-model")
-    if whole:
-        return spelled.drop("asked")
-    asked = spelled.where(F.size("asked") > 0).select("word", "n", "spelled",
-                                                      F.explode("asked").alias("arc"))
-    answered = asked.join(_ask_whole_trie(arcs, asked.select("arc")), "arc").groupBy("word").agg(
-        F.first("n").alias("n"), (F.first("spelled") + F.sum("cost")).alias("spelled"))
-    return saved(spelled.where(F.size("asked") == 0).drop("asked").union(answered), "byte-model")
-
-
-def _numbered(text: str | None, numbers: dict) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Tokens, their numbers as common words (or -1), and the bytes in front of each."""
-    words = [*tokens_of(text), END]
-    joined = b" " * BYTES_BEFORE + b" ".join(words)
-    data = np.frombuffer(joined, np.uint8).astype(np.int64)
-    length = np.fromiter(map(len, words), np.int64, len(words))
-    start = np.cumsum(length + 1) - length - 1 + BYTES_BEFORE
-    before = np.zeros(len(words), np.int64)
-    for back in range(BYTES_BEFORE):  # the white space in front of a word says nothing
-        before |= data[np.maximum(start - 2 - back, 0)] << 8 * back
-    common = np.fromiter((numbers.get(w, -1) for w in words), np.int64, len(words))
-    return words, common, before
-
-
-def _count_next(numbers):
-    """How often each common word followed each context; number 0 stands for all others."""
+        cost = trie.costs(joined, np.full(len(joined), ORDER), last)[last]
+        return pa.table({"arc": arc, "cost": cost, "level": rows.column("level")})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+    ending = F.shiftright("arc", 8).bitwiseAND(0xFFFF)
+    return (arcs.select("arc", "n", _level(F.col("uses")).alias("level"))
+            .groupBy(F.pmod(F.hash(ending), F.lit(parts)))
+            .applyInArrow(score, "arc long, cost double, level int"))
 
-        def flush():
-            arcs, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch([pa.array(arcs), pa.array(counts)], schema=ARCS)
-
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                _, common, before = _numbered(text, numbers.value)
-                held.append(before << WORD_BITS | common + 1)
-                size += len(common)
-                if size > 1 << 22:
-                    yield flush()
-                    held, size = [], 0
-        if held:
-            yield flush()
 
-    return run
-
-
-class Following:
-    """The most used common words by the bytes in front of them, and every context's escape."""
-
-    def __init__(self, held: pa.Table, nodes: pa.Table):
-        held, nodes = held.sort_by("arc"), nodes.sort_by("node")
-        self.arcs, self.cost = (held.column(c).to_numpy() for c in ("arc", "cost"))
-        self.nodes, self.escape = (nodes.column(c).to_numpy() for c in ("node", "escape"))
-
-    def score(self, doc: np.ndarray, common: np.ndarray, before: np.ndarray, plain: np.ndarray
-              ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """log10 probability of each document's tokens; ``plain`` has common words' without context.
-
-        Common words whose arc is not held here are left out of the sums.  They come second:
-        document, arc, times, and what each costs if training never saw the arc.
-        """
-        # equal arcs are looked up once, in order, which keeps to one part of the table at a time
-        wanted, which = np.unique(before << WORD_BITS | common + 1, return_inverse=True)
-        word = (wanted & ((1 << WORD_BITS) - 1)) - 1
-        known, node = Trie._find(self.nodes, wanted >> WORD_BITS)
-        hit, arc = Trie._find(self.arcs, wanted)
-        cost = plain[word]
-        cost[known] += self.escape[node[known]]
-        rest = known & ~hit & (word >= 0)
-        here = np.where(rest, 0.0, cost)
-        here[hit] = self.cost[arc[hit]]
-        asked = rest[which]
-        pairs, times = np.unique(doc[asked] << 32 | which[asked], return_counts=True)
-        at = pairs & 0xFFFFFFFF
-        return (np.bincount(doc, here[which]),
-                {"row": pairs >> 32, "arc": wanted[at], "times": times, "score": cost[at]})
-
-
-def learn_following(texts: DataFrame, numbers, plain: np.ndarray) -> tuple[Following, DataFrame]:
-    """What follows each context in the training texts: the part to hold, and the other arcs.
-
-    There are at most ``256 ** BYTES_BEFORE`` contexts, so their escapes are all held.
-    """
-    spark = texts.sparkSession
-    arcs = saved(texts.mapInArrow(_count_next(numbers), "arc long, n long")
-                 .groupBy("arc").agg(F.sum("n").alias("n")), "byte-model")
-    arcs = arcs.withColumns({"node": F.shiftright("arc", WORD_BITS),
-                             "number": F.col("arc").bitwiseAND((1 << WORD_BITS) - 1)})
-    chances = spark.createDataFrame(pa.table({
-        "number": pa.array(np.arange(len(plain) + 1)), "chance": np.append(0.0, 10**plain)}))
-    nodes = saved(
-        arcs.join(F.broadcast(chances), "number").groupBy("node").agg(  # one row a common word
-            F.sum("n").alias("total"), F.sum("chance").alias("ruled_out"),
-            F.sum(F.when(F.col("number") == 0, 2 * F.col("n")).otherwise(1)).alias("escapes"))
-        .select("node", "total", (F.log10(F.col("escapes") / (2 * F.col("total")))
-                                  - F.log10(F.greatest(1 - F.col("ruled_out"), F.lit(1e-9))))
-                .alias("escape")), "byte-model")
-    costs = saved(arcs.where("number > 0").join(nodes, "node").select(
-        "arc", F.log10((2 * F.col("n") - 1) / (2 * F.col("total"))).alias("cost"),
-        _level(F.col("n")).alias("level")), "byte-model")
-    least = _most_used(costs)
-    held = costs.where(F.col("level") >= least).select("arc", "cost").toArrow()
-    return (Following(held, nodes.select("node", "escape").toArrow()),
-            costs.where(F.col("level") < least).select("arc", "cost"))
-
-
-def _sum_common(numbers, plain, base, following):
+def _sum_held(numbers, base, costs):
     """Sum what is held here for each document; hand on its other words and arcs to be joined."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alone, by_count = np.append(plain.value, 0.0), np.append(base.value, 0.0)
-        ids, held, rare = [], [], {"row": [], "word": [], "times": []}
+        by_count, (arcs, cost) = np.append(base.value, 0.0), costs.value
+        ids, common, spelled = [], [], []
+        rare = {"row": [], "word": [], "times": []}
 
         def flush():
-            common, before = (np.concatenate(part) for part in zip(*held, strict=True))
-            tokens = np.array([len(part) for part, _ in held])
-            row, doc = np.array(ids), np.repeat(np.arange(len(ids)), tokens)
-            score, asked = following.value.score(doc, common, before, alone)
-            sums = {"row": row, "tokens": tokens, "score": score,
-                    "known": np.bincount(doc[common >= 0], minlength=len(ids)),
-                    "base": np.bincount(doc, by_count[common])}
-            for columns in (sums, rare, asked | {"row": row[asked["row"]]}):
+            row = np.array(ids)
+            tokens, size = (np.array([len(x) for x in part]) for part in (common, spelled))
+            doc, word = np.repeat(np.arange(len(ids)), tokens), np.concatenate(common)
+            found = pa.array(np.concatenate(spelled)).dictionary_encode()
+            wanted, which = found.dictionary.to_numpy(), found.indices.to_numpy()
+            held, at = Trie._find(arcs, wanted)
+            each = np.where(held, cost[at], 0.0) if len(arcs) else np.zeros(len(wanted))
+            sums = {"row": row, "tokens": tokens,
+                    "known": np.bincount(doc[word >= 0], minlength=len(ids)),
+                    "base": np.bincount(doc, by_count[word]),
+                    "score": np.add.reduceat(each[which], np.cumsum(size) - size)}
+            asked = np.flatnonzero(~held[which])
+            place = np.searchsorted(np.cumsum(size), asked, "right")
+            pairs, times = np.unique(place << 32 | which[asked], return_counts=True)
+            others = {"row": row[pairs >> 32], "arc": wanted[pairs & 0xFFFFFFFF], "times": times}
+            for columns in (sums, rare, others):
                 yield pa.record_batch([
                     pa.array(columns[f.name], f.type) if f.name in columns
                     else pa.nulls(len(columns["row"]), f.type) for f in PARTIAL], schema=PARTIAL)
-            for part in (ids, held, *rare.values()):
+            for part in (ids, common, spelled, *rare.values()):
                 part.clear()
 
         size = 0
         for batch in batches:
             for row, text in zip(*(batch.column(c).to_pylist() for c in ("row", "text")),
                                  strict=True):
-                words, common, before = _numbered(text, numbers.value)
-                others = Counter(words[k] for k in np.flatnonzero(common < 0))
+                words = tokens_of(text)
+                spelled.append(_arcs_of(words))
+                words.append(END)
+                common.append(np.fromiter((numbers.value.get(w, -1) for w in words), np.int64,
+                                          len(words)))
+                others = Counter(words[k] for k in np.flatnonzero(common[-1] < 0))
                 rare["row"] += [row] * len(others)
                 rare["word"] += others
                 rare["times"] += others.values()
                 ids.append(row)
-                held.append((common, before))
-                size += len(common)
-                if size > TOKENS_AT_ONCE:
+                size += len(spelled[-1])
+                if size > BYTES_AT_ONCE:
                     yield from flush()
                     size = 0
         if ids:
@@ -424,40 +295,36 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id",
                        F.coalesce(train, F.lit(False)).alias("train"))
     words = saved(rows.select("text", "train").mapInArrow(_count_words, "word binary, n long")
                   .groupBy("word").agg(F.sum("n").alias("n")), "byte-model")
-    spelled = spell_words(words)
-    tokens, distinct, ruled_out = spelled.where("n > 0").agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
-        F.coalesce(F.sum(F.pow(F.lit(10.0), "spelled")), F.lit(0.0))).first()
-    new_word = (math.log10(distinct / (2 * tokens)) if tokens else 0.0) - math.log10(
-        max(1 - ruled_out, 1e-9))
+    tokens, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)),
+                                                F.count("*")).first()
     mass = math.log10(tokens + 0.1 * (distinct + 1))
-    scored = spelled.select(
-        "word", "n", (F.log10(F.col("n") + 0.1) - mass).alias("base"),
-        F.when(F.col("n") > 0, F.log10((2 * F.col("n") - 1) / F.lit(2.0 * max(tokens, 1))))
-        .otherwise(F.col("spelled") + new_word).alias("plain"))
-
-    top = (scored.where("n > 0").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow())
-    numbers = share({w: k for k, w in enumerate(top.column("word").to_pylist())})
-    plain = top.column("plain").to_numpy()
-    following, arcs = learn_following(rows.where("train").select("text"), numbers, plain)
+    counted = words.select("word", "n", (F.log10(F.col("n") + 0.1) - mass).alias("base"))
+    top = counted.where("n > 0").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    numbers = {w: k for k, w in enumerate(top.column("word").to_pylist())}
+
+    arcs = saved(rows.select("text", "train").mapInArrow(_count_arcs, "arc long, n long, uses long")
+                 .groupBy("arc").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")),
+                 "byte-model")
+    costs = saved(learn_costs(arcs), "byte-model")
+    least = _most_used(costs)
+    held = costs.where(F.col("level") >= least).select("arc", "cost").toArrow().sort_by("arc")
 
     parts = saved(rows.select("row", "text").mapInArrow(
-        _sum_common(numbers, share(plain), share(top.column("base").to_numpy()),
-                    share(following)),
+        _sum_held(share(numbers), share(top.column("base").to_numpy()),
+                  share(tuple(held.column(c).to_numpy() for c in ("arc", "cost")))),
         "row long, word binary, arc long, times long, tokens long, known long, base double, "
         "score double"), "byte-model")
-    times = F.col("times")
-    rest = (parts.where("word is not null").select("row", "word", "times").join(scored, "word")
-            .select("row", F.lit(0).cast("long").alias("tokens"),
-                    F.when(F.col("n") > 0, times).otherwise(0).alias("known"),
-                    (times * F.col("base")).alias("base"), (times * F.col("plain")).alias("score")))
-    none = F.lit(0).cast("long")
-    followed = (parts.where("arc is not null").select("row", "arc", "times", "score")
-                .join(arcs, "arc", "left")
-                .select("row", none.alias("tokens"), none.alias("known"), F.lit(0.0).alias("base"),
-                        (times * F.coalesce("cost", "score")).alias("score")))
+    times, none = F.col("times"), F.lit(0).cast("long")
+    rare = (parts.where("word is not null").select("row", "word", "times").join(counted, "word")
+            .select("row", none.alias("tokens"), F.when(F.col("n") > 0, times).otherwise(0)
+                    .alias("known"), (times * F.col("base")).alias("base"),
+                    F.lit(0.0).alias("score")))
+    others = (parts.where("arc is not null").select("row", "arc", "times")
+              .join(costs.where(F.col("level") < least), "arc")
+              .select("row", none.alias("tokens"), none.alias("known"), F.lit(0.0).alias("base"),
+                      (times * F.col("cost")).alias("score")))
     sums = (parts.where("tokens is not null").select("row", "tokens", "known", "base", "score")
-            .union(rest).union(followed).groupBy("row")
+            .union(rare).union(others).groupBy("row")
             .agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score"))))
     return (rows.select("row", "id", "train").join(sums, "row")
             .select(F.col("id").alias(id_col), (~F.col("train")).alias("held_out"),

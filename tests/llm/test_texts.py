@@ -148,3 +148,32 @@ def test_scores_do_not_depend_on_what_tasks_hold(spark, monkeypatch):
     for held in (20, 300):
         monkeypatch.setattr(byte_model, "ARCS_HELD", held)
         assert np.allclose(scores(), whole, rtol=1e-9)
+
+
+def test_every_byte_is_predicted_from_running_text(spark):
+    rows = texts(np.random.default_rng(8), 30, 12) + [(30, "the und xyz über", "en"), (35, None, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    spelled = {k: b" " * 5 + b"".join(w + b" " for w in (t or "").encode().lower().split()) + b" "
+               for k, t, _ in rows}
+    seen: dict[bytes, Counter] = {}
+    for k, data in spelled.items():
+        for at in range(5, len(data) if k % 5 else 0):
+            for order in range(6):
+                seen.setdefault(data[at - order:at], Counter())[data[at]] += 1
+
+    def cost(context, byte):
+        total, ruled_out = 0.0, set()
+        for order in range(5, -1, -1):
+            after = seen.get(context[5 - order:], {})
+            left = {b: n for b, n in after.items() if b not in ruled_out}
+            if byte in left:
+                return total + math.log10((2 * left[byte] - 1) / (2 * sum(left.values())))
+            if left:
+                total += math.log10(len(left) / (2 * sum(left.values())))
+            ruled_out |= left.keys()
+        return total - math.log10(256 - len(ruled_out))
+
+    for r in score_documents(frame, F.col("doc_id") % 5 != 0).collect():
+        data = spelled[r["doc_id"]]
+        want = sum(cost(data[at - 5:at], data[at]) for at in range(5, len(data)))
+        assert math.isclose(r["score"], want, rel_tol=1e-9)
