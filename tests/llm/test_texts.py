@@ -177,3 +177,16 @@ def test_every_byte_is_predicted_from_running_text(spark):
         data = spelled[r["doc_id"]]
         want = sum(cost(data[at - 5:at], data[at]) for at in range(5, len(data)))
         assert math.isclose(r["score"], want, rel_tol=1e-9)
+
+
+def test_context_predicts_rare_words_too(spark, monkeypatch):
+    frame = spark.createDataFrame(texts(np.random.default_rng(9), 40), "doc_id long, text string, "
+                                                                       "lang string")
+
+    def rows():
+        found = score_documents(frame, F.col("doc_id") % 5 != 0).orderBy("doc_id").collect()
+        return np.array([[r["score"], r["base_score"], r["n_known"]] for r in found])
+
+    whole = rows()
+    monkeypatch.setattr(byte_model, "COMMON_WORDS", 3)
+    assert np.allclose(rows(), whole, rtol=1e-9)
