@@ -7,8 +7,8 @@ another.  Where their texts differ, fixed text becomes a slot; where their block
 ones that only some pages have become optional; and neighbouring groups that are alike become
 one that repeats.
 
-The slots tell what belongs to the article.  Text that is the same on every page, and lists of
-links, belong to the template unless they stand in an article.
+What belongs to the template is counted over all pages of a host: texts that repeat from page to
+page and links, on paths that hold little else.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from zlib import crc32
 
 import pyarrow as pa
@@ -26,10 +27,10 @@ from pyspark.sql import functions as F
 from tabflow.llm.html_blocks import Block, read_blocks
 from tabflow.llm.storage import saved
 
-SAMPLE_PAGES = 8      # different pages of a host that its wrapper is inferred from
-SAMPLE_BLOCKS = 400   # blocks of a sampled page that take part in the inference
+SAMPLE_PAGES = 8      # different pages of a host that its readable wrapper is inferred from
 LONGEST_GROUP = 6     # blocks that may repeat as one group
-SAME_ON = 3           # pages that must agree before a text outside articles counts as fixed
+SAME_ON = 3           # different pages that must have a text before it counts as repeated
+MOSTLY = 0.95         # share of a path's blocks that are repeated or linked if it is the template's
 
 ARTICLE = frozenset("article main".split())
 #: Elements that never hold the main text, wherever they stand.
@@ -45,6 +46,7 @@ hidden toolbar search""".split())
 WORDS = re.compile(r"[a-z]+")
 
 
+@lru_cache(maxsize=1 << 14)
 def place_of(path: str) -> str:
     """Where a path leads: into an ``article``, the ``body`` beside it, or the ``frame``."""
     place = "body"
@@ -61,6 +63,12 @@ def place_of(path: str) -> str:
     return place
 
 
+@lru_cache(maxsize=1 << 14)
+def may_be_template(path: str) -> bool:
+    """Whether the other pages of a host decide on a path, and not its names alone."""
+    return place_of(path) == "body"
+
+
 class Slot:
     """A block of the wrapper: its path, its text while all pages agree, and its links."""
 
@@ -151,52 +159,87 @@ def align(wrapper: list, page: list) -> list:
     return fold_repeats(out)
 
 
-def infer_wrapper(pages: list[list[tuple[str, int, bool]]]) -> tuple[str, dict[str, str]]:
-    """A wrapper as text, and the place of each of its paths, from the blocks of some pages."""
+def infer_wrapper(pages: list[list[tuple[str, int, bool]]]) -> str:
+    """A wrapper as text, from the blocks of some pages."""
     wrapper: list = []
     for number, blocks in enumerate(pages):
         page = fold_repeats([Slot(*block) for block in blocks])
         wrapper = align(wrapper, page) if number else page
-    places: dict[str, str] = {}
-    slots: dict[str, list[Slot]] = {}
-    for part in wrapper:
-        for slot in part.slots():
-            slots.setdefault(slot.path, []).append(slot)
-    for path, same in slots.items():
-        place = place_of(path)
-        if place == "body" and all(s.linked or s.text is not None and s.pages >= SAME_ON
-                                   for s in same):
-            place = "frame"
-        places[path] = place
-    return " ".join(map(str, wrapper)), places
-
-
-def main_text(blocks: list[Block], places: dict[str, str]) -> str:
-    """The text in a page's article slots, or in its body if it has no article."""
-    found: dict[str, list[str]] = {"article": [], "body": [], "frame": []}
+    return " ".join(map(str, wrapper))
+
+
+def checksum(text: str) -> int:
+    return crc32(text.encode("utf-8", "replace"))
+
+
+def main_text(blocks: list[Block], template: dict[str, frozenset[int]]) -> str:
+    """The text in a page's article, or in its body if it has no article, without the template.
+
+    ``template`` has the repeated texts of each template path, as checksums.  An article that
+    consists of them alone is kept.
+    """
+    found: dict[str, list[Block]] = {"article": [], "body": [], "frame": []}
     for block in blocks:
-        place = places.get(block.path)
-        found[place if place else place_of(block.path)].append(block.text)
-    return "\n".join(found["article"] or found["body"])
+        found[place_of(block.path)].append(block)
+    own = [b for b in found["article"] or found["body"] if b.path not in template
+           or not (b.linked or checksum(b.text) in template[b.path])]
+    return "\n".join(b.text for b in own or found["article"])
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first blocks of each page, with checksums in place of texts."""
+    """The blocks of each page, with checksums in place of texts."""
     for batch in batches:
         outlines = []
         for html in batch.column("html").to_pylist():
-            blocks = read_blocks(html)[:SAMPLE_BLOCKS]
-            outlines.append(json.dumps([(b.path, crc32(b.text.encode("utf-8", "replace")),
-                                         b.linked) for b in blocks]))
+            blocks = read_blocks(html)
+            outlines.append(json.dumps([(b.path, checksum(b.text), b.linked) for b in blocks]))
         yield pa.record_batch([batch.column("host"), pa.array(outlines, pa.string())],
                               ["host", "outline"])
 
 
 def _infer(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     outlines = sorted(rows.column("outline").to_pylist())
-    pattern, places = infer_wrapper([json.loads(o) for o in outlines])
-    return pa.table({"host": pa.array([key[0].as_py()], pa.string()), "pattern": [pattern],
-                     "places": [json.dumps(places)]})
+    pattern = infer_wrapper([json.loads(o) for o in outlines])
+    return pa.table({"host": pa.array([key[0].as_py()], pa.string()), "pattern": [pattern]})
+
+
+def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of each page that may belong to the template, with checksums of their texts."""
+    for batch in batches:
+        found: dict[str, list] = {"host": [], "path": [], "text": [], "linked": [], "page": []}
+        for host, html in zip(*(batch.column(c).to_pylist() for c in ("host", "html")),
+                              strict=True):
+            blocks = read_blocks(html)
+            page = checksum("\n".join(b.text for b in blocks))
+            for b in blocks:
+                if may_be_template(b.path):
+                    row = (host, b.path, checksum(b.text), b.linked, page)
+                    for column, value in zip(found.values(), row, strict=True):
+                        column.append(value)
+        yield pa.record_batch([pa.array(found[c], kind) for c, kind in (
+            ("host", pa.string()), ("path", pa.string()), ("text", pa.int64()),
+            ("linked", pa.bool_()), ("page", pa.int64()))], list(found))
+
+
+def find_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """What repeats on the pages of each host: ``host`` and ``template`` (JSON, texts by path).
+
+    Pages with equal texts count once, so copies of an article do not make it a template.
+    """
+    texts = (pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html"))
+             .mapInArrow(_undecided, "host string, path string, text long, linked boolean, "
+                                     "page long")
+             .groupBy("host", "path", "text", "page").agg(F.min("linked").alias("linked"))
+             .groupBy("host", "path", "text")
+             .agg(F.count("*").alias("n"), F.min("linked").alias("linked")))
+    repeated = F.col("n") >= SAME_ON
+    known = F.when(F.col("linked") | repeated, F.col("n")).otherwise(0)
+    return (texts.groupBy("host", "path")
+            .agg((F.sum(known) / F.sum("n")).alias("share"),
+                 F.collect_list(F.when(repeated, F.col("text"))).alias("texts"))
+            .where(F.col("share") >= MOSTLY).groupBy("host")
+            .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("path", "texts"))))
+                 .alias("template")))
 
 
 def _host(url: str):
@@ -206,13 +249,13 @@ def _host(url: str):
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One wrapper per host: ``host``, ``pattern`` (readable) and ``places`` (JSON by path)."""
+    """One readable wrapper per host, ``host`` and ``pattern``, from a sample of its pages."""
     outlines = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html")).mapInArrow(
         _outlines, "host string, outline string")
     order = Window.partitionBy("host").orderBy(F.xxhash64("outline"), "outline")
     sample = outlines.withColumn("rank", F.dense_rank().over(order)).where(
         F.col("rank") <= SAMPLE_PAGES).select("host", "outline").distinct()
-    return sample.groupBy("host").applyInArrow(_infer, "host string, pattern string, places string")
+    return sample.groupBy("host").applyInArrow(_infer, "host string, pattern string")
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -222,23 +265,23 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     blocks are joined by line breaks in page order.  Nothing is cut off.
 
     A null or empty page has an empty text, and so has a page of menus alone.  Pages without a
-    usable address share a wrapper.  Repeated rows are read one by one, other columns are
+    usable address share a template.  Repeated rows are read one by one, other columns are
     kept, and an empty table gives an empty table.
     """
-    wrappers = saved(infer_wrappers(pages, url_col, html_col), "page-wrappers")
+    templates = saved(find_templates(pages, url_col, html_col), "page-templates")
 
     @F.arrow_udf("string")
-    def read(html: pa.Array, places: pa.Array) -> pa.Array:
-        known: dict[str | None, dict[str, str]] = {None: {}}
+    def read(html: pa.Array, templates: pa.Array) -> pa.Array:
+        known: dict[str | None, dict[str, frozenset[int]]] = {None: {}}
         out = []
-        for page, places_of_host in zip(html.to_pylist(), places.to_pylist(), strict=True):
-            if places_of_host not in known:
-                known[places_of_host] = json.loads(places_of_host)
-            out.append(main_text(read_blocks(page), known[places_of_host]))
+        for page, template in zip(html.to_pylist(), templates.to_pylist(), strict=True):
+            if template not in known:
+                known[template] = {k: frozenset(v) for k, v in json.loads(template).items()}
+            out.append(main_text(read_blocks(page), known[template]))
         return pa.array(out, pa.string())
 
-    found = wrappers.select(F.col("host").alias("wrapper_host"), F.col("places").alias(
-        "wrapper_places"))
-    return (pages.join(found, _host(url_col) == F.col("wrapper_host"), "left")
-            .withColumn("text", read(F.col(html_col), F.col("wrapper_places")))
-            .drop("wrapper_host", "wrapper_places"))
+    found = templates.select(F.col("host").alias("template_host"),
+                             F.col("template").alias("page_template"))
+    return (pages.join(found, _host(url_col) == F.col("template_host"), "left")
+            .withColumn("text", read(F.col(html_col), F.col("page_template")))
+            .drop("template_host", "page_template"))

@@ -73,6 +73,17 @@ def test_main_text_without_surroundings(spark):
     assert "(html/body/article/ul/li #)+" in pattern and "html/body/article/header/h1 #" in pattern
 
 
+def test_notices_of_many_templates_on_one_host(spark):
+    # made-up pages: twelve templates with a notice each, behind more than 400 blocks
+    rows = [(k, "http://a.example.com/", f"<div class=text>{''.join(f'<p>Text {k} {n}' for n in range(401))}"
+             f"</div><div>{'Only here' if k == 48 else f'Notice {k % 12}'}</div>") for k in range(49)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_main_text(frame).collect()}
+    assert len(got) == 49 and not any("Notice" in text for text in got.values())
+    assert {k for k, text in got.items() if text.count("\n") != 400} == {48}
+    assert got[48].endswith("\nOnly here")
+
+
 def test_mix_approaches_smoothed_shares(spark):
     rows = [(k, "word " * 10, "en" if k % 10 else "de", "big" if k % 4 else f"s{k % 8}", 1)
             for k in range(4000)] + [(9001, None, None, None, 1), (9002, "", "xx", "big", 1)]
