@@ -1,4 +1,4 @@
-"""Main text of web pages by wrappers inferred from pages of the same host.
+"""Main text of web pages, and readable wrappers of their hosts.
 
 Pages of one host come from one template.  A wrapper is a regular expression without
 alternatives that all sampled pages of a host match: paths of blocks, in order, with groups
@@ -8,7 +8,8 @@ ones that only some pages have become optional; and neighbouring groups that are
 one that repeats.
 
 What belongs to the template is counted over all pages of a host: texts that repeat from page to
-page and links, on paths that hold little else.
+page and links, on paths that hold little else.  In an article this concerns elements with a class
+or id of their own, such as notices; its plain paragraphs, lists and titles always stay.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ breadcrumb breadcrumbs pagination pager header masthead topbar footer copyright
 disqus respond reply replies discussion share sharing social related recommended recommendations
 hidden toolbar search""".split())
 WORDS = re.compile(r"[a-z]+")
+TITLES = frozenset("h1 h2".split())
 
 
 @lru_cache(maxsize=1 << 14)
@@ -66,7 +68,12 @@ def place_of(path: str) -> str:
 @lru_cache(maxsize=1 << 14)
 def may_be_template(path: str) -> bool:
     """Whether the other pages of a host decide on a path, and not its names alone."""
-    return place_of(path) == "body"
+    place, steps = place_of(path), [step.partition(".") for step in path.split("/")]
+    if place != "article":
+        return place == "body"
+    inner = max(k for k, (tag, _, names) in enumerate(steps)
+                if tag in ARTICLE or "main" in names.split("."))
+    return steps[-1][0] not in TITLES and any(names for _, _, names in steps[inner + 1:])
 
 
 class Slot:

@@ -73,6 +73,16 @@ def test_main_text_without_surroundings(spark):
     assert "(html/body/article/ul/li #)+" in pattern and "html/body/article/header/h1 #" in pattern
 
 
+def test_repeated_notice_inside_an_article(spark):
+    # made-up pages
+    rows = [(k, "http://a.example.com/", f"<article><h1 class=t><a href=/>Title {k}</a></h1><p>Text {k}"
+             f"<div class=zq7>Read our terms</div><p class=own>Also {k}</p>"
+             f"<ul class=xy><li><a href=/>Link {k}</a></ul></article>") for k in range(5)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_main_text(frame).collect()}
+    assert got == {k: f"Title {k}\nText {k}\nAlso {k}" for k in range(5)}
+
+
 def test_notices_of_many_templates_on_one_host(spark):
     # made-up pages: twelve templates with a notice each, behind more than 400 blocks
     rows = [(k, "http://a.example.com/", f"<div class=text>{''.join(f'<p>Text {k} {n}' for n in range(401))}"
