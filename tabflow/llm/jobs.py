@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.byte_model import score_documents
+from tabflow.llm.hash_tree import build_manifest, leaf_digest, prove
 from tabflow.llm.language import predict_language
 from tabflow.llm.mixing import mix_documents
 from tabflow.llm.packing import pack_pieces, token_pieces
@@ -106,3 +108,21 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page, without menus, adverts and other surroundings."""
     pages = extract_main_text(read_table(spark, tables_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def proven_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hash all documents to one root and check each against it.
+
+    To show that a change does not go unnoticed, every fifth document is checked with its text
+    in lower case.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+
+    def digest(text: Column) -> Column:
+        return leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaves = docs.select("source", F.col("doc_id").alias("key"), digest(F.col("text")).alias("digest"),
+                         F.when(fold("doc_id", 5) == 0, digest(lower)).alias("changed"))
+    manifest = build_manifest(leaves)
+    return prove(manifest, F.coalesce("changed", "digest")).withColumnRenamed("key", "doc_id")
