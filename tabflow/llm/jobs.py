@@ -16,6 +16,7 @@ from tabflow.llm.packing import pack_pieces, token_pieces
 from tabflow.llm.page_wrappers import extract_main_text
 from tabflow.llm.secret_scan import find_secrets
 from tabflow.llm.shingle_join import join_similar
+from tabflow.llm.source_terms import compare_sources
 from tabflow.llm.storage import fold
 from tabflow.llm.top_scores import top_scores
 from tabflow.llm.toxicity import score_toxicity
@@ -126,3 +127,8 @@ def proven_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.when(fold("doc_id", 5) == 0, digest(lower)).alias("changed"))
     manifest = build_manifest(leaves)
     return prove(manifest, F.coalesce("changed", "digest")).withColumnRenamed("key", "doc_id")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the words of all sources of each language."""
+    return compare_sources(read_table(spark, tables_dir, "documents"))
