@@ -14,6 +14,7 @@ from tabflow.llm.language import predict_language
 from tabflow.llm.mixing import mix_documents
 from tabflow.llm.packing import pack_pieces, token_pieces
 from tabflow.llm.page_wrappers import extract_main_text
+from tabflow.llm.personal_data import find_personal_data
 from tabflow.llm.secret_scan import find_secrets
 from tabflow.llm.shingle_join import join_similar
 from tabflow.llm.source_terms import compare_sources
@@ -26,6 +27,12 @@ from tabflow.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
+def listed(spans: Column) -> Column:
+    """Spans as text: kind, start and end of each."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"], s["end"])), ",")
+
+
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link every embedding to those of its label with a cosine of 0.93 or more."""
     return link_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.93)
@@ -85,10 +92,6 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = read_table(spark, tables_dir, "documents").select(
         "doc_id", find_secrets(F.col("text")).alias("found"))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
-            ":", s["kind"], s["start"], s["end"])), ",")
-
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
 
@@ -132,3 +135,16 @@ def proven_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the words of all sources of each language."""
     return compare_sources(read_table(spark, tables_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the personal data of every document and list where it stands."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    sure = F.filter("spans", lambda s: s["sure"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
+                        F.sha2(listed(sure), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
