@@ -14,8 +14,10 @@ from totals.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from tabflow.llm.storage import saved
 
 BILLION = 1_000_000_000
-WORDS_HELD = 300_000   # distinct words that a task counts before it passes them on
+WORDS_HELD = 500_000   # distinct words that a task counts before it passes them on
 
 #: Letters as they are counted: A to Z in lower case, bytes beyond ASCII as they are, others parted.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32
@@ -40,28 +42,28 @@ def words(text: str) -> list[bytes]:
 
 def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each word by language and source, added up within a task."""
-    held: dict[tuple, dict[bytes, list[int]]] = {}
+    held: dict[tuple, tuple[Counter, Counter]] = {}
     size = 0
 
     def rows() -> pa.RecordBatch:
-        flat = [(lang, source, word.decode(), *n) for (lang, source), found in held.items()
-                for word, n in found.items()]
-        return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*flat), COUNTS)], COUNTS)
+        columns: list[list] = [[] for _ in COUNTS]
+        for (lang, source), (count, docs) in held.items():
+            for column, values in zip(columns, ([lang] * len(count), [source] * len(count), count,
+                                                count.values(), map(docs.__getitem__, count))):
+                column += values
+        types = pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, types)]
+        arrays[2] = arrays[2].cast(pa.string())
+        return pa.record_batch(arrays, COUNTS)
 
     for batch in batches:
         for lang, source, text in zip(*(batch.column(c).to_pylist() for c in range(3))):
-            found = held.setdefault((lang, source), {})
-            size -= len(found)
-            once: dict[bytes, int] = {}
-            for word in words(text):
-                once[word] = once.get(word, 0) + 1
-            for word, n in once.items():
-                if word in found:
-                    found[word][0] += n
-                    found[word][1] += 1
-                else:
-                    found[word] = [n, 1]
-            size += len(found)
+            count, docs = held.setdefault((lang, source), (Counter(), Counter()))
+            size -= len(count)
+            found = words(text)
+            count.update(found)
+            docs.update(set(found))
+            size += len(count)
             if size >= WORDS_HELD:
                 yield rows()
                 held, size = {}, 0
@@ -95,44 +97,52 @@ def pair_corrections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """What the terms that two sources share change in the sum of their differences.
 
     Reads rows of ``lang``, ``items`` and ``times`` in order; items are structs of source, share and
-    the share of an absent term.  Rows that start alike follow each other, so the tree is walked
-    depth first with only the current path in memory.  A node is complete when the path leaves it:
-    it then adds, for each node above, the correction of both times the terms that passed.
+    the share of an absent term.  Each batch of rows is a tree: a node begins where a row differs from
+    the one before in this or an earlier item, and ends where the next one begins.  It adds, for each
+    node above, the correction of both times the terms that pass.
     """
-    sums: dict[tuple, int] = {}
-    path: list[list] = []   # source, share, absent share, terms that passed
-    current = None
 
-    def diff(p: int, q: int) -> int:
+    def diff(p: np.ndarray, q: np.ndarray) -> np.ndarray:
         return (p - q) ** 2 // (p + q)
 
-    def leave(depth: int) -> None:
-        while len(path) > depth:
-            source, p, p0, times = path.pop()
-            for other, q, q0, _ in path:
-                change = diff(p, q) - diff(p, q0) - diff(p0, q) + diff(p0, q0)
-                key = current, other, source
-                sums[key] = sums.get(key, 0) + times * change
-            if path:
-                path[-1][3] += times
-
     for batch in batches:
-        for lang, items, times in zip(*(batch.column(c).to_pylist() for c in range(3))):
-            if lang != current:
-                leave(0)
-                current = lang
-            row = [(i["source"], i["share"], i["absent"]) for i in items]
-            same = 0
-            while same < min(len(path), len(row)) and tuple(path[same][:3]) == row[same]:
-                same += 1
-            leave(same)
-            path += [[*item, 0] for item in row[same:]]
-            path[-1][3] += times
-    leave(0)
-    if sums:
-        lang, one, other = zip(*sums)
-        yield pa.record_batch({"lang": lang, "source": one, "item": other,
-                               "value": pa.array(sums.values(), pa.int64())})
+        if not len(batch):
+            continue
+        items = batch.column(1)
+        fields = dict(zip((f.name for f in items.type.value_type), items.flatten().flatten()))
+        names = fields["source"].dictionary_encode()
+        langs = batch.column(0).dictionary_encode()
+        size = np.diff(items.offsets.to_numpy())
+        depths = np.arange(size.max())
+        at = np.cumsum(size)[:, None] - size[:, None] + depths     # each row's items in the flat arrays
+        at[depths >= size[:, None]] = -1
+        source, p, p0 = (np.append(v.to_numpy(), -1)[at] for v in (
+            names.indices, fields["share"], fields["absent"]))
+        lang = langs.indices.to_numpy().astype(np.int64)
+        begins = np.ones(at.shape, bool)
+        begins[1:] = np.logical_or.accumulate(
+            (source[1:] != source[:-1]) | (p[1:] != p[:-1]) | (lang[1:] != lang[:-1])[:, None], axis=1)
+        passed = np.append(0, np.cumsum(batch.column(2).to_numpy()))
+
+        keys, values = [], []
+        for depth in depths[1:]:
+            first = np.flatnonzero(begins[:, depth])
+            times = np.diff(passed[np.append(first, len(batch))])
+            nodes, times = first[at[first, depth] >= 0], times[at[first, depth] >= 0]
+            own, own0 = p[nodes, depth, None], p0[nodes, depth, None]
+            up, up0 = p[nodes, :depth], p0[nodes, :depth]
+            change = diff(own, up) - diff(own, up0) - diff(own0, up) + diff(own0, up0)
+            keys.append(((lang[nodes, None] * len(names.dictionary) + source[nodes, :depth])
+                         * len(names.dictionary) + source[nodes, depth, None]).ravel())
+            values.append((times[:, None] * change).ravel())
+        pairs, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.zeros(len(pairs), np.int64)
+        np.add.at(sums, place, np.concatenate(values))
+        pairs, other = np.divmod(pairs, len(names.dictionary))
+        pairs, one = np.divmod(pairs, len(names.dictionary))
+        yield pa.record_batch({"lang": langs.dictionary.take(pa.array(pairs)),
+                               "source": names.dictionary.take(pa.array(one)),
+                               "item": names.dictionary.take(pa.array(other)), "value": sums})
 
 
 def compare_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFrame:

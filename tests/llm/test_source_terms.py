@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tabflow.llm import source_terms as st
@@ -50,8 +51,20 @@ def plain_comparison(rows, min_docs=10, top=10):
     return sorted(out)
 
 
-def test_differences_equal_a_plain_count(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(st, "WORDS_HELD", 50)
+def test_counts_passed_on_in_parts_add_up(monkeypatch):
+    monkeypatch.setattr(st, "WORDS_HELD", 3)
+    texts = ["b a a", "a c", "", "é d a", "E e"]
+    batch = pa.record_batch({"lang": ["en"] * 5, "source": ["s", "s", "s", "t", "t"], "text": texts})
+    parts = list(st.count_words(iter([batch, batch])))
+    sums = Counter()
+    for r in pa.Table.from_batches(parts).to_pylist():
+        sums[r["source"], r["term"]] += np.array([r["count"], r["docs"]])
+    assert len(parts) > 2 and {k: tuple(v) for k, v in sums.items()} == {
+        ("s", "a"): (6, 4), ("s", "b"): (2, 2), ("s", "c"): (2, 2), ("t", "a"): (2, 2), ("t", "d"): (2, 2),
+        ("t", "e"): (4, 2), ("t", "é"): (2, 2)}
+
+
+def test_differences_equal_a_plain_count(spark, tmp_path):
     rng = np.random.default_rng(5)
     pool = ["The", "the", "Éa", "éa", "naïve", "x y", "b-c", "_d_", "e1f", "İ", "\U0001f600z"]
     pool += [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60)]
