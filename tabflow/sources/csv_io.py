@@ -1,7 +1,8 @@
 """CSV sinks and the reader of prepared splits.
 
 Spark writes one CSV part file per task (no ``coalesce(1)``), with a header in each
-part, quotes doubled inside quoted fields, and an empty field for NULL.  Doubles
+part, quotes doubled inside quoted fields, an empty field for NULL and a quoted one for
+an empty text.  Doubles
 are written with the shortest text that parses back to the same value, so a round
 trip keeps every bit.  Column names are written and read case-sensitively, since
 prepared feature names may differ only in case.
@@ -22,6 +23,9 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "",
                "encoding": "UTF-8", "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# A reader takes both an empty field and a quoted empty one for the null text if that is empty.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0null\0", "emptyValue": ""}
+
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Overwrite ``path`` with the rows as CSV with a header line and no index column."""
@@ -42,7 +46,7 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """Read CSV written by ``write_csv`` back with the given types, by position."""
     require_path(spark, path, "CSV folder")
-    return (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    return (spark.read.options(**READ_OPTIONS).option("mode", "FAILFAST")
             .option("enforceSchema", "true").option("pathGlobFilter", "*.csv")
             .schema(schema).csv(path))
 

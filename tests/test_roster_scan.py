@@ -31,6 +31,13 @@ def test_fields_keep_their_exact_text(scan):
     assert broken == {}
 
 
+def test_one_return_ends_a_line_and_suffixes_are_no_numbers(scan):
+    rows, broken = scan("1,a,2\r\r", "1,2,b\r\r", "7,x, 1.5e1 ", "8,y,-Infinity", "9,z,5d", "9,z,1e", "9.0,z,1")
+    assert rows == {1: (1, "a", 2.0), 3: (7, "x", 15.0), 4: (8, "y", float("-inf"))}
+    assert set(broken.values()) == {"unparsable_value"} and set(broken) == {2, 5, 6, 7}
+    assert scan("1,2.5,b\r\r", header="id,fare,name")[0] == {1: (1, "b\r", 2.5)}
+
+
 def test_broken_lines_are_quarantined(scan):
     rows, broken = scan("1,a", "1,a,2,3", "x,a,2", "7,ok,1")
     assert rows == {4: (7, "ok", 1.0)}
