@@ -22,6 +22,7 @@ class FittedColumns:
 
     numeric: list[tuple[str, float | None, float]] = field(default_factory=list)
     categorical: list[tuple[str, list[str]]] = field(default_factory=list)
+    shares: list[list[float]] = field(default_factory=list)   # of the train rows with each category
 
     def feature_names(self) -> list[str]:
         names = [f"num__{c}" for c, _, _ in self.numeric]
@@ -74,12 +75,14 @@ class FittedColumns:
             "mean DOUBLE, std DOUBLE, category STRING")
 
     def to_json(self) -> str:
-        return json.dumps({"numeric": self.numeric, "categorical": self.categorical})
+        return json.dumps({"numeric": self.numeric, "categorical": self.categorical,
+                           "shares": self.shares})
 
     @classmethod
     def from_json(cls, text: str) -> "FittedColumns":
         d = json.loads(text)
-        return cls([tuple(x) for x in d["numeric"]], [(c, list(v)) for c, v in d["categorical"]])
+        return cls([tuple(x) for x in d["numeric"]], [(c, list(v)) for c, v in d["categorical"]],
+                   d["shares"])
 
 
 def scaler_stats(train: DataFrame, columns) -> list[tuple[str, float | None, float]]:
@@ -99,18 +102,23 @@ def scaler_stats(train: DataFrame, columns) -> list[tuple[str, float | None, flo
     return out
 
 
-def vocabularies(train: DataFrame, columns):
-    """Sorted distinct non-null values of each column; every value becomes an output column."""
-    return [(c, sorted(r[0] for r in train.where(F.col(c).isNotNull()).select(c).distinct()
-                       .collect())) for c in columns]
+def category_shares(train: DataFrame, columns) -> list[tuple[str, dict[str, float]]]:
+    """Distinct non-null values of each column in order, with the share of all rows that have each."""
+    out = []
+    for c in columns:
+        counts = {r[0]: r["count"] for r in train.groupBy(c).count().collect()}
+        total = sum(counts.values())
+        out.append((c, {v: counts[v] / total for v in sorted(v for v in counts if v is not None)}))
+    return out
 
 
 def fit_columns(train: DataFrame, numeric, categorical) -> FittedColumns:
     """Fit the column transform on train rows, for the configured columns that exist."""
     present = set(train.columns)
-    return FittedColumns(
-        scaler_stats(train, [c for c in numeric if c in present]),
-        vocabularies(train, [c for c in categorical if c in present]))
+    shares = category_shares(train, [c for c in categorical if c in present])
+    return FittedColumns(scaler_stats(train, [c for c in numeric if c in present]),
+                         [(c, list(found)) for c, found in shares],
+                         [list(found.values()) for _, found in shares])
 
 
 def standard_scale_long(records: DataFrame, fitted: FittedColumns, key: str,

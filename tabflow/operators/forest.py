@@ -36,7 +36,9 @@ from pyspark.sql import functions as F
 from tabflow.session import path_exists, read_text, require_path, write_text
 
 SPARK_MAX_DEPTH = 30
-ROWS_PER_FIT_PARTITION = 7_000
+ROWS_PER_FIT_PARTITION = 7_000          # of small tables, so that all cores take part
+VALUES_PER_FIT_PARTITION = 12_000_000   # of large ones: about 100 MB of doubles
+SPREAD_PARTITIONS = 64                  # up to here partitions hold few rows
 CONCURRENT_FITS = 8   # forests fitted side by side in a cross-validation
 
 
@@ -78,11 +80,17 @@ def model_input(df: DataFrame, columns: list[str]) -> DataFrame:
                        else F.col(c) for c in df.columns])
 
 
+def fit_partitions(n_rows: int, n_columns: int) -> int:
+    """Partitions of a training table, by its size alone."""
+    spread = min(math.ceil(n_rows / ROWS_PER_FIT_PARTITION), SPREAD_PARTITIONS)
+    return max(1, spread, math.ceil(n_rows * n_columns / VALUES_PER_FIT_PARTITION))
+
+
 def training_frame(df: DataFrame, key: str, label: str, columns: list[str], n_rows: int,
                    extra: list[str] = ()) -> DataFrame:
     """Rows ready to fit: label as double, persisted, and partitioned by their number alone,
     so the same rows give the same forest on any cluster."""
-    parts = max(1, math.ceil(n_rows / ROWS_PER_FIT_PARTITION))
+    parts = fit_partitions(n_rows, len(columns))
     frame = model_input(df.select(key, F.col(label).cast("double").alias("label"), *extra,
                                   *columns), columns)
     return frame.repartition(parts, key).sortWithinPartitions(key).persist(
@@ -126,14 +134,21 @@ def importances(model: PipelineModel, names: list[str], top: int = 15) -> list[t
     return [(i + 1, n, float(v)) for i, (n, v) in enumerate(ranked)]
 
 
-def save_model(spark: SparkSession, model: PipelineModel, names: list[str], path: str) -> str:
+def save_model(spark: SparkSession, model: PipelineModel, names: list[str], path: str,
+               beside: dict[str, str | DataFrame] | None = None) -> str:
     """Save the fitted pipeline with its ordered feature names as the latest model of ``path``.
 
     Every model gets a folder of its own, so a job that scores with the one before is not
-    disturbed.  Returns that folder.
+    disturbed.  ``beside`` holds further texts and tables of the model, by name.  The feature
+    names are written last and mark a complete model.  Returns the folder.
     """
     version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     model.write().save(f"{version}/model")
+    for name, part in (beside or {}).items():
+        if isinstance(part, DataFrame):
+            part.write.parquet(f"{version}/{name}")
+        else:
+            write_text(spark, f"{version}/{name}", part)
     write_text(spark, f"{version}/features.json", json.dumps(names))
     return version
 

@@ -14,6 +14,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabflow.session import new_output_dir
+
+ROW_BITS = 33   # of monotonically_increasing_id that count the rows of a partition
+
 
 def hex_digits_for(n_rows: int, rows_per_bucket: int = 200_000, max_digits: int = 6) -> int:
     """Hash-prefix length so that a bucket holds about ``rows_per_bucket`` rows."""
@@ -70,3 +74,22 @@ def prefix_sums_below(df: DataFrame, part_cols: list[str], order_col: str,
         out = out.withColumn(
             f"below_{v}", F.col(f"_o_{v}") + F.coalesce(F.sum(v).over(within), F.lit(0)))
     return out.drop("_b", *[f"_o_{v}" for v in value_cols])
+
+
+def numbered(df: DataFrame, group: str, order_cols: list[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0, and the ``size`` of the group.
+
+    Rows are sorted over the whole cluster and saved with their place in their partition.  Counting
+    what each partition holds of a group turns places into positions, so a group may be larger than
+    any task.  ``group`` must not be null.  The table is read twice; save it first if it is costly.
+    """
+    out = new_output_dir(df.sparkSession, "numbered")
+    (df.repartitionByRange(group, *order_cols).sortWithinPartitions(group, *order_cols)
+     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(out))
+    rows = df.sparkSession.read.parquet(out).withColumn("_part", F.shiftright("_row", ROW_BITS))
+    whole = Window.partitionBy(group)
+    parts = rows.groupBy(group, "_part").agg(F.min("_row").alias("_first"), F.count("*").alias("_n")).select(
+        group, "_part", F.sum("_n").over(whole).alias("size"),
+        (F.sum("_n").over(whole.orderBy("_part")) - F.col("_n") - F.col("_first")).alias("_shift"))
+    return rows.join(parts, [group, "_part"]).withColumn(
+        "position", F.col("_row") + F.col("_shift")).drop("_row", "_part", "_shift")

@@ -10,6 +10,8 @@ passenger table, the fitted forests, the grid search — is built once per sessi
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +23,14 @@ from tabflow.operators import requests as rq
 from tabflow.operators.features import one_hot_long, standard_scale_long
 from tabflow.operators.quantiles import approx_quartiles as approx_q
 from tabflow.operators.split import stratified_folds, stratified_split
+from tabflow.plans import incoming
 from tabflow.plans import prepare as prep
 from tabflow.plans import training as tr
 from tabflow.plans.shared import memo, norm, version
-from tabflow.session import lasting_root, new_output_dir, path_exists
+from tabflow.plans.wide_forest import fit_wide_forest
+from tabflow.session import lasting_root, new_output_dir
 from tabflow.sources.csv_io import load_labelled_splits as read_splits
+from tabflow.sources.csv_import import import_csv
 from tabflow.sources.csv_io import read_csv, write_csv
 from tabflow.sources.roster import ScanResult, scan_lines, split_scan
 from tabflow.sources.tables import read_table
@@ -37,6 +42,10 @@ DISTRIBUTION_COLUMNS = ["age", "fare", "sibsp", "parch"]
 CROSSTAB_COLUMNS = ["sex", "pclass", "embarked"]
 DEFAULT_FOREST = fo.ForestSettings(100, None, 2, 1, 42)
 FIXED_FOREST = fo.ForestSettings(100, 10, 2, 1, 42)
+WIDE_COLUMNS = ["ticket", "cabin"]
+# When the saved forest was trained, and from when on records judge a retrained one.
+TRAINED_AT = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+JUDGED_FROM = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
 
 
 # ---------------------------------------------------------------- inputs
@@ -143,6 +152,11 @@ def scan_roster(spark: SparkSession, tables_dir: str) -> ScanResult:
     return result
 
 
+def import_csv_exports(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Load CSV files at a path into one typed table; returns type and missing values of each column."""
+    return import_csv(spark, csv_path).columns
+
+
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of the roster exports; broken lines are written to a quarantine table."""
     return scan_roster(spark, tables_dir).rows
@@ -158,6 +172,13 @@ def prepare_incoming_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                         saved.columns.as_map().alias("features"))
 
 
+def prepare_incoming_records_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the features of scanned roster records have moved from the training data."""
+    prepared = prepared_voyagers(spark, tables_dir)
+    saved = prep.Preparation.load(spark, f"{prepared.out_dir}/preparation.json")
+    return incoming.feature_drift(scan_roster(spark, tables_dir).rows, saved, SPEC)
+
+
 def csv_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw table as CSV and read it back."""
     path = new_output_dir(spark, "csv-sink") + "/voyagers"
@@ -350,6 +371,11 @@ def _models_dir(spark, tables_dir):
     return f"{lasting_root(spark)}/models-{crc32(norm(tables_dir).encode()):08x}"
 
 
+def saved_forest_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where retraining saves the fixed forest."""
+    return f"{_models_dir(spark, tables_dir)}/forest-fixed"
+
+
 def default_forest(spark: SparkSession, tables_dir: str):
     """The default forest (100 trees, unlimited depth, seed 42), its record and saved copy."""
     return memo(spark, ("forest-default", version(spark, tables_dir)), lambda: tr.train_and_evaluate(
@@ -449,14 +475,63 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, path: str) -> D
 
 
 def score_saved_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the test rows with the fixed forest that the last retraining saved.
+    """Score the test rows with the fixed forest that the last retraining saved."""
+    return score_with_saved_model(spark, tables_dir, saved_forest_path(spark, tables_dir))
 
-    Only a folder that never had a retraining run gets one first.
-    """
-    path = f"{_models_dir(spark, tables_dir)}/forest-fixed"
-    if not path_exists(spark, path):
-        fixed_forest(spark, tables_dir)
-    return score_with_saved_model(spark, tables_dir, path)
+
+def score_incoming_files(spark: SparkSession, tables_dir: str, csv_path: str) -> DataFrame:
+    """Predict survival for the raw records in the CSV files at a path, with the saved fixed forest."""
+    saved = incoming.SavedForest.load(spark, saved_forest_path(spark, tables_dir))
+    return incoming.score_csv_files(spark, csv_path, saved, SPEC, PASSENGER_SCHEMA)
+
+
+def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records by arrival time; those with the same key are copies of each other."""
+    return read_table(spark, tables_dir, "arrivals").dropDuplicates([SPEC.key])
+
+
+def model_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly quality of the saved fixed forest on records that arrived after its training."""
+    saved = incoming.SavedForest.load(spark, saved_forest_path(spark, tables_dir))
+    later = arrivals(spark, tables_dir).where(F.col("arrived_at") >= F.lit(TRAINED_AT))
+    return incoming.quality_by_week(later, saved, SPEC, "arrived_at")
+
+
+def retrain_on_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain the fixed forest with newly labelled records, and put the better one into service."""
+    saved = incoming.SavedForest.load(spark, saved_forest_path(spark, tables_dir))
+    labelled = arrivals(spark, tables_dir).where(F.col(SPEC.label).isNotNull())
+    earlier = labelled.where(F.col("arrived_at") < F.lit(JUDGED_FROM)).drop("arrived_at")
+    train = voyagers(spark, tables_dir).dropDuplicates([SPEC.key]).unionByName(earlier)
+    return incoming.retrain(spark, train, labelled.where(F.col("arrived_at") >= F.lit(JUDGED_FROM)), saved,
+                            SPEC, f"{_models_dir(spark, tables_dir)}/forest-current")
+
+
+def compare_training_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest records of the default, fixed and tuned forest; a job without one is run first."""
+    paths = []
+    for name, job in (("forest-default", default_forest), ("forest-fixed", fixed_forest),
+                      ("forest-tuned", tuning)):
+        paths.append(f"{_models_dir(spark, tables_dir)}/{name}")
+        try:
+            incoming.SavedForest.load(spark, paths[-1])
+        except FileNotFoundError:
+            job(spark, tables_dir)
+    return incoming.compare_runs(spark, paths)
+
+
+def train_wide_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the fixed forest with ticket and cabin as further categories, and compare it with the plain one."""
+    spec = replace(SPEC, drop_columns=tuple(c for c in SPEC.drop_columns if c not in WIDE_COLUMNS))
+    prepared = prep.prepare(voyagers(spark, tables_dir), spec)
+    forest, scored = fit_wide_forest(prepared, WIDE_COLUMNS, FIXED_FOREST)
+    forest.save(spark, f"{_models_dir(spark, tables_dir)}/forest-wide")
+    plain = fixed_forest(spark, tables_dir)[1].first()["f1_weighted"]
+    found = incoming.quality(scored.withColumn("model_name", F.lit("forest-wide")), ["model_name"])
+    counts = [F.lit(forest.counts[c]).cast("long").alias(f"{c}_categories") for c in WIDE_COLUMNS]
+    sizes = [F.lit(prepared.counts[c]).cast("long").alias(f"n_{c}") for c in ("train", "test")]
+    return found.select("model_name", *sizes, *counts, *incoming.QUALITY,
+                        (F.col("f1_weighted") - plain).alias("f1_change"))
 
 
 def grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,6 +80,13 @@ def run_record(trained: TrainedForest, metrics: dict) -> dict:
             "n_test": trained.n_test, "metrics": metrics, "fit_seconds": trained.fit_seconds}
 
 
+def input_example(prepared: PreparedData, rows: int = 3) -> list[dict[str, float | None]]:
+    """Prepared features of the test rows with the lowest keys: what the model takes as input."""
+    columns = prepared.preparation.columns.column_names()
+    found = prepared.split("test").orderBy(prepared.spec.key, *columns).select(*columns).limit(rows)
+    return [dict(zip(prepared.feature_names, row)) for row in found.collect()]
+
+
 RECORD_SCHEMA = (
     "model_name STRING, n_estimators INT, max_depth INT, features ARRAY<STRING>, "
     "n_train BIGINT, n_test BIGINT, accuracy DOUBLE, precision_weighted DOUBLE, "
@@ -98,10 +105,11 @@ def train_and_evaluate(spark: SparkSession, prepared: PreparedData,
             raise ValueError(f"label column {s.label!r} missing from the {split_name} rows")
     trained = fit_forest(prepared, settings, name)
     metrics = split_metrics(prepared, trained, "test")
-    trained.path = fo.save_model(spark, trained.model, trained.feature_names,
-                                 f"{out_dir}/{name}")
-    record = run_record(trained, metrics)
-    write_text(spark, f"{trained.path}/run_record.json", json.dumps(record, indent=2))
+    trained.path = fo.save_model(
+        spark, trained.model, trained.feature_names, f"{out_dir}/{name}",
+        {"run_record.json": json.dumps(run_record(trained, metrics), indent=2),
+         "preparation.json": prepared.preparation.to_json(),
+         "input_example.json": json.dumps(input_example(prepared))})
     row = (name, settings.n_estimators, settings.max_depth, trained.feature_names,
            trained.n_train, trained.n_test, metrics["accuracy"], metrics["precision_weighted"],
            metrics["recall_weighted"], metrics["f1_weighted"], metrics["roc_auc"],
