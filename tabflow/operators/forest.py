@@ -27,7 +27,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -173,27 +173,47 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]
     return PipelineModel.load(model_path), json.loads(read_text(spark, names_path))
 
 
+def first_trees(spark: SparkSession, model: PipelineModel, count: int) -> PipelineModel:
+    """The model with only its first ``count`` trees: a smaller forest that needs no fit of its own."""
+    forest, sc = forest_of(model), spark.sparkContext
+    trees, java = forest._java_obj.trees(), sc._jvm.org.apache.spark.ml.classification
+    kept = sc._gateway.new_array(java.DecisionTreeClassificationModel, count)
+    for k in range(count):
+        kept[k] = trees[k]
+    small = RandomForestClassificationModel(java.RandomForestClassificationModel(
+        f"{forest.uid}-{count}", kept, forest.numFeatures, forest.numClasses))
+    for name in ("featuresCol", "predictionCol", "probabilityCol", "rawPredictionCol"):
+        small.set(small.getParam(name), forest.getOrDefault(name))
+    return PipelineModel([*model.stages[:-1], small])
+
+
 def cross_validate(train: DataFrame, columns: list[str], candidates: dict[int, ForestSettings],
                    folds: int, metric, parallelism: int = CONCURRENT_FITS) -> list[tuple]:
     """(candidate_id, fold, n_valid, score) for every candidate and fold.
 
-    ``train`` holds ``label``, ``fold`` and the feature columns.  Each distinct
-    effective setting is fitted once per fold; fits run concurrently from driver
-    threads, each of them a distributed MLlib job.  ``metric(predictions)`` turns a
-    scored held-out fold into a number.
+    ``train`` holds ``label``, ``fold`` and the feature columns.  Candidates that differ only in their
+    number of trees share one fit per fold, of the largest forest; smaller ones are its first trees.
+    Fits run concurrently from driver threads, each of them a distributed MLlib job.
+    ``metric(predictions)`` turns a scored held-out fold into a number.
     """
-    distinct = sorted({s.effective(): s for s in candidates.values()}.items())
+    spark = train.sparkSession
+    shared: dict[tuple, set[int]] = {}
+    for s in candidates.values():
+        shared.setdefault(s.effective()[1:], set()).add(s.n_estimators)
+    largest = {s.effective()[1:]: s for s in sorted(candidates.values(), key=lambda s: s.n_estimators)}
     sizes = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
     # Largest fits first, so the slowest ones do not start last.
-    tasks = sorted(((eff, s, k) for eff, s in distinct for k in range(folds)),
-                   key=lambda t: (-t[1].n_estimators * t[1].depth, t[0], t[2]))
+    tasks = sorted(((key, k) for key in shared for k in range(folds)),
+                   key=lambda t: (-largest[t[0]].n_estimators * largest[t[0]].depth, t))
 
     def run(task):
-        eff, s, k = task
-        model = fit(train.where(F.col("fold") != k), columns, s)
-        return eff, k, metric(score(model, train.where(F.col("fold") == k), columns))
+        key, k = task
+        model = fit(train.where(F.col("fold") != k), columns, largest[key])
+        held_out = train.where(F.col("fold") == k)
+        return {(n, *key, k): metric(score(first_trees(spark, model, n), held_out, columns))
+                for n in shared[key]}
 
     with ThreadPoolExecutor(parallelism) as pool:
-        results = {(eff, k): m for eff, k, m in pool.map(run, tasks)}
-    return [(cid, k, sizes.get(k, 0), results[(s.effective(), k)])
+        results = {k: v for found in pool.map(run, tasks) for k, v in found.items()}
+    return [(cid, k, sizes.get(k, 0), results[(*s.effective(), k)])
             for cid, s in sorted(candidates.items()) for k in range(folds)]
