@@ -75,7 +75,8 @@ def append_outcomes(requests: DataFrame, model: PipelineModel, names: list[str],
 
     Requests are scored in bulk, so each one's latency is its share of the time the batch
     took.  ``started_at`` lies before each request by as long as this session had run.  The
-    readings are those of the machine that runs the job, at the batch's end.
+    readings are those of the machine that runs the job, at the batch's end.  Each batch has a
+    partition of its own, so its rows are found without reading the rest of the log.
     """
     spark, started = requests.sparkSession, time.time()
     scored = new_output_dir(spark, "scored-outcomes")
@@ -83,10 +84,9 @@ def append_outcomes(requests: DataFrame, model: PipelineModel, names: list[str],
     scored = spark.read.parquet(scored)
     latency = (time.time() - started) / max(scored.count(), 1)
     cpu, memory = host_readings()
-    uptime, batch = time.time() - spark.sparkContext.startTime / 1000, uuid.uuid4().hex
+    uptime, batch = time.time() - spark.sparkContext.startTime / 1000, f"run-{uuid.uuid4().hex}"
     rows = scored.withColumns({
         "started_at": F.timestamp_micros(F.unix_micros("ts") - int(uptime * 1e6)),
-        "latency_s": F.lit(latency), "cpu_percent": F.lit(cpu), "memory_percent": F.lit(memory),
-        "batch": F.lit(batch)})
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).where(F.col("batch") == batch)
+        "latency_s": F.lit(latency), "cpu_percent": F.lit(cpu), "memory_percent": F.lit(memory)})
+    rows.write.parquet(f"{path}/batch={batch}")
+    return spark.read.schema(rows.schema).parquet(f"{path}/batch={batch}")

@@ -653,7 +653,7 @@ def scored_request_log(spark: SparkSession, tables_dir: str, path: str) -> DataF
 
 def request_outcome_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A serving log of scored requests, which the monitoring jobs can read."""
-    path = f"{lasting_root(spark)}/request-log"
+    path = f"{lasting_root(spark)}/serving-log"
     return scored_request_log(spark, tables_dir, path).select(
         "request_id", "ts", "instance", "model_loaded", "status", "class_name", "confidence",
         "feature_count")
@@ -661,7 +661,7 @@ def request_outcome_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monitor_scored_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and log the requests, then compute the serving metrics from those log rows."""
-    path = f"{lasting_root(spark)}/request-log"
+    path = f"{lasting_root(spark)}/serving-log"
     return monitor.monitor_request_log(scored_request_log(spark, tables_dir, path))
 
 
@@ -726,6 +726,17 @@ def metric_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current_metrics(spark, out)
 
 
+def metric_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the serving log through the snapshot query; return the series as it is then."""
+    from tabflow.streaming.snapshots import read_snapshots, start_snapshot_stream
+    from tabflow.streaming.sources import stream_table
+    from tabflow.sources.tables import table_path
+    out = new_output_dir(spark, "metric-snapshots")
+    log = stream_table(spark, table_path(tables_dir, "request_log"))
+    start_snapshot_stream(log, out, f"{out}/_checkpoint").awaitTermination()
+    return read_snapshots(spark, out)
+
+
 def metric_increments_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the serving log through the five-second increment query; return the
     closed windows it appended."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tabflow.operators import monitor
 from tabflow.plans import table_jobs as jobs
 from tabflow.sources.tables import table_path
 from tabflow.streaming.metrics import read_current_metrics, start_metric_stream
+from tabflow.streaming.snapshots import read_snapshots, start_snapshot_stream
 from tabflow.streaming.sources import stream_table
 
 
@@ -50,6 +52,24 @@ def test_metric_stream_restart_equals_batch(spark, odd_dir, log_parts, tmp_path)
     assert rows_of(got, cols) == rows_of(want, cols)
 
 
+def test_running_snapshots_equal_batch_in_any_order(spark, odd_dir, tmp_path):
+    table = pq.read_table(table_path(odd_dir, "request_log"))
+    log = table.to_pandas().sample(frac=1, random_state=3)
+    log.loc[log.request_id % 50 == 0, "ts"] -= pd.Timedelta(days=9)
+    folder, out = tmp_path / "log", str(tmp_path / "out")
+    folder.mkdir()
+    third = len(log) // 3
+    parts = [log.iloc[:third], log.iloc[third - 200:2 * third], log.iloc[2 * third:], log.iloc[:5]]
+    for k, part in enumerate(parts):  # a new run after each part, and some rows come twice
+        _write(str(folder), f"part-{k}.parquet", part, table.schema)
+        start_snapshot_stream(stream_table(spark, str(folder)), out, str(tmp_path / "state")).awaitTermination()
+        if k == 0:
+            assert read_snapshots(spark, out).count() > 0
+    got = [r.asDict() for r in read_snapshots(spark, out).collect()]
+    want = monitor.metric_snapshots(spark.read.parquet(str(folder)))
+    assert rows_of(got, want.columns) == rows_of([r.asDict() for r in want.collect()], want.columns)
+
+
 def test_snapshot_laws(spark, odd_dir):
     snaps = jobs.metric_snapshots(spark, odd_dir).orderBy("instance", "window_start").collect()
     final = {r.instance: r for r in jobs.monitor_request_log(spark, odd_dir).collect()}
