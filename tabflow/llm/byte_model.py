@@ -37,7 +37,7 @@ WORD_COUNTS = pa.schema([("word", pa.binary()), ("n", pa.int64())])
 ARCS = pa.schema([("arc", pa.int64()), ("n", pa.int64()), ("uses", pa.int64())])
 PARTIAL = pa.schema([("row", pa.int64()), ("word", pa.binary()), ("arc", pa.int64()),
                      ("times", pa.int64()), ("tokens", pa.int64()), ("known", pa.int64()),
-                     ("base", pa.float64()), ("score", pa.float64())])
+                     ("base", pa.float64()), ("score", pa.float64()), ("train", pa.bool_())])
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -225,7 +225,7 @@ def _sum_held(numbers, base, costs):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_count, (arcs, cost) = np.append(base.value, 0.0), costs.value
-        ids, common, spelled = [], [], []
+        ids, keys, train, common, spelled = [], [], [], [], []
         rare = {"row": [], "word": [], "times": []}
 
         def flush():
@@ -236,7 +236,7 @@ def _sum_held(numbers, base, costs):
             wanted, which = found.dictionary.to_numpy(), found.indices.to_numpy()
             held, at = Trie._find(arcs, wanted)
             each = np.where(held, cost[at], 0.0) if len(arcs) else np.zeros(len(wanted))
-            sums = {"row": row, "tokens": tokens,
+            sums = {"row": row, "tokens": tokens, "train": train,
                     "known": np.bincount(doc[word >= 0], minlength=len(ids)),
                     "base": np.bincount(doc, by_count[word]),
                     "score": np.add.reduceat(each[which], np.cumsum(size) - size)}
@@ -245,16 +245,19 @@ def _sum_held(numbers, base, costs):
             pairs, times = np.unique(place << 32 | which[asked], return_counts=True)
             others = {"row": row[pairs >> 32], "arc": wanted[pairs & 0xFFFFFFFF], "times": times}
             for columns in (sums, rare, others):
-                yield pa.record_batch([
+                key = pa.array(keys, key_type) if columns is sums else pa.nulls(len(columns["row"]), key_type)
+                yield pa.record_batch([*(
                     pa.array(columns[f.name], f.type) if f.name in columns
-                    else pa.nulls(len(columns["row"]), f.type) for f in PARTIAL], schema=PARTIAL)
-            for part in (ids, common, spelled, *rare.values()):
+                    else pa.nulls(len(columns["row"]), f.type) for f in PARTIAL), key],
+                    [*PARTIAL.names, "id"])
+            for part in (ids, keys, train, common, spelled, *rare.values()):
                 part.clear()
 
-        size = 0
+        size, key_type = 0, None
         for batch in batches:
-            for row, text in zip(*(batch.column(c).to_pylist() for c in ("row", "text")),
-                                 strict=True):
+            key_type = batch.schema.field("id").type
+            for row, key, use, text in zip(*(batch.column(c).to_pylist() for c in (
+                    "row", "id", "train", "text")), strict=True):
                 words = tokens_of(text)
                 spelled.append(_arcs_of(words))
                 words.append(END)
@@ -265,6 +268,8 @@ def _sum_held(numbers, base, costs):
                 rare["word"] += others
                 rare["times"] += others.values()
                 ids.append(row)
+                keys.append(key)
+                train.append(use)
                 size += len(spelled[-1])
                 if size > BYTES_AT_ONCE:
                     yield from flush()
@@ -290,8 +295,7 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     share = spark.sparkContext.broadcast
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                       F.col(text_col).alias("text"),
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(train, F.lit(False)).alias("train"))
     words = saved(rows.select("text", "train").mapInArrow(_count_words, "word binary, n long")
                   .groupBy("word").agg(F.sum("n").alias("n")), "byte-model")
@@ -309,11 +313,13 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id",
     least = _most_used(costs)
     held = costs.where(F.col("level") >= least).select("arc", "cost").toArrow().sort_by("arc")
 
-    parts = saved(rows.select("row", "text").mapInArrow(
+    # Rows are numbered in one reading alone: another one may split the files differently.
+    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "id", "train", "text")
+    parts = saved(numbered.mapInArrow(
         _sum_held(share(numbers), share(top.column("base").to_numpy()),
                   share(tuple(held.column(c).to_numpy() for c in ("arc", "cost")))),
         "row long, word binary, arc long, times long, tokens long, known long, base double, "
-        "score double"), "byte-model")
+        f"score double, train boolean, id {docs.schema[id_col].dataType.simpleString()}"), "byte-model")
     times, none = F.col("times"), F.lit(0).cast("long")
     rare = (parts.where("word is not null").select("row", "word", "times").join(counted, "word")
             .select("row", none.alias("tokens"), F.when(F.col("n") > 0, times).otherwise(0)
@@ -326,7 +332,7 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id",
     sums = (parts.where("tokens is not null").select("row", "tokens", "known", "base", "score")
             .union(rare).union(others).groupBy("row")
             .agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score"))))
-    return (rows.select("row", "id", "train").join(sums, "row")
+    return (parts.where("tokens is not null").select("row", "id", "train").join(sums, "row")
             .select(F.col("id").alias(id_col), (~F.col("train")).alias("held_out"),
                     F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
                     F.lit(tokens).cast("long").alias("train_tokens"),

@@ -22,6 +22,8 @@ SIBLINGS = tuple(frozenset(s.split()) for s in
 #: Elements that no end tag of an outer inline element can close.
 SCOPES = frozenset("table ul ol dl article main section aside nav header footer body".split())
 
+ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 p dt".split())
+
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*>?|"""
                  r"""<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]{0,4000}"|'[^']{0,4000}'|[^>])*+)>?""",
                  re.DOTALL)
@@ -39,8 +41,12 @@ class Block(NamedTuple):
 
 
 def _element(tag: str, attributes: str) -> str:
-    """An element as a step of a path: its tag, and its class, id and role names."""
-    names = {n for _, *values in NAMES.findall(attributes) for v in values
+    """An element as a step of a path: its tag, and its class, id and role names.
+
+    The id of a title or paragraph is left out: it is an anchor that says what the text is about.
+    """
+    names = {n for kind, *values in NAMES.findall(attributes) for v in values
+             if tag not in ANCHORS or kind.lower() != "id"
              for n in unescape(v).lower().replace("/", " ").split()} if attributes else ()
     hidden = ["hidden"] if attributes and HIDDEN.search(attributes) else []
     return ".".join([tag, *sorted(names), *hidden])

@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tabflow.llm.storage import saved
 
@@ -43,11 +44,29 @@ def _encoding(path: str) -> tiktoken.Encoding:
                              special_tokens={END_MARKER: len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def _patient_encoding(path: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def encode(text: str, vocabulary: str) -> np.ndarray:
+    """Token ids of a whole text.
+
+    The fast encoder gives up on about a million white-space characters in a row.  Such a text goes to
+    a slower one, which reads the same vocabulary from the JSON file beside the rank file.
+    """
+    try:
+        return _encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient_encoding(vocabulary).encode(text, add_special_tokens=False).ids)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise whole documents and cut those that are too long for one sequence.
 
-    ``vocabulary`` is the path of a byte-pair rank file on every machine.  Each document ends
+    ``vocabulary`` is the path of a byte-pair rank file on every machine, with the same vocabulary in a
+    JSON file beside it.  Each document ends
     with ``end_id``.  Returns one row per piece: the document's id, ``piece`` (from 0),
     ``start`` (ids of the document before it), ``length`` and ``ids`` (little-endian unsigned
     32-bit integers).  The first piece of a long document takes what does not fill a
@@ -60,13 +79,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: i
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(vocabulary).encode_to_numpy
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
                 rows, pieces, starts, lengths, ids = [], [], [], [], []
                 for row, text in enumerate(part.column("text").to_pylist()):
-                    found = np.append(encode(text or "", allowed_special="all"), end_id)
+                    found = np.append(encode(text or "", vocabulary), end_id)
                     found = found.astype("<u4")
                     begin, end, piece = 0, len(found) % length or length, 0
                     while begin < len(found):

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.llm.html_blocks import Block, read_blocks
-from tabflow.llm.storage import saved
+from tabflow.llm.storage import free_name, saved
 
 SAMPLE_PAGES = 8      # different pages of a host that its readable wrapper is inferred from
 LONGEST_GROUP = 6     # blocks that may repeat as one group
@@ -37,32 +37,53 @@ ARTICLE = frozenset("article main".split())
 #: Elements that never hold the main text, wherever they stand.
 ASIDE = frozenset("""head nav footer aside form button select menu dialog noscript template object
 svg canvas audio video""".split())
-#: Parts of class and id names of what surrounds an article.
+#: Words in class and id names of what surrounds an article.
 SURROUNDINGS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo
 promotion banner cookie cookies consent gdpr notice notices alert popup modal overlay newsletter
 subscribe signup login sidebar sidebars rail widget widgets menu menus nav navbar navigation
 breadcrumb breadcrumbs pagination pager header masthead topbar footer copyright comment comments
 disqus respond reply replies discussion share sharing social related recommended recommendations
 hidden toolbar search""".split())
+#: Words that may stand beside them, as in "sidebar-left"; any other changes the meaning, as in
+#: "no-sidebar" and "related-work".
+PARTS = frozenset("""area bar block body bottom box btn button buttons card cards column container content
+desktop fixed footer form global group header icons inline inner item items left link links list main mobile
+module outer panel post posts primary right secondary section site slot title top unit wrap wrapper""".split())
 WORDS = re.compile(r"[a-z]+")
 TITLES = frozenset("h1 h2".split())
 
 
+def is_surrounding(name: str) -> bool:
+    """Whether a class or id names something around an article."""
+    words = set(WORDS.findall(name))
+    return bool(words & SURROUNDINGS) and words <= SURROUNDINGS | PARTS
+
+
+def is_article(tag: str, names: list[str]) -> bool:
+    """Whether an element holds main text; reader comments are often articles of their own."""
+    return (tag in ARTICLE or "main" in names) and not any(map(is_surrounding, names))
+
+
 @lru_cache(maxsize=1 << 14)
 def place_of(path: str) -> str:
-    """Where a path leads: into an ``article``, the ``body`` beside it, or the ``frame``."""
-    place = "body"
-    for step in path.split("/"):
-        tag, _, names = step.partition(".")
-        if tag in ASIDE or (tag == "header" and place == "body"):
+    """Where a path leads: into an ``article``, the ``body`` beside it, or the ``frame``.
+
+    Elements around an article are often named after what else they hold, or are a form for the
+    whole page.  So there only plain names count, such as "sidebar", and forms do not.
+    """
+    steps = [(tag, names.split(".") if names else []) for tag, _, names in (
+        step.partition(".") for step in path.split("/"))]
+    first = next((k for k, step in enumerate(steps) if is_article(*step)), None)
+    for k, (tag, names) in enumerate(steps):
+        outside = first is not None and k < first
+        if "hidden" in names or tag in ASIDE and not (outside and tag == "form"):
+            return "frame"
+        if tag == "header" and (first is None or outside):
             return "frame"
-        main = tag in ARTICLE or "main" in names.split(".")
-        if main:
-            place = "article"
-        if "hidden" in names.split(".") or (not main and tag not in ("html", "body") and
-                                            SURROUNDINGS.intersection(WORDS.findall(names))):
+        if tag not in ("html", "body") and any(
+                name in SURROUNDINGS if outside else is_surrounding(name) for name in names):
             return "frame"
-    return place
+    return "body" if first is None else "article"
 
 
 @lru_cache(maxsize=1 << 14)
@@ -287,8 +308,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
             out.append(main_text(read_blocks(page), known[template]))
         return pa.array(out, pa.string())
 
-    found = templates.select(F.col("host").alias("template_host"),
-                             F.col("template").alias("page_template"))
-    return (pages.join(found, _host(url_col) == F.col("template_host"), "left")
-            .withColumn("text", read(F.col(html_col), F.col("page_template")))
-            .drop("template_host", "page_template"))
+    host, template = free_name(pages, "template_host"), free_name(pages, "page_template")
+    found = templates.select(F.col("host").alias(host), F.col("template").alias(template))
+    return (pages.join(found, _host(url_col) == F.col(host), "left")
+            .withColumn("text", read(F.col(html_col), F.col(template))).drop(host, template))

@@ -13,12 +13,12 @@ meet, and a longer prefix asks for more than one shared shingle (see ``_prefix``
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tabflow.llm.components import connected_components
 from tabflow.llm.storage import saved
@@ -49,7 +49,7 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    hashed = np.fromiter(map(crc32, words), np.uint64, len(words))
+    hashed = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(width, len(words))
     total = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):

@@ -22,3 +22,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def fold(doc_id: str, folds: int) -> Column:
     """A stable fold number of a document: the checksum of its id's decimal text."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """A column name that the table does not have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -41,6 +41,17 @@ def test_pieces_hold_every_token_once(spark, tokenizer_dir):
     assert max(ends.values()) <= 64
 
 
+def test_long_white_space_is_tokenised(spark, tokenizer_dir):
+    # made-up texts
+    texts = ["a" + " " * 2_000_000 + "b", "x" + "\n" * 2_000_000, "plain text"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = token_pieces(frame, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")).collect()
+    whole = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    for k, text in enumerate(texts):
+        ids = b"".join(p["ids"] for p in sorted(pieces, key=lambda p: p["piece"]) if p["doc_id"] == k)
+        assert np.frombuffer(ids, "<u4").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_local_search_fills_sequences():
     sizes = np.random.default_rng(1).integers(1, 900, 2000)
     sequence, offset = pack_lengths(sizes, 1000)
@@ -83,6 +94,22 @@ def test_repeated_notice_inside_an_article(spark):
     assert got == {k: f"Title {k}\nText {k}\nAlso {k}" for k in range(5)}
 
 
+def test_layout_names_do_not_hide_articles(spark):
+    # made-up pages
+    wanted = "<h2 id=search-algorithms>Searching</h2><section id=related-work><p id=notice>Text</p></section>"
+    extra = "<div class='share-buttons'>Share</div><article class=comment-body><p>Nice!</article>"
+    around = ["<div class='page with-sidebar'><article>{}</article></div>", "<form><article>{}</article></form>",
+              "<div class='no-sidebar has-header'><main>{}</main></div>", "<div id=sidebar-left><main>{}</main></div>",
+              "<article class='post no-comments'>{}</article><div class=comments><article>Me too</article></div>"]
+    rows = [(k, f"http://h{k}.example.com/", page.format(wanted + extra), "x", "y")
+            for k, page in enumerate(around)]
+    frame = spark.createDataFrame(
+        rows, "page_id long, url string, html string, page_template string, template_host string")
+    got = extract_main_text(frame).collect()
+    assert [r["text"] for r in sorted(got, key=lambda r: r["page_id"])] == ["Searching\nText"] * len(around)
+    assert {(r["page_template"], r["template_host"]) for r in got} == {("x", "y")}
+
+
 def test_notices_of_many_templates_on_one_host(spark):
     # made-up pages: twelve templates with a notice each, behind more than 400 blocks
     rows = [(k, "http://a.example.com/", f"<div class=text>{''.join(f'<p>Text {k} {n}' for n in range(401))}"

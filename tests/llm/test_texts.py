@@ -132,6 +132,29 @@ def test_similar_texts_equal_brute_force(spark):
     assert len(links) > 20 and len(shingles("a b c d e f")) == 2
 
 
+def test_words_with_equal_checksums_differ():
+    # made-up words that a 32-bit checksum cannot tell apart
+    one, other = "a b c d gnyijstj e f g h i", "a b c d etislvlf e f g h i"
+    assert len(np.intersect1d(shingles(one), shingles(other))) == 1
+    assert len(shingles("a b gnyijstj c d a b etislvlf c d")) == 6
+
+
+def test_scores_stay_with_their_documents_when_files_are_split_anew(spark, tmp_path):
+    rows = texts(np.random.default_rng(7), 200, 12)
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    frame.repartition(12).write.parquet(str(tmp_path / "docs"))
+    docs, name = spark.read.parquet(str(tmp_path / "docs")), "spark.sql.files.minPartitionNum"
+    want = {r["doc_id"]: r for r in score_documents(docs, F.col("doc_id") % 5 != 0).collect()}
+    lazy = score_documents(docs, F.col("doc_id") % 5 != 0)
+    spark.conf.set(name, "3")
+    try:
+        got = {r["doc_id"]: r for r in lazy.collect()}
+    finally:
+        spark.conf.unset(name)
+    assert got.keys() == want.keys() == {r[0] for r in rows}
+    assert all(np.allclose(got[k][3:], want[k][3:]) and got[k][:3] == want[k][:3] for k in got)
+
+
 def test_similar_texts_of_an_empty_table(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
