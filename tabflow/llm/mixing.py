@@ -5,21 +5,23 @@ fitting finds one factor for each source, language and topic, such that the weig
 have the wanted totals in all three.  A document is then kept with a probability
 proportional to its weight.
 
-Languages and topics are short lists given by the caller, while there may be any number of
-sources.  Their factors stay in a table: each pass of the fitting is one aggregation over the
-sources, and only totals by language and topic reach the driver.
+Languages and topics are short lists, while there may be any number of sources.  Their factors
+stay in a table: each pass of the fitting is one aggregation over the sources, and only totals by
+language and topic reach the driver.
 """
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.storage import saved
+from tabflow.llm.storage import free_name, saved
 
 OTHER = "other"
-LANGUAGES = ("en", "de", "fr", "es")
 #: Topics by what marks them in a text; the first that fits counts.
 TOPICS = (
     ("legal", r"(?i)\blicen[sc]e|copyright|warranty|all rights reserved"),
@@ -28,6 +30,7 @@ TOPICS = (
 )
 SMOOTHING = 0.7       # targets are shares of the corpus to this power: rare kinds gain
 PASSES, CLOSE = 60, 1e-6
+FAR = 0.01            # a share this far from its target after all passes is reported
 
 
 def topic_of(text: Column) -> Column:
@@ -46,38 +49,57 @@ def _one_of(value: Column, names: tuple[str, ...]) -> Column:
     return place
 
 
-def _smoothed(totals: np.ndarray) -> np.ndarray:
-    wanted = np.where(totals > 0, np.maximum(totals, 0) ** SMOOTHING, 0)
+def _wanted(totals: np.ndarray, kinds: tuple, given: Mapping[str | None, float]) -> np.ndarray:
+    """Target shares: those given, and for other kinds their smoothed share of what is left."""
+    listed = np.array([kind in given for kind in kinds])
+    smooth = np.where((totals > 0) & ~listed, np.maximum(totals, 0) ** SMOOTHING, 0)
+    left = max(0.0, 1 - sum(given.values()))
+    wanted = smooth * left / max(smooth.sum(), 1e-300) + np.array([given.get(k, 0.0) for k in kinds])
     return wanted / max(wanted.sum(), 1e-300)
 
 
+def _source_targets(sources: DataFrame, given: Mapping[str | None, float]) -> DataFrame:
+    """Add the target share ``wanted`` of each source with tokens, by the same rule."""
+    keys = {"" if name is None else f"={name}": float(share) for name, share in given.items()}
+    listed = sources.sparkSession.createDataFrame(list(keys.items()), "mix_source string, given double")
+    found = sources.join(listed, "mix_source", "left").withColumn(
+        "smooth", F.when(F.col("given").isNull(), F.pow("tokens", F.lit(SMOOTHING))).otherwise(0.0))
+    sums = found.where("tokens > 0").agg(F.sum("smooth"), F.sum("given")).first()
+    left = max(0.0, 1 - sum(keys.values())) if sums[0] else 0.0
+    whole = left + (sums[1] or 0.0)
+    return found.withColumn("wanted", (F.coalesce("given", F.col("smooth") * (left / (sums[0] or 1.0))))
+                            / (whole or 1.0)).drop("given", "smooth")
+
+
 def _ratio(wanted: np.ndarray, found: np.ndarray) -> np.ndarray:
     return np.divide(wanted, found, out=np.ones_like(found), where=found > 0)
 
 
-def _fit(sources: DataFrame, cells: int) -> tuple[np.ndarray, Column]:
+def _fit(sources: DataFrame, languages: tuple, targets: Mapping[str, Mapping]) -> tuple[np.ndarray, Column]:
     """Factors of the language and topic cells, and each source's factor as an expression.
 
-    ``sources`` has the tokens of each source by cell, in the array ``n``.
+    ``sources`` has the tokens of each source by cell, in the array ``n``, and its share ``wanted``.
     """
-    width = len(TOPICS) + 1
+    width, cells = len(TOPICS) + 1, (len(languages) + 1) * (len(TOPICS) + 1)
     sums = [F.sum(F.col("n")[k]).alias(f"c{k}") for k in range(cells)]
     totals = np.array([float(x or 0) for x in sources.agg(*sums).first()]).reshape(-1, width)
-    power = sources.agg(F.sum(F.pow("tokens", F.lit(SMOOTHING)))).first()[0] or 1.0
-    by_lang, by_topic = _smoothed(totals.sum(axis=1)), _smoothed(totals.sum(axis=0))
-    factor = np.ones_like(totals)
+    by_lang = _wanted(totals.sum(axis=1), (*languages, None), targets.get("lang", {}))
+    by_topic = _wanted(totals.sum(axis=0), (*(name for name, _ in TOPICS), OTHER), targets.get("topic", {}))
+    factor, away = np.ones_like(totals), 0.0
     for _ in range(PASSES):
         values = [F.col("n")[k] * float(x) for k, x in enumerate(factor.ravel())]
-        own = F.pow("tokens", F.lit(SMOOTHING)) / power / sum(values[1:], values[0])
+        own = F.coalesce(F.try_divide("wanted", sum(values[1:], values[0])), F.lit(0.0))
         if not totals.sum():
             break
         found = np.array([float(x) for x in sources.where("tokens > 0").agg(
             *(F.sum(v * own) for v in values)).first()]).reshape(-1, width)
-        if max(abs(found.sum(axis=1) - by_lang).max(), abs(found.sum(axis=0) - by_topic).max()
-               ) < CLOSE:
+        away = max(abs(found.sum(axis=1) - by_lang).max(), abs(found.sum(axis=0) - by_topic).max())
+        if away < CLOSE:
             break
         lang = _ratio(by_lang, found.sum(axis=1))[:, None]
         factor = factor * lang * _ratio(by_topic, (found * lang).sum(axis=0))
+    if away > FAR:
+        warnings.warn(f"the documents cannot meet all targets: a share stays {away:.3f} away", stacklevel=3)
     return factor, own
 
 
@@ -96,23 +118,33 @@ def _scale(cells: DataFrame, share: float) -> float:
     return float(2.0**high)
 
 
-def mix_documents(docs: DataFrame, share: float = 0.8, languages: tuple[str, ...] = LANGUAGES,
-                  id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  source_col: str = "source", seed: int = 7) -> DataFrame:
+def mix_documents(docs: DataFrame, share: float = 0.8,
+                  targets: Mapping[str, Mapping[str | None, float]] | None = None,
+                  languages: tuple[str, ...] | None = None, id_col: str = "doc_id",
+                  text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
+                  seed: int = 7) -> DataFrame:
     """Weigh every document for a mix, and draw a sample that keeps ``share`` of the tokens.
 
+    ``targets`` holds shares of the tokens for ``source``, ``lang`` and ``topic``, each by value, with
+    None for nulls.  Kinds without a given share divide what is left; without any targets, rare kinds
+    gain a little.  Targets that no weights can meet are approached, with a warning.  ``languages`` are
+    those that get a factor of their own, by default all in the table.
+
     Returns all columns of ``docs`` and ``topic``, ``tokens`` (words), ``weight`` (1 for the
     corpus as it is, higher for kinds that should gain), ``probability`` and ``kept``; columns
     of ``docs`` with these names are replaced.  No document is taken twice, so kinds that are
     too rare for their target are kept whole.
 
     The draw depends on the id alone: equal ids are kept or left together, and a second run
-    gives the same sample.  Null sources, and languages that are null or not listed, form
-    kinds of their own.  Null and empty texts have no tokens; they get the weight of their
+    gives the same sample.  Null sources form a kind of their own, and so do languages that are
+    null or not listed together.  Null and empty texts have no tokens; they get the weight of their
     kind, or 1 if it has no tokens at all.  An empty table gives an empty table.
     """
     text = F.col(text_col)
     words = F.when(F.length(F.trim(text)) > 0, F.size(F.split(F.trim(text), r"\s+"))).otherwise(0)
+    if languages is None:
+        languages = tuple(r[0] for r in docs.select(lang_col).where(F.col(lang_col).isNotNull())
+                          .distinct().orderBy(lang_col).collect())
     width, cells = len(TOPICS) + 1, (len(languages) + 1) * (len(TOPICS) + 1)
     topics = tuple(name for name, _ in TOPICS)
 
@@ -127,7 +159,9 @@ def mix_documents(docs: DataFrame, share: float = 0.8, languages: tuple[str, ...
             F.sum("tokens").cast("double").alias("tokens"),
             F.array(*(F.sum(F.when(F.col("cell") == k, F.col("tokens")).otherwise(0))
                       .cast("double") for k in range(cells))).alias("n")), "mixing")
-    factor, own = _fit(sources, cells)
+    targets = targets or {}
+    sources = _source_targets(sources, targets.get("source", {}))
+    factor, own = _fit(sources, languages, targets)
     total = sources.agg(F.sum("tokens")).first()[0] or 0.0
     factors = F.array(*(F.lit(float(x)) for x in factor.ravel()))
     owned = saved(sources.select("mix_source", "n", F.when(F.col("tokens") > 0, own * total)
@@ -136,8 +170,9 @@ def mix_documents(docs: DataFrame, share: float = 0.8, languages: tuple[str, ...
         "tokens", (F.col("own") * factors[F.col("cell")]).alias("weight")).where("tokens > 0")
     scale = _scale(weighted, share)
     chance = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 32)) / float(1 << 32)
-    return (docs.withColumn("mix_source", source)
-            .join(owned.select("mix_source", "own"), "mix_source", "left")
-            .withColumn("weight", F.coalesce(F.col("own") * factors[cell("topic")], F.lit(1.0)))
+    key, factor_of = free_name(docs, "mix_source"), free_name(docs, "source_factor")
+    return (docs.withColumn(key, source)
+            .join(owned.select(F.col("mix_source").alias(key), F.col("own").alias(factor_of)), key, "left")
+            .withColumn("weight", F.coalesce(F.col(factor_of) * factors[cell("topic")], F.lit(1.0)))
             .withColumn("probability", F.least(F.lit(1.0), F.col("weight") * scale))
-            .withColumn("kept", chance < F.col("probability")).drop("mix_source", "own"))
+            .withColumn("kept", chance < F.col("probability")).drop(key, factor_of))

@@ -135,6 +135,26 @@ def test_mix_approaches_smoothed_shares(spark):
     assert len(got) == len(rows) and mix_documents(frame.where("doc_id < 0")).count() == 0
 
 
+def test_mix_meets_given_targets(spark):
+    rng, marks = np.random.default_rng(4), ["", " copyright", " a@b.org", " | x | y |"]
+    rows = [(k, "word " * int(rng.integers(1, 30)) + str(rng.choice(marks, p=[.7, .1, .1, .1])),
+             str(rng.choice(["en", "de", "fi", "sv", "hu"], p=[.6, .2, .1, .05, .05])),
+             str(rng.choice(["web", "books", "code"], p=[.8, .1, .1])), 1, "x") for k in range(5000)]
+    frame = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string, own int, mix_source string")
+    targets = {"source": {"web": 0.4, "books": 0.4, "code": 0.2}, "lang": {"fi": 0.3, "hu": 0.2},
+               "topic": {"legal": 0.25, "contact": 0.0}}
+    got = mix_documents(frame, targets=targets).toPandas()
+    assert set(got.own) == {1} and set(got.mix_source) == {"x"}
+    for column, wanted in targets.items():
+        weight = (got.tokens * got.weight).groupby(got[column]).sum()
+        for kind, share in wanted.items():
+            assert abs(weight[kind] / weight.sum() - share) < 1e-4
+    with pytest.warns(UserWarning, match="cannot meet"):
+        mix_documents(frame.where("lang = 'en' or source = 'web'"), targets={
+            "source": {"books": 0.9}, "lang": {"de": 0.9}})
+
+
 def test_secrets_and_their_checks():
     body = "a1B2" * 7 + "xy"
     good = "ghp_" + body + checksum(body)
