@@ -1,15 +1,15 @@
-"""Main text of web pages, and readable wrappers of their hosts.
+"""Main text of web pages, found with wrappers that are inferred for each host.
 
 Pages of one host come from one template.  A wrapper is a regular expression without
-alternatives that all sampled pages of a host match: paths of blocks, in order, with groups
-that may repeat or be missing.  It starts as the first page and is aligned with one page after
-another.  Where their texts differ, fixed text becomes a slot; where their blocks differ, the
-ones that only some pages have become optional; and neighbouring groups that are alike become
-one that repeats.
-
-What belongs to the template is counted over all pages of a host: texts that repeat from page to
-page and links, on paths that hold little else.  In an article this concerns elements with a class
-or id of their own, such as notices; its plain paragraphs, lists and titles always stay.
+alternatives that all pages of a host match: slots for text on certain paths, in order, of which
+some may be missing and groups may repeat.  It starts as one page and is aligned with one outline
+after another.  What only some pages have becomes optional, and groups that follow each other
+alike become one that repeats.
+
+Each block of a page then fills a slot.  Texts are counted for each slot over all pages of the host:
+slots that hold repeated texts and links alone belong to the template, whatever stands on the same
+path elsewhere.  In an article this concerns elements with a class or id of their own, such as
+notices; its plain paragraphs, lists and titles always stay.
 """
 
 from __future__ import annotations
@@ -19,19 +19,21 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.html_blocks import Block, read_blocks
 from tabflow.llm.storage import free_name, saved
 
-SAMPLE_PAGES = 8      # different pages of a host that its readable wrapper is inferred from
+MERGED_AT_ONCE = 200  # wrappers of a host that are aligned in one task
+OUTLINES_HELD = 10_000  # outlines that a task remembers, so that it passes each on once
 LONGEST_GROUP = 6     # blocks that may repeat as one group
 SAME_ON = 3           # different pages that must have a text before it counts as repeated
-MOSTLY = 0.95         # share of a path's blocks that are repeated or linked if it is the template's
+MOSTLY = 0.95         # share of a slot's blocks that are repeated or linked if it is the template's
 
 ARTICLE = frozenset("article main".split())
 #: Elements that never hold the main text, wherever they stand.
@@ -49,7 +51,7 @@ hidden toolbar search""".split())
 PARTS = frozenset("""area bar block body bottom box btn button buttons card cards column container content
 desktop fixed footer form global group header icons inline inner item items left link links list main mobile
 module outer panel post posts primary right secondary section site slot title top unit wrap wrapper""".split())
-WORDS = re.compile(r"[a-z]+")
+WORDS, DIGITS = re.compile(r"[a-z]+"), re.compile("(?<!/h)(?<!^h)[0-9]+")
 TITLES = frozenset("h1 h2".split())
 
 
@@ -97,177 +99,213 @@ def may_be_template(path: str) -> bool:
     return steps[-1][0] not in TITLES and any(names for _, _, names in steps[inner + 1:])
 
 
-class Slot:
-    """A block of the wrapper: its path, its text while all pages agree, and its links."""
+class Slot(NamedTuple):
+    """A place for text in a wrapper: its path, whether pages may lack it, and the repeated groups that
+    begin here, by their number of slots."""
 
-    def __init__(self, path: str, text: int | None, linked: bool):
-        self.path, self.text, self.linked, self.pages = path, text, linked, 1
+    path: str
+    optional: bool = False
+    groups: tuple[int, ...] = ()
 
-    def key(self) -> tuple:
-        return ("slot", self.path)
 
-    def merge(self, other: Slot) -> None:
-        self.text = self.text if self.text == other.text else None
-        self.linked = self.linked and other.linked
-        self.pages += other.pages
+def fold_repeats(paths: list[str]) -> tuple[list[Slot], list[int]]:
+    """The slots of a page, with repeated groups once, and the number of each block's slot.
 
-    def slots(self) -> list[Slot]:
-        return [self]
+    Shorter groups are folded first, so lists may stand in groups that repeat as well.
+    """
+    slots = [(path, frozenset()) for path in paths]
+    place = list(range(len(paths)))
+    for size in range(1, LONGEST_GROUP + 1):
+        out: list[tuple[str, frozenset]] = []
+        moved = []
+        for slot in slots:
+            out.append(slot)
+            moved.append(len(out) - 1)
+            before, tail = out[-2 * size:-size], out[-size:]
+            if len(before) == size and [p for p, _ in before] == [p for p, _ in tail]:
+                del out[-size:]
+                for k in range(size):
+                    path, groups = before[k]
+                    moved[-size + k] = len(out) - size + k
+                    out[-size + k] = path, groups | tail[k][1] | ({size} if k == 0 else frozenset())
+        slots, place = out, [moved[k] for k in place]
+    return [Slot(path, False, tuple(sorted(groups))) for path, groups in slots], place
 
-    def __str__(self) -> str:
-        return self.path + ("" if self.text is not None else " #")
 
+def align(wrapper: list[Slot], page: list[Slot]) -> list[Slot]:
+    """The wrapper that matches all it matched before, and the page as well.
 
-class Group:
-    """Parts of the wrapper that may repeat (``+``), be missing (``?``), or both (``*``)."""
+    Slots on equal paths in the same order are one; what only one of the two has becomes optional.
+    """
+    matcher = SequenceMatcher(None, [s.path for s in wrapper], [s.path for s in page], False)
+    out: list[Slot] = []
+    sides, places = (wrapper, page), ([0] * len(wrapper), [0] * len(page))
+    origins: list[list[tuple[int, int]]] = []
+    for what, a, b, c, d in matcher.get_opcodes():
+        steps = ([((0, i), (1, j)) for i, j in zip(range(a, b), range(c, d))] if what == "equal"
+                 else [((0, i),) for i in range(a, b)] + [((1, j),) for j in range(c, d)])
+        for step in steps:
+            for side, k in step:
+                places[side][k] = len(origins)
+            origins.append(list(step))
+    for number, step in enumerate(origins):
+        # groups grow with the slots that came into them
+        groups = {places[side][k + size - 1] - number + 1 for side, k in step for size in sides[side][k].groups}
+        first = [sides[side][k] for side, k in step]
+        out.append(Slot(first[0].path, len(step) == 1 or any(s.optional for s in first), tuple(sorted(groups))))
+    return out
+
+
+def pattern_of(wrapper: list[Slot]) -> str:
+    """A wrapper as a regular expression over paths, in which ``#`` stands for text."""
+
+    def parts(first: int, end: int, within: int) -> list[str]:
+        out, k = [], first
+        while k < end:
+            slot = wrapper[k]
+            size = max((g for g in slot.groups if k + g <= end and (k > first or g < within)), default=0)
+            if size:
+                out.append(f"({' '.join(parts(k, k + size, size))}){'*' if slot.optional and size == 1 else '+'}")
+            else:
+                out.append(f"({slot.path} #)?" if slot.optional and not (k == first and within == 1)
+                           else f"{slot.path} #")
+            k += size or 1
+        return out
 
-    def __init__(self, parts: list, repeated: bool, optional: bool):
-        self.parts, self.repeated, self.optional = parts, repeated, optional
+    return " ".join(parts(0, len(wrapper), len(wrapper) + 1))
 
-    def key(self) -> tuple:
-        return ("group", *(part.key() for part in self.parts))
 
-    def merge(self, other: Group) -> None:
-        for part, same in zip(self.parts, other.parts, strict=True):
-            part.merge(same)
-        self.repeated, self.optional = (self.repeated or other.repeated,
-                                        self.optional or other.optional)
+def to_json(wrapper: list[Slot]) -> str:
+    return json.dumps(wrapper)
 
-    def slots(self) -> list[Slot]:
-        return [slot for part in self.parts for slot in part.slots()]
 
-    def __str__(self) -> str:
-        sign = "*" if self.repeated and self.optional else "+" if self.repeated else "?"
-        return f"({' '.join(map(str, self.parts))}){sign}"
+def from_json(text: str) -> list[Slot]:
+    return [Slot(path, optional, tuple(groups)) for path, optional, groups in json.loads(text)]
 
 
-def fold_repeats(parts: list) -> list:
-    """Turn neighbouring parts that are alike into one repeated group, shortest groups first."""
-    for size in range(1, LONGEST_GROUP + 1):
-        out: list = []
-        for part in parts:
-            out.append(part)
-            tail, before = out[-size:], out[-2 * size:-size]
-            if len(before) < size:
-                continue
-            if [p.key() for p in before] == [p.key() for p in tail]:
-                for kept, same in zip(before, tail, strict=True):
-                    kept.merge(same)
-                    if size == 1 and isinstance(kept, Group):
-                        kept.repeated = True
-                del out[-size:]
-                if size > 1 or not isinstance(before[0], Group):
-                    out[-size:] = [Group(before, True, False)]
-            elif (len(out) > size and isinstance(out[-size - 1], Group)
-                  and out[-size - 1].repeated
-                  and [p.key() for p in out[-size - 1].parts] == [p.key() for p in tail]):
-                for kept, same in zip(out[-size - 1].parts, tail, strict=True):
-                    kept.merge(same)
-                del out[-size:]
-        parts = out
-    return parts
+def step_names(blocks: list[Block]) -> list[str]:
+    """Paths of blocks for alignment: numbers in class and id names differ from page to page."""
+    return [DIGITS.sub("0", b.path) for b in blocks]
 
 
-def align(wrapper: list, page: list) -> list:
-    """The wrapper that matches all it matched before, and the page as well."""
-    matcher = SequenceMatcher(None, [p.key() for p in wrapper], [p.key() for p in page], False)
-    out: list = []
-    for what, a, b, c, d in matcher.get_opcodes():
-        if what == "equal":
-            for part, same in zip(wrapper[a:b], page[c:d], strict=True):
-                part.merge(same)
-                out.append(part)
-            continue
-        for part in [*wrapper[a:b], *page[c:d]]:
-            if isinstance(part, Group):
-                part.optional = True
-                out.append(part)
-            else:
-                out.append(Group([part], False, True))
-    return fold_repeats(out)
+@lru_cache(maxsize=256)
+def _slots_by_outline(wrapper: str, outline: tuple[str, ...]) -> list[int]:
+    known = [slot.path for slot in from_json(wrapper)]
+    found = [known.index(path) if path in known else -1 for path in outline]
+    for a, b, size in SequenceMatcher(None, known, outline, False).get_matching_blocks():
+        found[b:b + size] = range(a, a + size)
+    return found
 
 
-def infer_wrapper(pages: list[list[tuple[str, int, bool]]]) -> str:
-    """A wrapper as text, from the blocks of some pages."""
-    wrapper: list = []
-    for number, blocks in enumerate(pages):
-        page = fold_repeats([Slot(*block) for block in blocks])
-        wrapper = align(wrapper, page) if number else page
-    return " ".join(map(str, wrapper))
+def locate(wrapper: str | None, blocks: list[Block]) -> list[int]:
+    """The slot of the wrapper that each block of a page fills, -1 for none."""
+    if wrapper is None:
+        return [-1] * len(blocks)
+    slots, place = fold_repeats(step_names(blocks))
+    found = _slots_by_outline(wrapper, tuple(slot.path for slot in slots))
+    return [found[k] for k in place]
 
 
 def checksum(text: str) -> int:
     return crc32(text.encode("utf-8", "replace"))
 
 
-def main_text(blocks: list[Block], template: dict[str, frozenset[int]]) -> str:
+def main_text(blocks: list[Block], slots: list[int], template: dict[int, frozenset[int]]) -> str:
     """The text in a page's article, or in its body if it has no article, without the template.
 
-    ``template`` has the repeated texts of each template path, as checksums.  An article that
-    consists of them alone is kept.
+    ``slots`` has the slot of each block, and ``template`` the repeated texts of each slot that belongs
+    to the template, as checksums.  An article that consists of them alone is kept.
     """
-    found: dict[str, list[Block]] = {"article": [], "body": [], "frame": []}
-    for block in blocks:
-        found[place_of(block.path)].append(block)
-    own = [b for b in found["article"] or found["body"] if b.path not in template
-           or not (b.linked or checksum(b.text) in template[b.path])]
-    return "\n".join(b.text for b in own or found["article"])
+    found: dict[str, list[tuple[Block, int]]] = {"article": [], "body": [], "frame": []}
+    for block, slot in zip(blocks, slots, strict=True):
+        found[place_of(block.path)].append((block, slot))
+    own = [b for b, slot in found["article"] or found["body"] if slot not in template
+           or not may_be_template(b.path) or not (b.linked or checksum(b.text) in template[slot])]
+    return "\n".join(b.text for b in own or [b for b, _ in found["article"]])
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The blocks of each page, with checksums in place of texts."""
+    """The different outlines of the pages of each host, each as a wrapper of its own."""
+    seen: set[tuple[str, str]] = set()
     for batch in batches:
-        outlines = []
-        for html in batch.column("html").to_pylist():
-            blocks = read_blocks(html)
-            outlines.append(json.dumps([(b.path, checksum(b.text), b.linked) for b in blocks]))
-        yield pa.record_batch([batch.column("host"), pa.array(outlines, pa.string())],
-                              ["host", "outline"])
-
-
-def _infer(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-    outlines = sorted(rows.column("outline").to_pylist())
-    pattern = infer_wrapper([json.loads(o) for o in outlines])
-    return pa.table({"host": pa.array([key[0].as_py()], pa.string()), "pattern": [pattern]})
+        new = {}
+        for host, html in zip(*(batch.column(c).to_pylist() for c in ("host", "html")), strict=True):
+            found = host, to_json(fold_repeats(step_names(read_blocks(html)))[0])
+            if found not in seen:
+                new[found] = None
+        seen = seen | new.keys() if len(seen) < OUTLINES_HELD else set(new)
+        hosts, outlines = zip(*new) if new else ((), ())
+        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(outlines, pa.string())],
+                              ["host", "wrapper"])
+
+
+def _merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """One wrapper from several of a host, the shortest first."""
+    first, *others = sorted(rows.column("wrapper").to_pylist(), key=lambda w: (len(w), w))
+    wrapper = from_json(first)
+    for other in others:
+        wrapper = align(wrapper, from_json(other))
+    return pa.table({"host": pa.array([key[0].as_py()], pa.string()), "wrapper": [to_json(wrapper)]})
+
+
+def _align_hosts(pages: DataFrame) -> DataFrame:
+    """``host`` and ``wrapper`` from all pages of each host.
+
+    Pages with the same outline count once.  A host with many outlines is aligned in parts, and then
+    their wrappers, until one is left.
+    """
+    rows = saved(pages.mapInArrow(_outlines, "host string, wrapper string").distinct(), "page-outlines")
+    while True:
+        parts = rows.groupBy("host").agg(F.count("*").alias("n"))
+        if (parts.agg(F.max("n")).first()[0] or 1) == 1:
+            return rows
+        part = F.pmod(F.hash("wrapper"), F.ceil(F.col("n") / MERGED_AT_ONCE)).alias("part")
+        rows = saved(rows.join(parts, "host").select("host", "wrapper", part).groupBy("host", "part")
+                     .applyInArrow(_merge, "host string, wrapper string"), "page-wrappers")
 
 
 def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The blocks of each page that may belong to the template, with checksums of their texts."""
     for batch in batches:
-        found: dict[str, list] = {"host": [], "path": [], "text": [], "linked": [], "page": []}
-        for host, html in zip(*(batch.column(c).to_pylist() for c in ("host", "html")),
-                              strict=True):
+        found: dict[str, list] = {"host": [], "slot": [], "text": [], "linked": [], "page": []}
+        for host, html, wrapper in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "wrapper")),
+                                       strict=True):
             blocks = read_blocks(html)
             page = checksum("\n".join(b.text for b in blocks))
-            for b in blocks:
+            if not any(may_be_template(b.path) for b in blocks):
+                continue
+            for b, slot in zip(blocks, locate(wrapper, blocks), strict=True):
                 if may_be_template(b.path):
-                    row = (host, b.path, checksum(b.text), b.linked, page)
+                    row = (host, slot, checksum(b.text), b.linked, page)
                     for column, value in zip(found.values(), row, strict=True):
                         column.append(value)
         yield pa.record_batch([pa.array(found[c], kind) for c, kind in (
-            ("host", pa.string()), ("path", pa.string()), ("text", pa.int64()),
+            ("host", pa.string()), ("slot", pa.int64()), ("text", pa.int64()),
             ("linked", pa.bool_()), ("page", pa.int64()))], list(found))
 
 
 def find_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """What repeats on the pages of each host: ``host`` and ``template`` (JSON, texts by path).
+    """The ``wrapper`` of each ``host`` and its ``template``: the texts that repeat, by slot (JSON).
 
-    Pages with equal texts count once, so copies of an article do not make it a template.
+    A slot is the template's if nearly all its texts are repeated or links.  Pages with equal texts
+    count once, so copies of an article do not make it a template.
     """
-    texts = (pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html"))
-             .mapInArrow(_undecided, "host string, path string, text long, linked boolean, "
-                                     "page long")
-             .groupBy("host", "path", "text", "page").agg(F.min("linked").alias("linked"))
-             .groupBy("host", "path", "text")
+    hosted = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html"))
+    wrappers = _align_hosts(hosted)
+    texts = (hosted.join(wrappers, "host")
+             .mapInArrow(_undecided, "host string, slot long, text long, linked boolean, page long")
+             .groupBy("host", "slot", "text", "page").agg(F.min("linked").alias("linked"))
+             .groupBy("host", "slot", "text")
              .agg(F.count("*").alias("n"), F.min("linked").alias("linked")))
     repeated = F.col("n") >= SAME_ON
     known = F.when(F.col("linked") | repeated, F.col("n")).otherwise(0)
-    return (texts.groupBy("host", "path")
-            .agg((F.sum(known) / F.sum("n")).alias("share"),
-                 F.collect_list(F.when(repeated, F.col("text"))).alias("texts"))
-            .where(F.col("share") >= MOSTLY).groupBy("host")
-            .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("path", "texts"))))
-                 .alias("template")))
+    templates = (texts.groupBy("host", "slot")
+                 .agg((F.sum(known) / F.sum("n")).alias("share"),
+                      F.collect_list(F.when(repeated, F.col("text"))).alias("texts"))
+                 .where(F.col("share") >= MOSTLY).groupBy("host")
+                 .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("slot", "texts"))))
+                      .alias("template")))
+    return wrappers.join(templates, "host")
 
 
 def _host(url: str):
@@ -277,13 +315,14 @@ def _host(url: str):
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One readable wrapper per host, ``host`` and ``pattern``, from a sample of its pages."""
-    outlines = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html")).mapInArrow(
-        _outlines, "host string, outline string")
-    order = Window.partitionBy("host").orderBy(F.xxhash64("outline"), "outline")
-    sample = outlines.withColumn("rank", F.dense_rank().over(order)).where(
-        F.col("rank") <= SAMPLE_PAGES).select("host", "outline").distinct()
-    return sample.groupBy("host").applyInArrow(_infer, "host string, pattern string")
+    """One readable wrapper per host, ``host`` and ``pattern``, that all its pages match."""
+    wrappers = _align_hosts(pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html")))
+
+    @F.arrow_udf("string")
+    def pattern(found: pa.Array) -> pa.Array:
+        return pa.array([pattern_of(from_json(w)) for w in found.to_pylist()], pa.string())
+
+    return wrappers.select("host", pattern("wrapper").alias("pattern"))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -299,16 +338,19 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     templates = saved(find_templates(pages, url_col, html_col), "page-templates")
 
     @F.arrow_udf("string")
-    def read(html: pa.Array, templates: pa.Array) -> pa.Array:
-        known: dict[str | None, dict[str, frozenset[int]]] = {None: {}}
+    def read(html: pa.Array, wrappers: pa.Array, templates: pa.Array) -> pa.Array:
+        known: dict[str | None, dict[int, frozenset[int]]] = {None: {}}
         out = []
-        for page, template in zip(html.to_pylist(), templates.to_pylist(), strict=True):
+        for page, wrapper, template in zip(*(x.to_pylist() for x in (html, wrappers, templates)), strict=True):
             if template not in known:
-                known[template] = {k: frozenset(v) for k, v in json.loads(template).items()}
-            out.append(main_text(read_blocks(page), known[template]))
+                known[template] = {int(k): frozenset(v) for k, v in json.loads(template).items()}
+            blocks = read_blocks(page)
+            out.append(main_text(blocks, locate(wrapper, blocks), known[template]))
         return pa.array(out, pa.string())
 
-    host, template = free_name(pages, "template_host"), free_name(pages, "page_template")
-    found = templates.select(F.col("host").alias(host), F.col("template").alias(template))
+    host, wrapper, template = (free_name(pages, c) for c in ("template_host", "page_wrapper", "page_template"))
+    found = templates.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper),
+                             F.col("template").alias(template))
     return (pages.join(found, _host(url_col) == F.col(host), "left")
-            .withColumn("text", read(F.col(html_col), F.col(template))).drop(host, template))
+            .withColumn("text", read(F.col(html_col), F.col(wrapper), F.col(template)))
+            .drop(host, wrapper, template))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tabflow.llm.mixing import mix_documents
 from tabflow.llm.packing import pack_lengths, pack_pieces, token_pieces
-from tabflow.llm.page_wrappers import extract_main_text, infer_wrappers
+from tabflow.llm.page_wrappers import align, extract_main_text, fold_repeats, infer_wrappers, pattern_of
 from tabflow.llm.secret_scan import checksum, redact_secrets, secret_spans
 
 
@@ -94,6 +95,25 @@ def test_repeated_notice_inside_an_article(spark):
     assert got == {k: f"Title {k}\nText {k}\nAlso {k}" for k in range(5)}
 
 
+def test_slots_tell_equal_paths_apart(spark):
+    # made-up pages: the same path holds a fixed line first and a text of the page's own later
+    rows = [(k, "http://a.example.com/", f"<div>Read more of us</div><ul>{'<li>x' + str(k) * (k % 3 + 1)}</ul>"
+             + "<h3>Part</h3><p>Words</p>" * (k % 4) * (k % 2) + f"<div>Own words {k}</div>") for k in range(12)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"].split("\n") for r in extract_main_text(frame).collect()}
+    assert all(text[-1] == f"Own words {k}" and "Read more of us" not in text for k, text in got.items())
+
+
+def test_wrapper_matches_every_page_it_was_aligned_with():
+    pages = [list("abbbc"), list("abcdcdcd"), list("aec"), list("bcd"), list("abab")]
+    wrapper, _ = fold_repeats(pages[0])
+    for page in pages[1:]:
+        wrapper = align(wrapper, fold_repeats(page)[0])
+    pattern = re.compile(pattern_of(wrapper).replace(" #", "").replace(" ", ""))
+    assert all(pattern.fullmatch("".join(page)) for page in pages[:4]), pattern
+    assert fold_repeats(list("abbcabc"))[1] == [0, 1, 1, 2, 0, 1, 2]
+
+
 def test_layout_names_do_not_hide_articles(spark):
     # made-up pages
     wanted = "<h2 id=search-algorithms>Searching</h2><section id=related-work><p id=notice>Text</p></section>"
