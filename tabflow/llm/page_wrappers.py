@@ -132,6 +132,17 @@ def fold_repeats(paths: list[str]) -> tuple[list[Slot], list[int]]:
     return [Slot(path, False, tuple(sorted(groups))) for path, groups in slots], place
 
 
+def untangle(slots: list[Slot]) -> list[Slot]:
+    """Join groups that overlap without one lying in the other, with all their slots optional."""
+    spans, loose = {(k, k + size) for k, slot in enumerate(slots) for size in slot.groups}, set()
+    while crossing := next(((a, b) for a in spans for b in spans if a[0] < b[0] < a[1] < b[1]), None):
+        a, b = crossing
+        spans = spans - {a, b} | {(a[0], b[1])}
+        loose.update(range(a[0], b[1]))
+    return [Slot(slot.path, slot.optional or k in loose, tuple(sorted(end - k for first, end in spans if first == k)))
+            for k, slot in enumerate(slots)]
+
+
 def align(wrapper: list[Slot], page: list[Slot]) -> list[Slot]:
     """The wrapper that matches all it matched before, and the page as well.
 
@@ -153,7 +164,7 @@ def align(wrapper: list[Slot], page: list[Slot]) -> list[Slot]:
         groups = {places[side][k + size - 1] - number + 1 for side, k in step for size in sides[side][k].groups}
         first = [sides[side][k] for side, k in step]
         out.append(Slot(first[0].path, len(step) == 1 or any(s.optional for s in first), tuple(sorted(groups))))
-    return out
+    return untangle(out)
 
 
 def pattern_of(wrapper: list[Slot]) -> str:
@@ -165,7 +176,8 @@ def pattern_of(wrapper: list[Slot]) -> str:
             slot = wrapper[k]
             size = max((g for g in slot.groups if k + g <= end and (k > first or g < within)), default=0)
             if size:
-                out.append(f"({' '.join(parts(k, k + size, size))}){'*' if slot.optional and size == 1 else '+'}")
+                sign = "*" if slot.optional and size == 1 else "+"
+                out.append(f"({' '.join(parts(k, k + size, size))}){sign}")
             else:
                 out.append(f"({slot.path} #)?" if slot.optional and not (k == first and within == 1)
                            else f"{slot.path} #")

@@ -105,12 +105,14 @@ def test_slots_tell_equal_paths_apart(spark):
 
 
 def test_wrapper_matches_every_page_it_was_aligned_with():
-    pages = [list("abbbc"), list("abcdcdcd"), list("aec"), list("bcd"), list("abab")]
-    wrapper, _ = fold_repeats(pages[0])
-    for page in pages[1:]:
-        wrapper = align(wrapper, fold_repeats(page)[0])
-    pattern = re.compile(pattern_of(wrapper).replace(" #", "").replace(" ", ""))
-    assert all(pattern.fullmatch("".join(page)) for page in pages[:4]), pattern
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        pages = [list(rng.choice(list("abcd"), rng.integers(1, 9))) for _ in range(rng.integers(2, 5))]
+        wrapper, _ = fold_repeats(pages[0])
+        for page in pages[1:]:
+            wrapper = align(wrapper, fold_repeats(page)[0])
+        pattern = re.compile(pattern_of(wrapper).replace(" #", "").replace(" ", ""))
+        assert all(pattern.fullmatch("".join(page)) for page in pages), (pattern, pages)
     assert fold_repeats(list("abbcabc"))[1] == [0, 1, 1, 2, 0, 1, 2]
 
 
