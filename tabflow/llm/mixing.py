@@ -87,12 +87,14 @@ def _fit(sources: DataFrame, languages: tuple, targets: Mapping[str, Mapping]) -
     by_topic = _wanted(totals.sum(axis=0), (*(name for name, _ in TOPICS), OTHER), targets.get("topic", {}))
     factor, away = np.ones_like(totals), 0.0
     for _ in range(PASSES):
-        values = [F.col("n")[k] * float(x) for k, x in enumerate(factor.ravel())]
-        own = F.coalesce(F.try_divide("wanted", sum(values[1:], values[0])), F.lit(0.0))
+        # factors go in as one array, so Spark compiles the first pass alone
+        values = F.zip_with("n", F.lit(factor.ravel()), lambda n, x: n * x)
+        own = F.coalesce(F.try_divide("wanted", F.aggregate(values, F.lit(0.0), lambda a, b: a + b)), F.lit(0.0))
         if not totals.sum():
             break
-        found = np.array([float(x) for x in sources.where("tokens > 0").agg(
-            *(F.sum(v * own) for v in values)).first()]).reshape(-1, width)
+        found = np.array([float(x) for x in sources.where("tokens > 0").select(
+            values.alias("v"), own.alias("own")).agg(*(F.sum(F.col("v")[k] * F.col("own"))
+                                                       for k in range(cells))).first()]).reshape(-1, width)
         away = max(abs(found.sum(axis=1) - by_lang).max(), abs(found.sum(axis=0) - by_topic).max())
         if away < CLOSE:
             break
@@ -160,7 +162,7 @@ def mix_documents(docs: DataFrame, share: float = 0.8,
             F.array(*(F.sum(F.when(F.col("cell") == k, F.col("tokens")).otherwise(0))
                       .cast("double") for k in range(cells))).alias("n")), "mixing")
     targets = targets or {}
-    sources = _source_targets(sources, targets.get("source", {}))
+    sources = saved(_source_targets(sources, targets.get("source", {})), "mixing")
     factor, own = _fit(sources, languages, targets)
     total = sources.agg(F.sum("tokens")).first()[0] or 0.0
     factors = F.array(*(F.lit(float(x)) for x in factor.ravel()))
