@@ -176,6 +176,8 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]
 def first_trees(spark: SparkSession, model: PipelineModel, count: int) -> PipelineModel:
     """The model with only its first ``count`` trees: a smaller forest that needs no fit of its own."""
     forest, sc = forest_of(model), spark.sparkContext
+    if count == forest.getNumTrees:
+        return model
     trees, java = forest._java_obj.trees(), sc._jvm.org.apache.spark.ml.classification
     kept = sc._gateway.new_array(java.DecisionTreeClassificationModel, count)
     for k in range(count):
