@@ -19,15 +19,15 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.storage import saved
+from tabflow.operators.ranking import numbered
 
 FAN_BITS = 4              # sixteen children to a node
 BLOCK_HEIGHT = 3          # levels of parents in a block: 4096 leaves
 DIGEST = 32
-ROWS_OF_A_PARTITION = 33  # bits that monotonically_increasing_id leaves for them
 
 BLOCKS = "tree string, block long, size long, nodes binary, root string"
 #: The way up from a node: its place among its siblings, and their digests in order.
@@ -103,24 +103,6 @@ def shape(size: int, block: int, height: int) -> tuple[int, int]:
     return size, next(h for h in range(height + 1) if size <= 1 << FAN_BITS * h)
 
 
-def numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
-    """Add to each leaf its ``position`` in its tree and the tree's ``size``.
-
-    Rows are sorted over the whole cluster, and what each partition holds of a tree is counted,
-    so a tree may be larger than any task.
-    """
-    ranged = saved(leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-                   .withColumn("row", F.monotonically_increasing_id()), "leaves-in-order")
-    ranged = ranged.withColumn("part", F.shiftright("row", ROWS_OF_A_PARTITION))
-    tree = Window.partitionBy("tree")
-    parts = (ranged.groupBy("tree", "part").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-             .select("tree", "part", F.sum("n").over(tree).alias("size"),
-                     (F.sum("n").over(tree.orderBy("part")) - F.col("n") - F.col("first"))
-                     .alias("shift")))
-    return ranged.join(parts, ["tree", "part"]).withColumn(
-        "position", F.col("row") + F.col("shift")).drop("row", "part", "shift")
-
-
 def build_tiers(leaves: DataFrame, height: int) -> list[DataFrame]:
     """Blocks over the leaves, then over the roots of those blocks, up to each tree's root.
 
@@ -227,11 +209,11 @@ def build_manifest(leaves: DataFrame, height: int = BLOCK_HEIGHT) -> Manifest:
     """
     tree = F.coalesce(F.concat(F.lit("="), "source"), F.lit("-"))
     leaves = saved(numbered(saved(leaves.withColumn("tree", tree).drop("source"), "leaves"),
-                            ["key", "digest"]), "numbered-leaves")
+                            "tree", ["key", "digest"]), "numbered-leaves")
     sources = build_tiers(leaves, height)
     subroots = saved(numbered(roots(sources, height).select(
         F.lit("").alias("tree"), F.col("tree").alias("key"), F.col("root").alias("digest")),
-        ["key"]), "subroots")
+        "tree", ["key"]), "subroots")
     return Manifest(leaves, sources, subroots, build_tiers(subroots, height), height)
 
 
