@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.storage import saved
 
-BLOCK_ROWS = 4096
+BLOCK_VALUES = 1 << 23    # components in a block at most: 16 MB in their usual two bytes
+SPREAD = 64               # blocks of candidates that even a small table is dealt into ...
+SMALL_BLOCK = 4096        # ... unless they would have fewer rows than this
+TILE = (512, 4096)        # queries and candidates that a task scores at a time
 BINS = 256
 
 
@@ -29,6 +32,11 @@ def _pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
                      "ids": [ids.tobytes()], "vectors": [values.tobytes()]})
 
 
+def _block_count(rows: int, dim: int, spread: int = 1) -> int:
+    """Blocks for a table: as few as their size allows, or more to spread the work."""
+    return max(1, -(-rows * dim // BLOCK_VALUES), min(spread, -(-rows // SMALL_BLOCK)))
+
+
 def _block_of(id_col: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")
 
@@ -54,23 +62,29 @@ def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 
 
 def _per_pair(work, schema: pa.Schema):
-    """Score each pair of blocks and hand over the scores, own pairs marked."""
+    """Score each pair of blocks tile by tile and hand over the tiles, own pairs marked."""
 
     def run(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(len(batch)):
+                row = batch.slice(k, 1).to_pylist()[0]
                 queries = np.frombuffer(row["q_ids"], np.int64)
                 ids = np.frombuffer(row["ids"], np.int64)
                 order = np.argsort(ids, kind="stable")
-                right = _matrix(row["vectors"], ids, row["dim"])[order]
+                ids, right = ids[order], _matrix(row["vectors"], ids, row["dim"])[order]
                 left = _matrix(row["q_vectors"], queries, row["dim"])
                 low, width = (np.frombuffer(row[c], np.int64) for c in ("lows", "widths"))
                 width = np.maximum(width, 1)
-                for k in range(0, len(queries), 512):
-                    at = slice(k, k + 512)
-                    score = _scores(left[at], right)
-                    other = ids[order][None, :] != queries[at, None]
-                    yield work(queries[at], ids[order], score, other, low[at], width[at], schema)
+
+                def tiles(at, queries=queries, ids=ids, left=left, right=right):
+                    for start in range(0, len(ids), TILE[1]):
+                        part = slice(start, start + TILE[1])
+                        yield (ids[part], _scores(left[at], right[part]),
+                               ids[part][None, :] != queries[at, None])
+
+                for start in range(0, len(queries), TILE[0]):
+                    at = slice(start, start + TILE[0])
+                    yield from work(queries[at], tiles(at), low[at], width[at], schema)
 
     return run
 
@@ -78,17 +92,19 @@ def _per_pair(work, schema: pa.Schema):
 def _count(k: int):
     schema = pa.schema([("query_id", pa.int64()), ("bin", pa.int64()), ("n", pa.int64())])
 
-    def work(queries, _ids, score, other, low, width, schema):
+    def work(queries, tiles, low, width, schema):
         """Bins of the range from the top down, as far as k scores of this block reach."""
-        at = (score - low[:, None]) // width[:, None]
-        at = np.where(other & (at >= 0), np.minimum(at, BINS), -1)
-        row, _ = np.nonzero(at >= 0)
-        flat = np.bincount(row * (BINS + 1) + at[at >= 0], minlength=len(queries) * (BINS + 1))
-        counts = flat.reshape(len(queries), BINS + 1)
+        counts = np.zeros((len(queries), BINS + 1), np.int64)
+        for _ids, score, other in tiles:
+            at = (score - low[:, None]) // width[:, None]
+            at = np.where(other & (at >= 0), np.minimum(at, BINS), -1)
+            row, _ = np.nonzero(at >= 0)
+            counts += np.bincount(row * (BINS + 1) + at[at >= 0],
+                                  minlength=counts.size).reshape(counts.shape)
         above = counts[:, ::-1].cumsum(axis=1)[:, ::-1] - counts
         row, bins = np.nonzero((counts > 0) & (above < k))
-        return pa.record_batch([pa.array(queries[row]), pa.array(bins),
-                                pa.array(counts[row, bins])], schema=schema)
+        yield pa.record_batch([pa.array(queries[row]), pa.array(bins),
+                               pa.array(counts[row, bins])], schema=schema)
 
     return _per_pair(work, schema)
 
@@ -96,13 +112,16 @@ def _count(k: int):
 def _select(k: int):
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
-    def work(queries, ids, score, other, low, _width, schema):
+    def work(queries, tiles, low, _width, schema):
         """Scores above the k-th value, and the first k ids of this block that equal it."""
-        ties = other & (score == low[:, None])
-        keep = (other & (score > low[:, None])) | (ties & (ties.cumsum(axis=1) <= k))
-        row, col = np.nonzero(keep)
-        return pa.record_batch([pa.array(queries[row]), pa.array(ids[col]),
-                                pa.array(score[row, col])], schema=schema)
+        tied = np.zeros((len(queries), 1), np.int64)
+        for ids, score, other in tiles:
+            ties = other & (score == low[:, None])
+            place = tied + ties.cumsum(axis=1)
+            tied = place[:, -1:]
+            row, col = np.nonzero((other & (score > low[:, None])) | (ties & (place <= k)))
+            yield pa.record_batch([pa.array(queries[row]), pa.array(ids[col]),
+                                   pa.array(score[row, col])], schema=schema)
 
     return _per_pair(work, schema)
 
@@ -130,6 +149,8 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame
 
     Each pass moves blocks of vectors, at most ``k`` bins per query and block, and at the
     end at most ``k`` ties per query and block, so no query's scores ever meet in one place.
+    The candidates travel once for every block of queries, of which there is one for each
+    ``BLOCK_VALUES`` components: 131,072 queries of 64 dimensions.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -139,7 +160,10 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame
 
     vectors = usable(vectors)
     queries = saved(usable(queries).dropDuplicates(["id"]), "top-scores")
-    c_blocks, q_blocks = (max(1, -(-df.count() // BLOCK_ROWS)) for df in (vectors, queries))
+    size = vectors.agg(F.count("*"), F.max("dim")).first()
+    c_blocks = _block_count(size[0], size[1] or 1, SPREAD)
+    size = queries.agg(F.count("*"), F.max("dim")).first()
+    q_blocks = _block_count(size[0], size[1] or 1)
     candidates = saved(_blocks(vectors, c_blocks), "top-scores")
     packed = saved(_blocks(queries, q_blocks).select(
         "dim", F.col("block").alias("q_block"), F.col("ids").alias("q_ids"),

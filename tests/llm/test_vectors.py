@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tabflow.llm import top_scores as search
 from tabflow.llm.components import connected_components
 from tabflow.llm.top_scores import top_scores
 from tabflow.llm.vector_links import cells_of, encode, link_vectors, rotation
@@ -82,6 +83,22 @@ def test_top_scores_equal_brute_force_with_ties(spark, spread):
     assert got == want
 
 
+@pytest.mark.parametrize("limits", [{"SPREAD": 1}, {"BLOCK_VALUES": 3000}])
+def test_top_scores_over_several_tiles_and_blocks(spark, monkeypatch, limits):
+    """Ties must be kept in order of their ids across the tiles of a block, and across blocks."""
+    for name, value in limits.items():
+        monkeypatch.setattr(search, name, value)
+    vectors = np.random.default_rng(4).integers(-3, 4, (9000, 2))
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)],
+                                  "id long, vector array<long>")
+    got = top_scores(frame, frame.where("id % 5 = 0"), k=4).toPandas().sort_values(
+        ["query_id", "rank"])
+    scores = vectors[::5] @ vectors.T
+    scores[np.arange(1800), np.arange(1800) * 5] = -100
+    want = np.argsort(-scores, axis=1, kind="stable")[:, :4]
+    assert np.array_equal(got.vec_id.to_numpy().reshape(-1, 4), want)
+
+
 def test_top_scores_with_few_candidates(spark):
     frame = spark.createDataFrame([(1, [1, 1]), (2, [5, 5])], "id long, vector array<long>")
     assert sorted(map(tuple, top_scores(frame, frame, k=20).collect())) == [(1, 1, 2, 10),
