@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.llm.samples import hashed_sample
+
 WINDOW = 64               # bytes that the network reads at once
 HIDDEN = 8                # units of each direction
 SAMPLE_WINDOWS = 24_000   # windows to learn from at most, dealt by a hash of their text
@@ -152,9 +154,10 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_network(docs: DataFrame) -> LanguageNetwork | None:
     """Learn from the columns ``text`` and ``lang``; without any labelled text there is none."""
-    rows = (docs.where("lang is not null and length(text) > 0").select("text", "lang")
-            .mapInArrow(_sample, "data binary, lang string")
-            .orderBy(F.xxhash64("data"), "data", "lang").limit(SAMPLE_WINDOWS).toArrow())
+    docs = docs.where("lang is not null and length(text) > 0").select("text", "lang")
+    windows = F.least(F.ceil(F.octet_length("text") / WINDOW), F.lit(WINDOWS_PER_TEXT))
+    rows = hashed_sample(docs.mapInArrow(_sample, "data binary, lang string"), "data",
+                         SAMPLE_WINDOWS, docs.agg(F.sum(windows)).first()[0] or 0)
     if not rows.num_rows:
         return None
     languages, labels = np.unique(rows.column("lang").to_numpy().astype(str), return_inverse=True)

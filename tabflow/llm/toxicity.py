@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.llm.samples import hashed_sample
+
 BITS = 20
 SAMPLE_DOCS = 6000        # labelled texts to learn from at most, dealt by a hash of their id
 PASSES = 12
@@ -84,8 +86,9 @@ def train_weights(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float
 
     At most ``SAMPLE_DOCS`` labels are used.  Their texts are fetched as hashed features.
     """
-    chosen = (labels.where("toxic in (0, 1) and id is not null").select("id", "toxic")
-              .orderBy(F.xxhash64("id"), "id", "toxic").limit(SAMPLE_DOCS))
+    usable = labels.where("toxic in (0, 1) and id is not null").select("id", "toxic")
+    chosen = docs.sparkSession.createDataFrame(
+        hashed_sample(usable, "id", SAMPLE_DOCS, usable.count()))
     rows = (docs.join(F.broadcast(chosen), "id")
             .select(F.col("toxic").cast("int").alias("toxic"), "text")
             .mapInArrow(_hashed, "toxic int, features binary").toArrow())
