@@ -1,21 +1,22 @@
 """Exploratory profile of a table, returned as numbers rather than plots.
 
 Every result is in long form (one row per column, pair, bin or grid point), built
-from a handful of aggregates: one pass for counts and moments, the bucketed
-order statistics of ``quantiles`` for medians and quartiles, and grouped counts
-that combine map-side before any shuffle.
+from a handful of aggregates: one pass for counts, moments and correlations (``summarise``),
+the bucketed order statistics of ``quantiles`` for medians and quartiles, and grouped
+counts that combine map-side before any shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabflow.functions.columns import nan_to_null, nan_to_null_all, present
-from tabflow.operators.quantiles import column_stats, exact_quantiles
+from tabflow.functions.columns import nan_to_null, present
+from tabflow.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -28,42 +29,73 @@ def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def table_info(df: DataFrame) -> DataFrame:
-    """Per column: 1-based position, lower-case Spark SQL type, count of present values,
-    and the table's row and column counts."""
-    fields = df.schema.fields
+@dataclass(frozen=True)
+class Summary:
+    """What one pass over a table tells about its columns; NaN counts as missing."""
 
-    def counted(f):
-        c = F.col(f"`{f.name}`")
-        ok = present(c) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else c.isNotNull()
-        return F.count_if(ok)
+    n_rows: int
+    present: dict[str, int]
+    moments: dict[str, dict]     # count, mean, std (of a sample), min and max
+    correlations: dict[tuple[str, str], float | None]
 
-    row = df.agg(F.count(F.lit(1)).alias("_n"),
-                 *[counted(f).alias(f"_c{i}") for i, f in enumerate(fields)]).first()
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        [(f.name, i + 1, f.dataType.simpleString(), row[f"_c{i}"], row["_n"], len(fields))
-         for i, f in enumerate(fields)],
+
+def _correlation(n, sxy, sxx, syy) -> float | None:
+    if not n or n < 2 or not sxx or not syy:
+        return None
+    return max(-1.0, min(1.0, sxy / math.sqrt(sxx) / math.sqrt(syy)))
+
+
+def summarise(df: DataFrame, counted: list[str] = (), measured: list[str] = (),
+              correlated: list[str] = ()) -> Summary:
+    """Present values of ``counted`` columns, moments of ``measured`` ones and correlations
+    between ``correlated`` ones, all from a single aggregate."""
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+
+    def number(c: str) -> Column:
+        return nan_to_null(F.col(f"`{c}`").cast("double"))
+
+    pairs = [(a, b) for i, a in enumerate(correlated) for b in correlated[i:]]
+    aggs = [F.count(F.lit(1))]
+    for c in counted:
+        x = F.col(f"`{c}`")
+        aggs.append(F.count_if(present(x) if c in floating else x.isNotNull()))
+    for c in measured:
+        aggs += [f(number(c)) for f in (F.count, F.avg, F.stddev_samp, F.min, F.max)]
+    for a, b in pairs:
+        aggs += [f(number(a), number(b)) for f in (F.regr_count, F.regr_sxy, F.regr_sxx, F.regr_syy)]
+    row = iter(df.agg(*[x.alias(f"_{i}") for i, x in enumerate(aggs)]).first())
+
+    def take(names: tuple[str, ...]) -> dict:
+        return {name: next(row) for name in names}
+
+    n_rows = next(row)
+    found = {c: next(row) for c in counted}
+    moments = {c: take(("count", "mean", "std", "min", "max")) for c in measured}
+    correlations = {pair: _correlation(**take(("n", "sxy", "sxx", "syy"))) for pair in pairs}
+    return Summary(n_rows, found, moments,
+                   correlations | {(b, a): r for (a, b), r in correlations.items()})
+
+
+def table_info(df: DataFrame, known: Summary | None = None) -> DataFrame:
+    """Per column: 1-based position, lower-case Spark SQL type, count of present values,
+    and the table's row and column counts."""
+    known = known or summarise(df, counted=df.columns)
+    return df.sparkSession.createDataFrame(
+        [(f.name, i + 1, f.dataType.simpleString(), known.present[f.name], known.n_rows,
+          len(df.columns)) for i, f in enumerate(df.schema.fields)],
         "column_name STRING, position INT, data_type STRING, non_null BIGINT, "
         "n_rows BIGINT, n_columns INT")
 
 
 def describe_numeric(df: DataFrame, columns: list[str] | None = None,
+                     known: Summary | None = None,
                      quartiles: dict[str, dict] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
     columns = columns or numeric_columns(df)
-    aggs = []
-    for c in columns:
-        x = nan_to_null(F.col(c).cast("double"))
-        aggs += [F.count(x).alias(f"n_{c}"), F.avg(x).alias(f"m_{c}"),
-                 F.stddev_samp(x).alias(f"s_{c}"), F.min(x).alias(f"lo_{c}"),
-                 F.max(x).alias(f"hi_{c}")]
-    row = df.agg(*aggs).first()
-    stats = {c: {"count": row[f"n_{c}"], "min": row[f"lo_{c}"], "max": row[f"hi_{c}"]}
-             for c in columns}
-    q = quartiles or exact_quantiles(df, columns, QUARTILES, stats)
-    rows = [(c, row[f"n_{c}"], row[f"m_{c}"], row[f"s_{c}"], row[f"lo_{c}"], q[c][0.25],
-             q[c][0.5], q[c][0.75], row[f"hi_{c}"]) for c in columns]
+    moments = (known or summarise(df, measured=columns)).moments
+    q = quartiles or exact_quantiles(df, columns, QUARTILES, moments)
+    rows = [(c, m["count"], m["mean"], m["std"], m["min"], q[c][0.25], q[c][0.5], q[c][0.75],
+             m["max"]) for c in columns for m in [moments[c]]]
     return df.sparkSession.createDataFrame(
         rows, "column_name STRING, count BIGINT, mean DOUBLE, std DOUBLE, min DOUBLE, "
               "q25 DOUBLE, q50 DOUBLE, q75 DOUBLE, max DOUBLE")
@@ -96,31 +128,21 @@ def describe_categorical(df: DataFrame, columns: list[str] | None = None) -> Dat
             .orderBy("_pos").drop("_pos"))
 
 
-def null_counts(df: DataFrame) -> DataFrame:
+def null_counts(df: DataFrame, known: Summary | None = None) -> DataFrame:
     """Missing values (NULL or NaN) per column; order_no ranks by count, then position."""
-    fields = df.schema.fields
-
-    def missing(f):
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            return F.count_if(c.isNull() | F.isnan(c))
-        return F.count_if(c.isNull())
-
-    row = df.agg(*[missing(f).alias(f"_c{i}") for i, f in enumerate(fields)]).first()
-    ranked = sorted(((f.name, row[f"_c{i}"], i) for i, f in enumerate(fields)),
-                    key=lambda t: (-t[1], t[2]))
+    known = known or summarise(df, counted=df.columns)
+    ranked = sorted(((c, known.n_rows - known.present[c]) for c in df.columns), key=lambda t: -t[1])
     return df.sparkSession.createDataFrame(
-        [(name, n, order + 1) for order, (name, n, _) in enumerate(ranked)],
+        [(name, n, order + 1) for order, (name, n) in enumerate(ranked)],
         "column_name STRING, missing BIGINT, order_no INT")
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """Rows, distinct rows (NULL equals NULL, NaN equals NaN) and their difference."""
-    n_rows = df.count()
-    distinct_rows = df.distinct().count()
-    return df.sparkSession.createDataFrame(
-        [(n_rows, distinct_rows, n_rows - distinct_rows)],
-        "n_rows BIGINT, distinct_rows BIGINT, duplicates BIGINT")
+    copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("n_rows"),
+                      F.count(F.lit(1)).alias("distinct_rows")).withColumn(
+        "duplicates", F.col("n_rows") - F.col("distinct_rows"))
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -157,9 +179,8 @@ def _histogram_plan(st: dict, q: dict):
 
 
 def histogram_plans(df: DataFrame, columns: list[str]) -> dict[str, dict | None]:
-    stats = column_stats(df, columns)
-    q = exact_quantiles(df, columns, [0.25, 0.75], stats)
-    return {c: _histogram_plan(stats[c], q[c]) for c in columns}
+    q = exact_quantiles(df, columns, [0.25, 0.75])
+    return {c: _histogram_plan(q[c], q[c]) for c in columns}
 
 
 def histogram(df: DataFrame, columns: list[str], plans: dict | None = None) -> DataFrame:
@@ -202,7 +223,7 @@ def histogram(df: DataFrame, columns: list[str], plans: dict | None = None) -> D
 
 
 def kde(df: DataFrame, columns: list[str], points: int = 200,
-        plans: dict | None = None) -> DataFrame:
+        plans: dict | None = None, known: Summary | None = None) -> DataFrame:
     """Gaussian density on an even grid from min to max, bandwidth sample std · n^(-1/5);
     ``scaled`` multiplies by n and the histogram bin width, as drawn over the histogram.
 
@@ -211,15 +232,10 @@ def kde(df: DataFrame, columns: list[str], points: int = 200,
     """
     spark = df.sparkSession
     plans = plans or histogram_plans(df, columns)
-    aggs = []
-    for c in columns:
-        x = nan_to_null(F.col(c).cast("double"))
-        aggs += [F.count(x).alias(f"n_{c}"), F.stddev_samp(x).alias(f"s_{c}"),
-                 F.min(x).alias(f"lo_{c}"), F.max(x).alias(f"hi_{c}")]
-    row = df.agg(*aggs).first()
+    moments = (known or summarise(df, measured=columns)).moments
     grid_rows = []
     for c in columns:
-        n, s, lo, hi = row[f"n_{c}"], row[f"s_{c}"], row[f"lo_{c}"], row[f"hi_{c}"]
+        n, s, lo, hi = (moments[c][name] for name in ("count", "std", "min", "max"))
         if n is None or n < 2 or lo == hi or not s:
             continue
         h = s * n ** (-1 / 5)
@@ -249,28 +265,12 @@ def kde(df: DataFrame, columns: list[str], points: int = 200,
                        (density * F.col("n") * F.col("width")).alias("scaled"))
 
 
-def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: list[str] | None = None,
+                       known: Summary | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present;
     NULL below two such rows or for a constant column; one pass for all pairs."""
     columns = columns or numeric_columns(df)
-    clean = nan_to_null_all(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        ya, xb = F.col(a), F.col(b)
-        aggs += [F.regr_count(ya, xb).alias(f"n{i}"), F.regr_sxy(ya, xb).alias(f"sxy{i}"),
-                 F.regr_sxx(ya, xb).alias(f"sxx{i}"), F.regr_syy(ya, xb).alias(f"syy{i}")]
-    row = clean.agg(*aggs).first()
-    found = {}
-    for i, (a, b) in enumerate(pairs):
-        n, sxy, sxx, syy = row[f"n{i}"], row[f"sxy{i}"], row[f"sxx{i}"], row[f"syy{i}"]
-        if not n or n < 2 or not sxx or not syy:
-            r = None
-        elif a == b:
-            r = 1.0
-        else:
-            r = max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
-        found[(a, b)] = found[(b, a)] = r
+    found = (known or summarise(df, correlated=columns)).correlations
     return df.sparkSession.createDataFrame(
         [(a, b, found[(a, b)]) for a in columns for b in columns],
         "col_a STRING, col_b STRING, corr DOUBLE")
@@ -288,20 +288,21 @@ def profile_table(df: DataFrame, key: str, label: str, distribution_columns: lis
     """The whole profile, one DataFrame per section."""
     nums = numeric_columns(df)
     dist = [c for c in distribution_columns if c in df.columns]
-    quartiles = exact_quantiles(df, nums, QUARTILES)  # for summaries and histograms alike
+    known = summarise(df, df.columns, nums, nums)
+    quartiles = exact_quantiles(df, nums, QUARTILES, known.moments)
     plans = {c: _histogram_plan(quartiles[c], quartiles[c]) for c in dist}
     return {
-        "table_info": table_info(df),
-        "describe_numeric": describe_numeric(df, nums, quartiles),
+        "table_info": table_info(df, known),
+        "describe_numeric": describe_numeric(df, nums, known, quartiles),
         "describe_categorical": describe_categorical(df),
-        "null_counts": null_counts(df),
+        "null_counts": null_counts(df, known),
         "duplicate_count": duplicate_count(df),
         "value_counts": value_counts(df, label),
         "crosstab_by_label": crosstab_by_label(
             df, [c for c in crosstab_columns if c in df.columns], label),
         "histogram": histogram(df, dist, plans),
-        "kde": kde(df, dist, plans=plans),
-        "correlation_matrix": correlation_matrix(df, nums),
+        "kde": kde(df, dist, plans=plans, known=known),
+        "correlation_matrix": correlation_matrix(df, nums, known),
         "head": head(df, key),
     }
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from tabflow.operators import profile
 from tabflow.operators.features import fit_columns
 from tabflow.plans import table_jobs as jobs
 
@@ -72,6 +74,39 @@ def test_histograms_and_densities(spark, odd_dir, people):
         assert np.allclose(curve.density, want, rtol=1e-6, atol=1e-12)
 
 
+def test_whole_profile_equals_its_parts(spark, odd_dir):
+    """The profile shares one pass between its sections, each of which can also run alone."""
+    found = {}
+    for r in jobs.profile_table(spark, odd_dir).collect():
+        found.setdefault(r["section"], []).append(json.loads(r["record"]))
+    for name in ("table_info", "describe_numeric", "null_counts", "duplicate_count",
+                 "correlation_matrix", "kde", "histogram"):
+        part = [json.loads(r) for r in getattr(jobs, name)(spark, odd_dir).toJSON().collect()]
+        whole = pd.DataFrame(found.pop(name))
+        keys = [c for c in ("column_name", "col_a", "col_b", "point", "bin") if c in whole]
+        both = [x.sort_values(keys, ignore_index=True) if keys else x
+                for x in (whole, pd.DataFrame(part))]
+        pd.testing.assert_frame_equal(*both, rtol=1e-9)
+    assert set(found) == {"describe_categorical", "value_counts", "crosstab_by_label", "head"}
+
+
+def test_duplicates_and_gaps(spark, odd_dir, people):
+    row = jobs.duplicate_count(spark, odd_dir).first()
+    assert tuple(row) == (len(people), len(people.drop_duplicates()), people.duplicated().sum())
+    missing = [(r["column_name"], r["missing"])
+               for r in jobs.null_counts(spark, odd_dir).orderBy("order_no").collect()]
+    want = people.isna().sum()
+    assert missing == sorted(want.items(), key=lambda t: (-t[1], list(want.index).index(t[0])))
+
+
+def test_profile_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "x double, y long, word string")
+    assert tuple(profile.duplicate_count(none).first()) == (0, 0, 0)
+    assert {r["corr"] for r in profile.correlation_matrix(none).collect()} == {None}
+    assert {(r["count"], r["mean"], r["q50"]) for r in profile.describe_numeric(none).collect()} == {
+        (0, None, None)}
+
+
 def test_approximate_quartiles_stay_within_their_error(spark, odd_dir, people):
     for r in jobs.approx_quartiles(spark, odd_dir).collect():
         x = people[r["column_name"]].dropna().values
