@@ -94,3 +94,13 @@ def test_missing_features_job_lists_in_model_order(spark, odd_dir):
     for r in jobs.missing_features(spark, odd_dir).collect():
         assert r.n_missing == len(r.missing)
         assert [position[n] for n in r.missing] == sorted(position[n] for n in r.missing)
+
+
+def test_bodies_are_parsed_once(spark):
+    frame = spark.createDataFrame([(1, '{"a": 1, "b": 2, "c": 3}', True)],
+                                  "request_id long, payload string, model_loaded boolean").repartition(2)
+    routed = rq.route(rq.missing_features(rq.parse_payloads(frame), NAMES), NAMES)
+    found = routed.where("status = 200").select(rq.aligned_values(NAMES).alias("values"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("parseJson" in line or "parse_json" in line for line in plan.splitlines()) == 1
+    assert found.first()["values"] == [1.0, 2.0, 3.0]
