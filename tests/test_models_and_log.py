@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -77,6 +79,24 @@ def test_alerts_look_back_over_late_rows(spark):
     assert got == [(1, 1, 0.5, False)]
 
 
+def test_alerts_equal_a_count_over_each_look_back(spark):
+    log = spark.range(600).selectExpr(
+        "id AS request_id", "timestamp_seconds(1772323200 + pmod(hash(id), 9000)) AS ts",
+        "concat('i', id % 2) AS instance", "IF(hash(id, 1) % 3 = 0, 200, 500) AS status",
+        "pmod(hash(id, 2), 100) / 100D AS latency_s")
+    alerts = monitor.metric_alerts(log, error_share=0.0, look_back=600)
+    rows = log.toPandas()
+    found = alerts.toPandas()
+    assert len(found) > 400
+    for r in found.itertuples():
+        seen = rows[(rows.instance == r.instance) & (rows.ts < r.window_end)
+                    & (rows.ts >= r.window_end - pd.Timedelta(seconds=600))]
+        assert (r.requests, r.errors) == (len(seen), (seen.status == 500).sum())
+    # Sums start at an instance's first window, so none is added up anew for each row.
+    frames = re.findall(r"specifiedwindowframe\((\w+), ([^,]+),", alerts._jdf.queryExecution().analyzed().toString())
+    assert frames and {start for _, start in frames} == {"unboundedpreceding$()"}
+
+
 def test_log_filter_reaches_the_scan(spark, small_dir):
     plan = monitor.request_counters(jobs.request_log(spark, small_dir))
     text = plan._jdf.queryExecution().executedPlan().toString()
