@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.features import fit_columns
 from tabflow.operators.split import split_quotas, stratified_folds, stratified_split
+from tabflow.plans import prepare as prep
 from tabflow.plans import table_jobs as jobs
 
 
@@ -93,3 +94,10 @@ def test_load_labelled_splits_reads_back(spark, small_dir):
     df = jobs.load_labelled_splits(spark, small_dir)
     prepared = jobs.prepared_voyagers(spark, small_dir)
     assert df.count() == prepared.counts["train"] + prepared.counts["test"]
+
+
+def test_preparation_stores_no_column_that_it_drops(spark, small_dir):
+    prepared = prep.prepare(jobs.voyagers(spark, small_dir), jobs.SPEC)
+    stored = prepared.records._jdf.queryExecution().analyzed().toString()
+    assert "LogicalRDD" in stored and "fare#" in stored
+    assert not [c for c in ("name", "ticket", "cabin") if f"{c}#" in stored]
