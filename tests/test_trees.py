@@ -44,3 +44,14 @@ def test_forests_from_counts_and_from_rows_agree(rows, monkeypatch):
         again = fo.fit(rows, ["x", "y"], settings)
         assert fo.forest_of(again).toDebugString.split("\n")[1:] == fo.forest_of(model).toDebugString.split("\n")[1:]
     assert found[0] == pytest.approx(found[1], abs=0.05) and found[0][0] > 0.95
+
+
+def test_grid_scores_from_counts_equal_those_of_single_fits(rows):
+    from tabflow.plans.training import f1_of
+    candidates = {1: fo.ForestSettings(5, 2), 2: fo.ForestSettings(30, None, 5)}
+    for cid, fold, n, f1 in fo.cross_validate(rows, ["x", "y"], candidates, 2, f1_of):
+        held_out = rows.where(F.col("fold") == fold)
+        assert n == held_out.count()
+        model = fo.fit(rows.where(F.col("fold") != fold), ["x", "y"], candidates[cid])
+        alone = f1_of(fo.score(model, held_out, ["x", "y"]), ["fold"])[(fold,)]
+        assert f1 == pytest.approx(alone, abs=0.1)
