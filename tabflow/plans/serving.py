@@ -29,9 +29,12 @@ def score_routed(routed: DataFrame, model: PipelineModel, names: list[str],
     inputs = fo.input_columns(model)
     values = rq.aligned_values(names)
     ok = F.col("status") == rq.OK_STATUS
-    with_inputs = routed.select(*routed.columns, *[
-        F.when(ok, values[i]).alias(c) for i, c in enumerate(inputs)])
-    scored = fo.score(model, with_inputs, inputs)
+    # Scoring reads its rows twice: save them, so that each body is parsed once.
+    spark = routed.sparkSession
+    saved = new_output_dir(spark, "routed-requests")
+    routed.select("request_id", "ts", "instance", "status", "reason", "n_keys", "model_loaded", *[
+        F.when(ok, values[i]).alias(c) for i, c in enumerate(inputs)]).write.parquet(saved)
+    scored = fo.score(model, spark.read.parquet(saved), inputs)
     resp = rq.prediction_response(F.col("probability"), class_names)
     return scored.select(
         "request_id", "ts", "instance", "status", "reason",

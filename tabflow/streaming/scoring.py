@@ -24,15 +24,9 @@ from tabflow.plans.serving import RESPONSE_COLUMNS, score_requests
 BATCH_COLUMN = "batch_id"
 
 
-def scored_stream(requests: DataFrame, model: PipelineModel, names: list[str],
-                  class_names: dict) -> DataFrame:
-    """The stream of responses, one per distinct request id."""
-    return score_requests(requests, model, names, class_names, deduplicate=True)
-
-
-def _write_batch(out_dir: str):
+def _write_batch(out_dir: str, model: PipelineModel, names: list[str], class_names: dict):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = score_requests(batch, model, names, class_names, deduplicate=False).persist()
         try:
             ok = F.col("status") == rq.OK_STATUS
             batch.where(ok).write.mode("overwrite").parquet(
@@ -49,8 +43,8 @@ def start_scoring(requests: DataFrame, model: PipelineModel, names: list[str],
                   available_now: bool = True, processing_time: str | None = None
                   ) -> StreamingQuery:
     """Start the scoring query; responses and rejects land under ``out_dir``."""
-    writer = (scored_stream(requests, model, names, class_names).writeStream
-              .foreachBatch(_write_batch(out_dir))
+    writer = (requests.dropDuplicates(["request_id"]).writeStream
+              .foreachBatch(_write_batch(out_dir, model, names, class_names))
               .option("checkpointLocation", checkpoint)
               .queryName(f"score-requests-{abs(hash(out_dir)) % 10**8}"))
     if processing_time:
