@@ -55,3 +55,14 @@ def test_grid_scores_from_counts_equal_those_of_single_fits(rows):
         model = fo.fit(rows.where(F.col("fold") != fold), ["x", "y"], candidates[cid])
         alone = f1_of(fo.score(model, held_out, ["x", "y"]), ["fold"])[(fold,)]
         assert f1 == pytest.approx(alone, abs=0.1)
+
+
+def test_a_forest_answers_equal_bins_once(spark, rows):
+    model = fo.fit(rows, ["x", "y"], fo.ForestSettings(5, None))
+    copies = rows.crossJoin(spark.range(5))
+    scored = fo.score(model, copies, ["x", "y"])
+    assert "UDF(_features" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    found = scored.groupBy("x", "y").agg(F.count("*").alias("n"), F.countDistinct("prediction").alias("answers"))
+    assert scored.count() == copies.count() and found.where("answers != 1").count() == 0
+    whole = model.transform(fo.model_input(rows, ["x", "y"])).select("x", "y", "_prediction").distinct()
+    assert scored.join(whole, ["x", "y"]).where("prediction != _prediction").count() == 0
