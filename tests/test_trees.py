@@ -61,7 +61,8 @@ def test_a_forest_answers_equal_bins_once(spark, rows):
     model = fo.fit(rows, ["x", "y"], fo.ForestSettings(5, None))
     copies = rows.crossJoin(spark.range(5))
     scored = fo.score(model, copies, ["x", "y"])
-    assert "UDF(_features" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (model.transform(copies), scored)]
+    assert ["UDF(_features" in plan for plan in plans] == [True, False]   # the trees are not asked again
     found = scored.groupBy("x", "y").agg(F.count("*").alias("n"), F.countDistinct("prediction").alias("answers"))
     assert scored.count() == copies.count() and found.where("answers != 1").count() == 0
     whole = model.transform(fo.model_input(rows, ["x", "y"])).select("x", "y", "_prediction").distinct()
