@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabflow.operators import forest as fo
@@ -67,3 +68,17 @@ def test_a_forest_answers_equal_bins_once(spark, rows):
     assert scored.count() == copies.count() and found.where("answers != 1").count() == 0
     whole = model.transform(fo.model_input(rows, ["x", "y"])).select("x", "y", "_prediction").distinct()
     assert scored.join(whole, ["x", "y"]).where("prediction != _prediction").count() == 0
+
+
+def test_a_saved_forest_answers_without_its_mllib_form(spark, rows, tmp_path, monkeypatch):
+    model = fo.fit(rows, ["x", "y"], fo.ForestSettings(6, None))
+    whole = fo.forest_of(model)
+    assert model.importances() == pytest.approx(whole.featureImportances.toArray())
+    expected = model.transform(rows).select("x", "y", vector_to_array("_probability").alias("expected")).distinct()
+    monkeypatch.setattr(fo, "RandomForestClassificationModel", None)   # no machine needs to hold all trees
+    monkeypatch.setattr(fo, "MAX_COMBINATIONS", 50)                    # and rows are answered in several parts
+    saved, names = fo.load_model(spark, fo.save_model(spark, model, ["x", "y"], str(tmp_path / "m")))
+    found = fo.score(saved, rows, ["x", "y"])
+    assert found.count() == rows.count() and names == fo.input_columns(saved)
+    off = found.join(expected, ["x", "y"]).where(F.abs(F.get("probability", F.lit(1)) - F.get("expected", F.lit(1))) > 1e-9)
+    assert off.count() == 0
