@@ -11,7 +11,6 @@ import os
 import time
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ RESPONSE_COLUMNS = ["request_id", "ts", "instance", "status", "reason", "predict
                     "class_name", "confidence", "feature_count"]
 
 
-def score_routed(routed: DataFrame, model: PipelineModel, names: list[str],
+def score_routed(routed: DataFrame, model: fo.Model, names: list[str],
                  class_names: dict) -> DataFrame:
     """Answer routed requests: model outputs for status 200, NULL for the rest."""
     inputs = fo.input_columns(model)
@@ -44,7 +43,7 @@ def score_routed(routed: DataFrame, model: PipelineModel, names: list[str],
         F.col("n_keys").alias("feature_count"), "model_loaded")
 
 
-def score_requests(requests: DataFrame, model: PipelineModel, names: list[str],
+def score_requests(requests: DataFrame, model: fo.Model, names: list[str],
                    class_names: dict, deduplicate: bool = True) -> DataFrame:
     """One response row per distinct request_id (see ``RESPONSE_COLUMNS``)."""
     reqs = requests.dropDuplicates(["request_id"]) if deduplicate else requests
@@ -53,7 +52,7 @@ def score_requests(requests: DataFrame, model: PipelineModel, names: list[str],
     return score_routed(routed, model, names, class_names).select(*RESPONSE_COLUMNS)
 
 
-def outcome_log(requests: DataFrame, model: PipelineModel, names: list[str],
+def outcome_log(requests: DataFrame, model: fo.Model, names: list[str],
                 class_names: dict) -> DataFrame:
     """Serving-log rows from scored requests; feature_count is kept for successes only."""
     reqs = requests.dropDuplicates(["request_id"])
@@ -72,7 +71,7 @@ def host_readings() -> tuple[float, float]:
     return min(100.0, 100 * os.getloadavg()[0] / os.cpu_count()), 100 * (1 - free)
 
 
-def append_outcomes(requests: DataFrame, model: PipelineModel, names: list[str],
+def append_outcomes(requests: DataFrame, model: fo.Model, names: list[str],
                     class_names: dict, path: str) -> DataFrame:
     """Score requests and append them to the serving log at ``path``; returns the new rows.
 

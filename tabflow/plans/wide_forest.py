@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from tabflow.spec import DatasetSpec
 class WideForest:
     """A forest with the preparation and the numbered categories that its inputs need."""
 
-    model: PipelineModel
+    model: fo.Model
     preparation: Preparation
     categories: DataFrame
     counts: dict[str, int]

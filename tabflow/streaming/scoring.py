@@ -13,18 +13,18 @@ repeats a request.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabflow.operators import forest as fo
 from tabflow.operators import requests as rq
 from tabflow.plans.serving import RESPONSE_COLUMNS, score_requests
 
 BATCH_COLUMN = "batch_id"
 
 
-def _write_batch(out_dir: str, model: PipelineModel, names: list[str], class_names: dict):
+def _write_batch(out_dir: str, model: fo.Model, names: list[str], class_names: dict):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = score_requests(batch, model, names, class_names, deduplicate=False).persist()
         try:
@@ -38,7 +38,7 @@ def _write_batch(out_dir: str, model: PipelineModel, names: list[str], class_nam
     return write
 
 
-def start_scoring(requests: DataFrame, model: PipelineModel, names: list[str],
+def start_scoring(requests: DataFrame, model: fo.Model, names: list[str],
                   class_names: dict, out_dir: str, checkpoint: str,
                   available_now: bool = True, processing_time: str | None = None
                   ) -> StreamingQuery:

@@ -82,3 +82,9 @@ def test_a_saved_forest_answers_without_its_mllib_form(spark, rows, tmp_path, mo
     assert found.count() == rows.count() and names == fo.input_columns(saved)
     off = found.join(expected, ["x", "y"]).where(F.abs(F.get("probability", F.lit(1)) - F.get("expected", F.lit(1))) > 1e-9)
     assert off.count() == 0
+
+
+def test_counts_by_fewer_features_equal_a_count_of_these(rows):
+    some, direct = fo.count_binned(rows, ["x", "y"], 2).of([1]), fo.count_binned(rows, ["y"], 2)
+    assert np.array_equal(some.bins, direct.bins) and np.array_equal(some.counts, direct.counts)
+    assert np.array_equal(some.thresholds[0], direct.thresholds[0])

@@ -64,3 +64,11 @@ def test_shared_fits_score_like_direct_ones(spark, small_dir):
     both = fo.cross_validate(frame, columns, {1: small, 2: large}, 3, tr.f1_of)
     alone = fo.cross_validate(frame, columns, {1: small}, 3, tr.f1_of)
     assert np.mean([r[3] for r in both if r[0] == 1]) == pytest.approx(np.mean([r[3] for r in alone]), abs=0.03)
+
+
+def test_forests_of_one_preparation_share_its_counts(tuned, monkeypatch):
+    prepared, _ = tuned
+    monkeypatch.setattr(fo, "count_binned", None)   # the grid search has counted the rows
+    again = tr.fit_forest(prepared, fo.ForestSettings(3, 4), "again")
+    assert again.fit_seconds > prepared.binned.seconds > 0
+    assert prepared.binned.counts.sum() == prepared.counts["train"]
