op7_shingle_join: rule out more pairs before their texts are moved

Symptom: Data shuffled by the similarity join grew faster than the documents.
Evidence: Five times the documents made 17 times the rows of sets and groups that meet (124,283 and 2,069,377). Most had a few common shingles or a wrong size, and their texts were sent for nothing.
Fix: Bound what two sets can share by the shingles behind their prefixes, and compare sizes for each shingle before sets and groups are paired. The shingles of a set are gathered once and no longer three times.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 788 -> 649 s, shuffle 1.27 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.02 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8215 -> 4271 s, shuffle 37.50 -> 16.24 GB, spill 12.75 -> 0.01 GB, read 21.72 -> 20.35 GB, longest task 64 -> 32 s, peak JVM execution memory of a task 2584 -> 872 MB; with hot keys, at 0.6 GB of input CPU 678 -> 635 s, shuffle 0.52 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.65 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -185,6 +185,7 @@ def _meeting(percent: int):
         rows = rows.sort_by([("guest", "ascending"), ("name", "ascending")])
         guest = rows.column("guest").to_numpy()
         size, count = rows.column("n").to_numpy(), int((~guest).sum())
+        rest = size - _prefix(size, percent)
         kept = np.zeros(len(size), bool)
         if count:
             sets = [np.array(t, np.int64) for t in rows.column("tokens").to_pylist()]
@@ -192,7 +193,9 @@ def _meeting(percent: int):
             for k, tokens in enumerate(sets):
                 shared = group.overlaps(group.within(tokens))
                 own, other = size[k], size[:count]
-                fits = ((shared > np.minimum(own, other) // EXTRA)
+                # of the set whose prefix ends first, only the rest may have more in common
+                most = shared + np.maximum(rest[k], rest[:count])
+                fits = ((shared > 0) & (most * (100 + percent) >= (own + other) * percent)
                         & (np.minimum(own, other) * 100 >= np.maximum(own, other) * percent))
                 fits[k:k + 1] = False
                 kept[:count] |= fits
@@ -263,24 +266,33 @@ def _groups(index: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     which most near copies have in common.  It also meets each group that comes before its own,
     if enough of its prefix and a set of fitting size are there.
     """
-    home = index.groupBy("name").agg(F.max(F.struct("uses", "token"))["token"].alias("home"))
-    parts = home.groupBy("home").agg(F.ceil(F.count("*") / GROUP_SETS).alias("parts"))
-    home = saved(home.join(parts, "home").join(sizes, "name").select(
-        "name", "n", F.xxhash64("home", F.pmod(F.hash("name"), "parts")).alias("group")),
-        "shingle-join")
+    home = F.max(F.struct("uses", "token"))
+    part = F.pmod(F.hash("name"), F.ceil(F.col("home.uses") / GROUP_SETS))
+    sets = saved(index.groupBy("name").agg(home.alias("home"), F.collect_list("token").alias("tokens"))
+                 .join(sizes, "name")
+                 .select("name", "n", "tokens", F.xxhash64("home.token", part).alias("group")),
+                 "shingle-join")
     token, own = Window.partitionBy("token"), Window.partitionBy("token", "group")
-    placed = (index.select("token", "name").join(home, "name")
-              .withColumn("others", F.collect_set("group").over(token))
-              .withColumn("sets", F.count("*").over(own)))
-    fitting = home.groupBy(F.col("group").alias("other")).agg(F.min("n").alias("least"),
-                                                              F.max("n").alias("most"))
-    needed = 1 + F.floor(F.col("n") * percent / (100 * EXTRA))
-    met = saved(placed.select("name", "n", "group", "sets", F.explode("others").alias("other"))
+    placed = (sets.select("name", "n", "group", F.explode("tokens").alias("token"))
+              .repartition("token")  # serves both windows
+              .withColumn("sets", F.count("*").over(own))
+              .withColumn("least", F.min("n").over(own)).withColumn("most", F.max("n").over(own))
+              .withColumn("others", F.collect_set(
+                  F.struct(F.col("group").alias("other"), "least", "most")).over(token)))
+
+    def needed(size: str) -> Column:
+        """Least number of shared shingles in the prefixes of a set and one of another size."""
+        rest = F.greatest("n", size) * (percent / 100 - 1 / EXTRA) + 1  # at most, see _meeting
+        return (F.col("n") + F.col(size)) * percent / (100 + percent) - rest
+
+    met = saved(placed.select("name", "n", "group", "sets", F.inline("others"))
                 .where("other < group or (other = group and sets > 1)")
-                .groupBy("name", "n", "group", "other").agg(F.count("*").alias("shared"))
-                .where(F.col("shared") >= needed).join(fitting, "other")
                 .where((F.col("most") * 100 >= F.col("n") * percent)
                        & (F.col("least") * percent <= F.col("n") * 100))
+                .groupBy("name", "n", "group", "other")
+                .agg(F.count("*").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
+                .where((F.col("shared") >= 1 + F.floor(F.col("n") * percent / (100 * EXTRA)))
+                       & (F.col("shared") >= F.least(needed("least"), needed("most"))))
                 .select("name", "group", "other"), "shingle-join")
     guests = met.where("other < group").select("name", F.col("other").alias("group"))
     # a group that many sets meet is compared with them in several tasks
@@ -289,12 +301,11 @@ def _groups(index: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     visits = (guests.join(blocks, "group").withColumn("part", F.pmod(F.hash("name"), "blocks"))
               .select("name", block, F.lit(True).alias("guest")))
     alike = met.where("other = group").select("name", F.lit(True).alias("alike"))
-    stays = (home.join(alike, "name", "left").join(blocks, "group", "left")
+    stays = (sets.select("name", "group").join(alike, "name", "left").join(blocks, "group", "left")
              .where("alike or blocks is not null")
              .withColumn("part", F.explode(F.expr("sequence(0L, coalesce(blocks, 1L) - 1)")))
              .select("name", block, F.lit(False).alias("guest")))
-    prefixes = index.groupBy("name").agg(F.collect_list("token").alias("tokens"))
-    return (visits.union(stays).join(prefixes, "name").join(sizes, "name")
+    return (visits.union(stays).join(sets.select("name", "n", "tokens"), "name")
             .groupBy("block").applyInArrow(_meeting(percent),
                                            "name long, block long, guest boolean"))
 
@@ -319,7 +330,7 @@ def join_similar(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str
     measured = saved(rows.mapInArrow(_measure(width), "id long, n long, name long, segment int, "
                                                       "counts binary"), "shingle-join")
     counts = (measured.where("segment is not null").select("segment", "counts").groupBy("segment")
-              .applyInArrow(_add_up, "segment int, counts binary").orderBy("segment").toArrow())
+              .applyInArrow(_add_up, "segment int, counts binary").toArrow().sort_by("segment"))
     total = np.frombuffer(b"".join(counts.column("counts").to_pylist()), np.int64)
     total = total if len(total) else np.zeros(SLOTS, np.int64)
     rank = np.log2(total / max(total.mean(), 1) + 1).round().astype(np.int8)

@@ -6,12 +6,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tabflow.llm import byte_model
 from tabflow.llm.byte_model import Trie, score_documents
 from tabflow.llm.language import Direction, predict_language
-from tabflow.llm.shingle_join import join_similar, shingles
+from tabflow.llm.shingle_join import _meeting, _prefix, join_similar, shingles
 from tabflow.llm.toxicity import score_toxicity
 
 WORDS = {"en": "the of and to in that was his with for this not are but from have".split(),
@@ -132,6 +133,35 @@ def test_similar_texts_equal_brute_force(spark):
     assert len(links) > 20 and len(shingles("a b c d e f")) == 2
 
 
+def test_pairs_at_the_threshold_are_found(spark):
+    rng, rows, want = np.random.default_rng(11), [], {}
+    for k in range(0, 300, 2):  # texts of single-use words: n shingles, of which the copy lacks the last
+        n = int(rng.integers(5, 400))
+        shared = -(-80 * n // 100) - int(rng.integers(0, 2))
+        if rng.random() < 0.5:  # both have words of their own
+            n = shared + int(rng.integers(0, shared // 8 + 2))
+        own = int(rng.integers(0, shared // 8 + 2))
+        words = [f"w{k}x{i}" for i in range(n + 4)]
+        copy = words[:shared + 4] + [f"v{k}x{i}" for i in range(own)]
+        rows += [(k, " ".join(words)), (k + 1, " ".join(copy))]
+        want |= {k: k, k + 1: k if 100 * shared >= 80 * (n + own) else k + 1}
+    got = join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == want
+    assert 30 < sum(a != b for a, b in want.items()) < 120
+
+
+def test_sets_meet_only_if_their_prefixes_allow_a_match():
+    def met(one: int, other: int, shared: int) -> int:
+        sets = [range(_prefix(one, 80)), range(-_prefix(other, 80) + shared, shared)]
+        rows = pa.table({"name": [1, 2], "n": [one, other], "guest": [False, True],
+                         "tokens": [list(s) for s in sets]})
+        return _meeting(80)((pa.scalar(7),), rows).num_rows
+
+    # two sets of 400 reach 80% with 356 in common; 309 stand behind the prefix of 91
+    assert [met(400, 400, k) for k in (46, 47, 91)] == [0, 2, 2]
+    assert [met(400, 320, k) for k in (10, 11)] == [0, 2] and met(400, 319, 70) == 0
+
+
 def test_words_with_equal_checksums_differ():
     # made-up words that a 32-bit checksum cannot tell apart
     one, other = "a b c d gnyijstj e f g h i", "a b c d etislvlf e f g h i"
