op11_personal_data: pass over text that cannot hold a match

Symptom: Finding personal data took over 500 CPU seconds for each GB of documents.
Evidence: Nearly all of it went into searching the texts. Patterns for phone and card numbers, names and network addresses looked back at every single character, and rare spellings such as "(at)" were searched for in every text.
Fix: Such patterns now look for their first character before they look back. Texts without the brackets of a rare spelling are not searched for it, and a text without a match is searched once and not twice.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 734 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 59 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6008 -> 1839 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 141 -> 50 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 321 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,7 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 from math import exp, log
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,36 +79,40 @@ class Kind:
     sure: str | None = None                       # pattern of what is some if the check holds
     check: Callable[[Column], Column] = anything
     needs: str = ""                               # text without this character holds no sure ones
+    signals: tuple[str, ...] = ()                 # text with none of these holds no candidate, if any are given
 
 
 # Patterns start where a run of their characters starts, and give nothing back, so they take time in
-# proportion to the text; \G lets a match follow another one directly.
+# proportion to the text; \G lets a match follow another one directly.  A pattern that looks back first
+# looks for its first character, so that a search passes over all others quickly.
 KINDS = (
     Kind("email", rf"(?<!{MAILBOX}){MAILBOX}{{1,64}}+ ?[(\[]at[)\]] ?{LABEL}{{1,63}}+"
                   rf"(?: ?(?:\.|[(\[]dot[)\]]) ?{LABEL}{{1,63}}+){{1,5}}+",
          form=lambda m: m.rlike("[A-Za-z]{2,}$"),
          known=r"(?i)[.)\]] ?(?:com|org|net|edu|gov|info|io|de|fr|es|it|eu|uk)$",
          context=r"(?i)mail|contact|write|reach|correo|courriel|schreib",
-         sure=rf"(?:\G|(?<!{MAILBOX})){MAILBOX}++@{LABEL}++(?:\.{LABEL}++)++", needs="@"),
+         sure=rf"(?:\G|(?<!{MAILBOX})){MAILBOX}++@{LABEL}++(?:\.{LABEL}++)++", needs="@",
+         signals=("at)", "at]")),
     Kind("ip", r"(?<![0-9.])[0-9]{1,3}+(?:[\[(]\.[\])][0-9]{1,3}+){3}(?![0-9])",
          form=lambda m: ~m.rlike("(?<![0-9])0[0-9]"),
          known=r"^(?!(?:0|10|127|22[4-9]|2[3-5][0-9])\b)",
          context=r"(?i)\b(?:ip|host|server|login|client)\b",
-         sure=r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-         check=lambda m: m.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"), needs="."),
-    Kind("card", r"(?<![0-9]|[0-9][ -])[0-9](?:[ -]?[0-9]){12,14}+(?![ -]?[0-9])",
+         sure=r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+         check=lambda m: m.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"), needs=".",
+         signals=("(.", "[.")),
+    Kind("card", r"(?=[0-9])(?<![0-9]|[0-9][ -])[0-9](?:[ -]?[0-9]){12,14}+(?![ -]?[0-9])",
          form=luhn,
          known=r"^(?:4|5[1-5]|2[2-7]|3[4-7]|6011|65)",
          context=r"(?i)card|visa|payment|tarjeta|carte|karte",
          sure=r"[0-9](?:[ -]?[0-9]){15,}+",
          check=luhn),
-    Kind("phone", r"(?<![0-9+(.-]|[0-9)][ .-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9]|[.-][0-9])",
+    Kind("phone", r"(?=[(0-9])(?<![0-9+(.-]|[0-9)][ .-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9]|[.-][0-9])",
          form=lambda m: m.rlike(r"^\+|^\(?[2-9]"),
          known=r"^\+(?:1|7|2[07]|3[0-69]|4|5[1-8]|6[0-6]|8[1246]|9[0-58])|^\([0-9]{3}\)",
          context=r"(?i)tel|phone|call|mobile|fax|llam|appel|anruf",
          sure=r"\+[0-9][ ().0-9-]+[0-9]",
          check=lambda m: F.length(digits(m)).between(8, 15), needs="+"),
-    Kind("name", rf"(?<![\p{{L}}\p{{N}}])(?!(?i:Dear|{TITLES})\b)" r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+(?![\p{L}\p{N}])",
+    Kind("name", r"(?=\p{Lu})" rf"(?<![\p{{L}}\p{{N}}])(?!(?i:Dear|{TITLES})\b)" r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+(?![\p{L}\p{N}])",
          form=lambda m: m.rlike(r"^\S{3,12} \S{3,15}$"),
          known=rf"^(?:{'|'.join(GIVEN_NAMES)})\b",
          context=rf"(?i)(?:\b(?:{TITLES})\.?"
@@ -155,7 +161,10 @@ def spans(text: Column, order: int, kind: Kind, sure: bool) -> Column:
 
     split = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
                      F.split(text, pattern, -1).alias("between"))
-    present = text.contains(kind.needs) if sure and kind.needs else text.rlike(pattern)
+    needed = ((kind.needs,) if kind.needs else ()) if sure else kind.signals
+    present = text.rlike(pattern)
+    if needed:
+        present = reduce(or_, map(text.contains, needed)) & present
     return F.when(present, let(split, describe))
 
 

@@ -7,9 +7,11 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabflow.llm.jobs import document_personal_data
-from tabflow.llm.personal_data import VOTES, Pattern, find_personal_data, train_classifier, weigh_votes
+from tabflow.llm.personal_data import KINDS as ALL_KINDS
+from tabflow.llm.personal_data import VOTES, Pattern, find_personal_data, spans, train_classifier, weigh_votes
 
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -73,6 +75,29 @@ def test_votes_add_likely_spans_and_leave_plain_text_alone(spark):
     assert not any(got[k] for k in range(4, len(got)))
 
 
+def test_no_text_with_a_match_is_passed_over(spark):
+    rng = np.random.default_rng(4)
+    pieces = ["jane", " (at) ", "[at]", "(at]", ".", "(.)", "[.]", "(.]", "[.)", "host", "10", "203", "7", " "]
+    texts = ["".join(rng.choice(pieces, rng.integers(3, 12))) for _ in range(6000)]
+    texts += ["10(.)0(.)0[.]7", "a (at) b (dot) c", "(212) 555-0147", "3782-822463-10005", "Maria Keller"] * 2
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    for k, kind in enumerate(ALL_KINDS):
+        for sure in (True, False) if kind.sure else (False,):
+            # the same pattern without its first look ahead
+            plain = re.sub(r"^\(\?=(\[.*?\]|\\p\{Lu\})\)", "", kind.sure if sure else kind.candidate)
+            want = F.regexp_extract_all("text", F.lit(plain), F.lit(0))
+            got = F.transform(F.coalesce(spans(F.col("text"), k, kind, sure), F.array()), lambda s: F.substring(
+                F.col("text"), s["start"] + 1, s["end"] - s["start"]))
+            row = frame.agg(F.count_if(got != want), F.sum(F.size(want))).first()
+            assert row[0] == 0 and (row[1] > 1 or sure), kind.name
+
+
+def test_searches_do_not_look_back_at_every_character():
+    for kind in ALL_KINDS:
+        assert kind.signals or kind.candidate.startswith("(?="), kind.name
+        assert kind.needs in ("@", "+") or kind.sure is None or not kind.sure.startswith("(?<!"), kind.name
+
+
 def test_estimates_recover_labelers_of_known_quality():
     rng = np.random.default_rng(8)
     truth = rng.random(20_000) < 0.2
